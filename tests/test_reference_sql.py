@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import gold, reconciliation as rec, reports
+from settlekit.plans import activity, audits, gold, reconciliation as rec, reports
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -31,6 +31,29 @@ CASES = [
     (reports.top_merchants_unmatched_amount, reports.TOP_MERCHANTS_UNMATCHED_AMOUNT_SQL, True),
     (reports.channel_match_rates, reports.CHANNEL_MATCH_RATES_SQL, False),
     (reports.merchant_settlement_lag, reports.MERCHANT_SETTLEMENT_LAG_SQL, False),
+    (audits.orphan_settlements, audits.ORPHAN_SETTLEMENTS_SQL, False),
+    (audits.duplicate_settlements, audits.DUPLICATE_SETTLEMENTS_SQL, False),
+    (audits.replayed_landing_rows, audits.REPLAYED_LANDING_ROWS_SQL, False),
+    (audits.status_reconciliation, audits.STATUS_RECONCILIATION_SQL, False),
+    (audits.status_conflicts, audits.STATUS_CONFLICTS_SQL, False),
+    (audits.validate_emails, audits.VALIDATE_EMAILS_SQL, False),
+    (audits.invalid_email_users_by_country, audits.INVALID_EMAIL_USERS_BY_COUNTRY_SQL, False),
+    (audits.drop_columns, audits.DROP_COLUMNS_SQL, False),
+    (audits.user_key_collisions, audits.USER_KEY_COLLISIONS_SQL, False),
+    (audits.fanout_inflation_report, audits.FANOUT_INFLATION_REPORT_SQL, False),
+    (audits.daily_settled_amount, audits.DAILY_SETTLED_AMOUNT_SQL, False),
+    (audits.status_transition_counts, audits.STATUS_TRANSITION_COUNTS_SQL, False),
+    (audits.orphan_reference_repair, audits.ORPHAN_REFERENCE_REPAIR_SQL, False),
+    (audits.landing_run_audit, audits.LANDING_RUN_AUDIT_SQL, False),
+    (audits.stale_current_transactions, audits.STALE_CURRENT_TRANSACTIONS_SQL, False),
+    (activity.late_transaction_arrivals, activity.LATE_TRANSACTION_ARRIVALS_SQL, False),
+    (activity.user_transaction_summary, activity.USER_TRANSACTION_SUMMARY_SQL, False),
+    (activity.merchant_daily_volume, activity.MERCHANT_DAILY_VOLUME_SQL, False),
+    (activity.unsettled_aging_buckets, activity.UNSETTLED_AGING_BUCKETS_SQL, False),
+    (activity.partial_settlement_candidates, activity.PARTIAL_SETTLEMENT_CANDIDATES_SQL, False),
+    (activity.duplicate_payouts, activity.DUPLICATE_PAYOUTS_SQL, False),
+    (activity.user_snapshot_as_of, activity.USER_SNAPSHOT_AS_OF_SQL, False),
+    (activity.user_change_frequency, activity.USER_CHANGE_FREQUENCY_SQL, False),
 ]
 
 
