@@ -111,3 +111,23 @@ def ingest_files(spark: SparkSession, files_path: str, fmt: str, schema: StructT
     if result.landed_path is None:
         return source.limit(0)
     return spark.read.parquet(result.landed_path).select(*schema.fieldNames())
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests --------------
+
+INCREMENTAL_TABLE_EXTRACT_SQL = """
+SELECT * FROM txn_feed
+WHERE created_at > (SELECT CAST(cdc_timestamp AS TIMESTAMP) FROM load_specs
+                    WHERE table_name = 'txn_feed')"""
+
+NULL_CURSOR_AUDIT_SQL = """
+SELECT 'user_feed' AS table_name, count(*) AS total_rows,
+       count(*) FILTER (WHERE created_date IS NULL) AS null_cursor_rows,
+       count(DISTINCT user_id) FILTER (WHERE created_date IS NULL) AS null_cursor_keys
+FROM user_feed
+UNION ALL SELECT 'merchant_feed', count(*), count(*) FILTER (WHERE created_date IS NULL),
+       count(DISTINCT merchant_id) FILTER (WHERE created_date IS NULL) FROM merchant_feed
+UNION ALL SELECT 'settlement_feed', count(*), count(*) FILTER (WHERE created_at IS NULL),
+       count(DISTINCT settlement_id) FILTER (WHERE created_at IS NULL) FROM settlement_feed
+UNION ALL SELECT 'txn_feed', count(*), count(*) FILTER (WHERE created_at IS NULL),
+       count(DISTINCT transaction_id) FILTER (WHERE created_at IS NULL) FROM txn_feed"""

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from settlekit.plans import gold, reports
-from settlekit.plans.reconciliation import GoldInputs, publish_views
+from settlekit.plans.gold import GOLD_TABLES_SQL
+from settlekit.plans.reconciliation import ANALYSIS_TABLES_SQL, GoldInputs, publish_views
 from settlekit.plans.results_table import save_results
 from settlekit.sources import landing
 from settlekit.streaming import silver
@@ -199,3 +200,29 @@ def stream_reconciliation(spark: SparkSession, layout: PipelineLayout) -> Result
     refresh_gold(spark, layout, results)
     return results
 
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used by the tests --------------
+
+# The feeds as the flow sees them: rows with a NULL cursor never load.
+_LOADABLE_FEEDS_SQL = """
+txn_feed AS (SELECT * FROM main.txn_feed WHERE created_at IS NOT NULL),
+settlement_feed AS (SELECT * FROM main.settlement_feed WHERE created_at IS NOT NULL),
+user_feed AS (SELECT * FROM main.user_feed WHERE created_date IS NOT NULL),
+merchant_feed AS (SELECT * FROM main.merchant_feed WHERE created_date IS NOT NULL)"""
+
+END_TO_END_RECONCILIATION_SQL = f"""WITH {_LOADABLE_FEEDS_SQL}, {ANALYSIS_TABLES_SQL}
+SELECT txn_id AS transaction_id, settlement_id, Transaction_Amount, Settlement_Amount,
+       CAST(settle_delay_days AS INTEGER) AS settlement_delay_days, reconciliation_status,
+       CAST(amount_variance AS DECIMAL(28,2)) AS amount_variance
+FROM analysis"""
+
+GOLD_REFRESH_SQL = f"""WITH {GOLD_TABLES_SQL}
+SELECT 'silver_users' AS target_table, count(*) AS row_count FROM silver_users
+UNION ALL SELECT 'dim_users', count(*) FROM dim_users
+UNION ALL SELECT 'silver_merchants', count(*) FROM silver_merchants
+UNION ALL SELECT 'dim_merchants', count(*) FROM dim_merchants
+UNION ALL SELECT 'silver_transactions', count(*) FROM silver_transactions
+UNION ALL SELECT 'fact_transactions', count(*) FROM fact_transactions
+UNION ALL SELECT 'silver_settlements', count(*) FROM silver_settlements
+UNION ALL SELECT 'fact_settlements', count(*) FROM fact_settlements"""

@@ -119,3 +119,16 @@ def watch(spark: SparkSession, settlement_stream: DataFrame, txn_stream: DataFra
     if q.exception() is not None:
         raise q.exception()
     return state
+
+
+# -- reference SQL (DuckDB dialect) over the raw feeds, used by the tests ---------------
+
+STREAMING_ORPHAN_WATCH_SQL = """
+WITH s AS (SELECT settlement_id, transaction_id, min(landed_at) AS first_landed_at
+           FROM settlement_feed WHERE transaction_id IS NOT NULL GROUP BY 1, 2),
+     t AS (SELECT transaction_id, min(landed_at) AS txn_first_landed_at
+           FROM txn_feed GROUP BY 1)
+SELECT s.settlement_id, s.transaction_id, s.first_landed_at, t.txn_first_landed_at
+FROM s LEFT JOIN t USING (transaction_id)
+WHERE t.txn_first_landed_at IS NULL
+   OR t.txn_first_landed_at > s.first_landed_at + INTERVAL 72 HOUR"""

@@ -157,28 +157,35 @@ class ResultsState:
             return None
         return self.spark.read.parquet(f"{self.root}/{target}/v={version}")
 
-    def refresh(self, version: int, g: GoldInputs, ids: DataFrame) -> None:
-        """Writes version ``version`` after recomputing the transactions in ``ids``."""
+    def refresh(self, version: int, g: GoldInputs, ids: DataFrame,
+                with_reports: bool = True) -> None:
+        """Writes version ``version`` after recomputing the transactions in ``ids``.
+
+        ``with_reports`` also keeps the daily trend and headline state.
+        """
         prev = self.last(before=version)
         prev_results = self.read("results", prev)
-        ids = ids.distinct().cache()
-        fresh = analysis_for(g, ids).cache()
+        ids = ids.distinct()
+        fresh = analysis_for(g, ids)
+        if with_reports:
+            # Read three times below; keep it rather than recompute it.
+            ids, fresh = ids.cache(), fresh.cache()
         removed = (prev_results.join(ids.select(F.col("transaction_id").alias("txn_id")),
                                      "txn_id", "left_semi")
                    if prev_results is not None else fresh.limit(0))
-        outputs = {
-            "results": replace_touched(prev_results, fresh, ids),
-            "daily": update_daily(self.read("daily", prev), removed, fresh),
-            "kpis": update_kpis(self.read("kpis", prev), removed, fresh),
-        }
+        outputs = {"results": replace_touched(prev_results, fresh, ids)}
+        if with_reports:
+            outputs["daily"] = update_daily(self.read("daily", prev), removed, fresh)
+            outputs["kpis"] = update_kpis(self.read("kpis", prev), removed, fresh)
         for name, df in outputs.items():
             df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
         (self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA).coalesce(1).write
          .mode("overwrite").json(f"{self.root}/_commits/batch={version}"))
         if version not in self.committed():
             self._committed = sorted([*self.committed(), version])
-        fresh.unpersist()
-        ids.unpersist()
+        if with_reports:
+            fresh.unpersist()
+            ids.unpersist()
 
     def current(self, target: str) -> DataFrame | None:
         return self.read(target, self.last())

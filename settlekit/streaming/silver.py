@@ -72,3 +72,13 @@ def to_silver(spark: SparkSession, landing_path: str, silver_path: str, checkpoi
     if table:
         register_table(spark, table, silver_path)
     return read_table_files(spark, silver_path)
+
+
+# -- reference SQL (DuckDB dialect) over the raw feeds, used by the tests ---------------
+
+USERS_TO_SILVER_STREAM_SQL = """
+SELECT *, sha256(concat_ws('||', user_id, user_name)) AS user_key FROM user_feed"""
+MERCHANTS_TO_SILVER_STREAM_SQL = """
+SELECT *, sha256(concat_ws(':', merchant_id)) AS merchant_key FROM merchant_feed"""
+TRANSACTIONS_TO_SILVER_STREAM_SQL = "SELECT * FROM txn_feed"
+SETTLEMENTS_TO_SILVER_STREAM_SQL = "SELECT * FROM settlement_feed"
