@@ -50,27 +50,33 @@ def build_fact_settlements(stl: DataFrame) -> DataFrame:
 
 
 def build_silver_users(users: DataFrame) -> DataFrame:
-    """Type 1 users with every column and the user hash key."""
-    keyed = users if "user_key" in users.columns else with_user_key(users)
-    return latest_state(keyed, ["user_id"], ["landed_at", "created_date"])
+    """Type 1 users with every column and the user hash key.
+
+    The key is a function of the key and name, so it is added after the fold
+    and never travels through the shuffle or the ordering.
+    """
+    raw = users.drop("user_key") if "user_key" in users.columns else users
+    return with_user_key(latest_state(raw, ["user_id"], ["landed_at", "created_date"]))
 
 
 def build_silver_merchants(merchants: DataFrame) -> DataFrame:
-    keyed = merchants if "merchant_key" in merchants.columns else with_merchant_key(merchants)
-    return latest_state(keyed, ["merchant_id"], ["landed_at", "created_date"])
+    raw = merchants.drop("merchant_key") if "merchant_key" in merchants.columns else merchants
+    return with_merchant_key(latest_state(raw, ["merchant_id"], ["landed_at", "created_date"]))
 
 
 def build_dim_users(users: DataFrame) -> DataFrame:
     """Type 2 users: a version per change of name, email, created_date or country."""
-    keyed = users if "user_key" in users.columns else with_user_key(users)
-    return history(keyed, ["user_id"], ["landed_at", "created_date"], USER_TRACKED,
-                   extra=["user_key"])
+    raw = users.drop("user_key") if "user_key" in users.columns else users
+    h = history(raw, ["user_id"], ["landed_at", "created_date"], USER_TRACKED)
+    return h.select("user_id", *USER_TRACKED, user_key().alias("user_key"), "valid_from",
+                    "valid_to")
 
 
 def build_dim_merchants(merchants: DataFrame) -> DataFrame:
-    keyed = merchants if "merchant_key" in merchants.columns else with_merchant_key(merchants)
-    return history(keyed, ["merchant_id"], ["landed_at", "created_date"], MERCHANT_TRACKED,
-                   extra=["merchant_key"])
+    raw = merchants.drop("merchant_key") if "merchant_key" in merchants.columns else merchants
+    h = history(raw, ["merchant_id"], ["landed_at", "created_date"], MERCHANT_TRACKED)
+    return h.select("merchant_id", *MERCHANT_TRACKED, merchant_key().alias("merchant_key"),
+                    "valid_from", "valid_to")
 
 
 # -- jobs over a root folder ------------------------------------------------------------
