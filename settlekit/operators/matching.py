@@ -42,14 +42,15 @@ def settled(settlements: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFr
     return with_status(settlements, rules.settled_status)
 
 
-def version_counts(hist: DataFrame, key: str, alias: str) -> DataFrame:
+def version_counts(hist: DataFrame, key: str, alias: str, scope: tuple[str, ...] = ()
+                   ) -> DataFrame:
     """Versions per key of a type 2 history: one small row per key."""
-    return hist.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+    return hist.groupBy(*scope, key).agg(F.count(F.lit(1)).alias(alias))
 
 
 def confirmed_weighted(transactions: DataFrame, users: DataFrame, merchants: DataFrame,
                        rules: MatchRules = DEFAULT_RULES,
-                       extra: tuple[str, ...] = ()) -> DataFrame:
+                       extra: tuple[str, ...] = (), scope: tuple[str, ...] = ()) -> DataFrame:
     """Successful transactions with a known user and merchant, one row each.
 
     ``_copies`` is how often the star join with every dimension version would
@@ -58,17 +59,21 @@ def confirmed_weighted(transactions: DataFrame, users: DataFrame, merchants: Dat
     per key before joining, so the joins are many-to-one; Spark broadcasts a
     side at run time only when its measured size is under the adaptive
     threshold, and otherwise sort-merge joins with skewed partitions split.
+
+    ``scope`` names columns that partition the whole computation (such as a
+    run number): every join also matches on them.
     """
-    cols = [*CONFIRMED_COLUMNS, *[c for c in extra if c not in CONFIRMED_COLUMNS]]
+    cols = [*scope, *CONFIRMED_COLUMNS, *[c for c in extra if c not in CONFIRMED_COLUMNS]]
     ok = with_status(transactions, rules.success_status).select(*cols)
+    ukey, mkey = [*scope, "user_id"], [*scope, "merchant_id"]
     if rules.dim_versions == "current":
-        uk = users.where(F.col("valid_to").isNull()).select("user_id").distinct()
-        mk = merchants.where(F.col("valid_to").isNull()).select("merchant_id").distinct()
-        joined = ok.join(uk, "user_id", "left_semi").join(mk, "merchant_id", "left_semi")
+        uk = users.where(F.col("valid_to").isNull()).select(*ukey).distinct()
+        mk = merchants.where(F.col("valid_to").isNull()).select(*mkey).distinct()
+        joined = ok.join(uk, ukey, "left_semi").join(mk, mkey, "left_semi")
         return joined.select(*cols, F.lit(1).cast("long").alias(COPIES))
-    uv = version_counts(users, "user_id", "_uv")
-    mv = version_counts(merchants, "merchant_id", "_mv")
-    joined = ok.join(uv, "user_id").join(mv, "merchant_id")
+    uv = version_counts(users, "user_id", "_uv", scope)
+    mv = version_counts(merchants, "merchant_id", "_mv", scope)
+    joined = ok.join(uv, ukey).join(mv, mkey)
     return joined.select(*cols, (F.col("_uv") * F.col("_mv")).alias(COPIES))
 
 
@@ -85,14 +90,15 @@ def confirmed(transactions: DataFrame, users: DataFrame, merchants: DataFrame,
     return expand_copies(confirmed_weighted(transactions, users, merchants, rules))
 
 
-def match_within(left: DataFrame, right: DataFrame, key: str, left_amount: str,
+def match_within(left: DataFrame, right: DataFrame, keys: list[str], left_amount: str,
                  right_amount: str, tolerance) -> DataFrame:
-    """Left outer join on ``key`` equality and ``|left - right| <= tolerance``.
+    """Left outer join on ``keys`` equality and ``|left - right| <= tolerance``.
 
     A NULL amount never satisfies the bound, so its row stays unpaired.
     """
-    cond = (left[key] == right[key]) & (
-        amount_variance(left[left_amount], right[right_amount]) <= dec(tolerance))
+    cond = amount_variance(left[left_amount], right[right_amount]) <= dec(tolerance)
+    for k in keys:
+        cond = (left[k] == right[k]) & cond
     return left.join(right, cond, "left")
 
 
@@ -108,16 +114,17 @@ def classify(settlement_id: Column, delay: Column, variance: Column,
 
 def reconcile_weighted(confirmed_w: DataFrame, settlements: DataFrame,
                        rules: MatchRules = DEFAULT_RULES,
-                       extra: tuple[str, ...] = ()) -> DataFrame:
+                       extra: tuple[str, ...] = (), scope: tuple[str, ...] = ()) -> DataFrame:
     """Pairs weighted confirmed rows with settled payouts and classifies them.
 
     Output: the nine analysis columns, any ``extra`` columns of the
-    confirmed side, and ``_copies``.
+    confirmed side, and ``_copies``. ``scope`` columns (on both sides) are
+    matched too and kept in the output.
     """
     t = confirmed_w.alias("t")
-    s = settled(settlements, rules).select("settlement_id", "transaction_id", "amount",
+    s = settled(settlements, rules).select(*scope, "settlement_id", "transaction_id", "amount",
                                            "settled_time").alias("s")
-    pairs = match_within(t, s, "transaction_id", "amount", "amount", rules.tolerance)
+    pairs = match_within(t, s, [*scope, "transaction_id"], "amount", "amount", rules.tolerance)
     delay = whole_days_between(F.col("t.txn_time"), F.col("s.settled_time"))
     variance = amount_variance(F.col("t.amount"), F.col("s.amount"))
     out = pairs.select(
@@ -129,13 +136,13 @@ def reconcile_weighted(confirmed_w: DataFrame, settlements: DataFrame,
         F.col("s.settled_time").alias("settled_time"),
         delay.alias("settle_delay_days"),
         variance.alias("amount_variance"),
-        *[F.col(f"t.{c}").alias(c) for c in extra],
+        *[F.col(f"t.{c}").alias(c) for c in (*extra, *scope)],
         F.col(f"t.{COPIES}").alias(COPIES),
     )
     status = classify(F.col("settlement_id"), F.col("settle_delay_days"),
                       F.col("amount_variance"), rules)
     return out.select(*ANALYSIS_COLUMNS[:-1], status.alias("reconciliation_status"),
-                      *extra, COPIES)
+                      *extra, *scope, COPIES)
 
 
 def reconcile(transactions: DataFrame, settlements: DataFrame, users: DataFrame,

@@ -1,29 +1,44 @@
 """Incremental reconciliation by landing runs.
 
 The feeds are taken in daily landing runs. A run touches the transactions
-whose own rows, settlement rows, user rows or merchant rows it adds; only
-those are recomputed (from everything landed so far) and rewritten, and the
-rest of the previous results are carried over. Runs already recorded as
-processed are skipped, so a stopped job resumes at the next run and a rerun
-changes nothing.
+whose own rows, settlement rows, user rows or merchant rows it adds; for
+each run only its touched transactions are recomputed, from everything
+landed up to the end of the run, and written as that run's slice, together
+with one marker row per touched transaction (so a transaction that no
+longer reconciles is removed too). The results after run ``k`` are, per
+transaction, the rows of the latest slice up to ``k`` that touched it: a log
+of small rewrites, read back with one shuffle by transaction.
+
+A slice depends only on what had landed by its run, never on earlier
+slices, so the pending runs are computed together in one distributed job
+with the run as an extra key: each touched (run, transaction) pair is joined
+with that transaction's own feed rows landed before the run ended, so the
+work grows with the touched rows, not with runs times history. Runs already
+recorded as processed are skipped on the next call, and rerunning a run
+rewrites the same slice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from settlekit.functions.temporal import ntz
-from settlekit.plans.reconciliation import GoldInputs
-from settlekit.plans.results_table import as_results_rows, save_results
+from settlekit.operators import matching as m
+from settlekit.operators.cdc import history, latest_state
+from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED
+from settlekit.plans.results_table import save_results
 from settlekit.sources.tables import FEED_TABLES, read_table
-from settlekit.streaming.results import ResultsState
 from settlekit.workspace import new_workdir
 
+RUN = "run"
+_RUNS_SCHEMA = StructType([StructField(RUN, IntegerType()), StructField("day", DateType())])
+
 
 def landing_days(feeds: dict[str, DataFrame]) -> list[dt.date]:
-    """The distinct landing days of the feeds: the run boundaries (one per day)."""
+    """The distinct landing days of the feeds: one run per day (a calendar-sized list)."""
     days = None
     for f in feeds.values():
         d = f.select(F.to_date("landed_at").alias("day")).distinct()
@@ -31,44 +46,111 @@ def landing_days(feeds: dict[str, DataFrame]) -> list[dt.date]:
     return sorted(r["day"] for r in days.distinct().collect())
 
 
-def touched_by_run(g: GoldInputs, new: dict[str, DataFrame]) -> DataFrame:
-    """Transaction ids a run's new rows can change."""
-    ids = new["txn_feed"].select("transaction_id")
-    ids = ids.unionByName(new["settlement_feed"].where(
-        F.col("transaction_id").isNotNull()).select("transaction_id"))
-    for feed, key in (("user_feed", "user_id"), ("merchant_feed", "merchant_id")):
-        changed = new[feed].select(key)
-        ids = ids.unionByName(g.transactions.join(changed, key, "left_semi").select(
-            "transaction_id"))
-    return ids
-
-
-def reconcile_runs(spark: SparkSession, feeds: dict[str, DataFrame], state: ResultsState,
-                   days: list[dt.date]) -> ResultsState:
-    """Processes each daily run not yet recorded in ``state``."""
-    done = set(state.committed())
-    for i, day in enumerate(days):
-        if i in done:
-            continue
-        lo = ntz(dt.datetime.combine(day, dt.time()))
-        hi = ntz(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
-        upto = {n: f.where(F.col("landed_at") < hi) for n, f in feeds.items()}
-        new = {n: f.where((F.col("landed_at") >= lo) & (F.col("landed_at") < hi))
-               for n, f in feeds.items()}
-        g = GoldInputs.from_frames(upto["txn_feed"], upto["settlement_feed"],
-                                   upto["user_feed"], upto["merchant_feed"])
-        state.refresh(i, g, touched_by_run(g, new), with_reports=False)
-    return state
+def _tag_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
+    """Adds the run that landed each row (runs is one row per day, broadcast)."""
+    return df.join(F.broadcast(runs), F.to_date(df["landed_at"]) == runs["day"]).drop("day")
+
+
+def _as_of(rows: DataFrame, wanted: DataFrame, key: str, runs: DataFrame) -> DataFrame:
+    """For each wanted (run, key), that key's rows landed no later than the run.
+
+    ``rows`` carry the run that landed them (``_landed_run``).
+    """
+    return rows.join(wanted, key).where(F.col("_landed_run") <= F.col(RUN)).drop("_landed_run")
+
+
+def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
+    """The slices of every run in ``runs`` (``run``, ``day``), as one DataFrame."""
+    tagged = {n: _tag_runs(f, runs).withColumnRenamed(RUN, "_landed_run")
+              for n, f in feeds.items()}
+    txn, stl = tagged["txn_feed"], tagged["settlement_feed"]
+    users, merchants = tagged["user_feed"], tagged["merchant_feed"]
+
+    # Touched (run, transaction) pairs.
+    own = txn.select(F.col("_landed_run").alias(RUN), "transaction_id")
+    paid = stl.where(F.col("transaction_id").isNotNull()).select(
+        F.col("_landed_run").alias(RUN), "transaction_id")
+    by_dim = []
+    for rows, key in ((users, "user_id"), (merchants, "merchant_id")):
+        changed = rows.select(F.col("_landed_run").alias(RUN), key).distinct()
+        refs = txn.where(F.col(key).isNotNull()).select(key, "transaction_id",
+                                                        "_landed_run").distinct()
+        by_dim.append(changed.join(refs, key).where(F.col("_landed_run") <= F.col(RUN))
+                      .select(RUN, "transaction_id"))
+    touched = own.unionByName(paid).unionByName(by_dim[0]).unionByName(by_dim[1]).distinct()
+
+    # Gold state of the touched transactions as of each run.
+    facts = latest_state(_as_of(txn, touched, "transaction_id", runs),
+                         [RUN, "transaction_id"], ["landed_at", "created_at"]).drop(*STAMPS)
+    payouts = latest_state(
+        _as_of(stl.where(F.col("settlement_id").isNotNull()), touched, "transaction_id", runs),
+        [RUN, "settlement_id", "transaction_id"], ["landed_at", "created_at"]).drop(*STAMPS)
+    wanted_users = facts.select(RUN, "user_id").where(F.col("user_id").isNotNull()).distinct()
+    wanted_merchants = facts.select(RUN, "merchant_id").where(
+        F.col("merchant_id").isNotNull()).distinct()
+    dim_users = history(_as_of(users, wanted_users, "user_id", runs), [RUN, "user_id"],
+                        ["landed_at", "created_date"], USER_TRACKED)
+    dim_merchants = history(_as_of(merchants, wanted_merchants, "merchant_id", runs),
+                            [RUN, "merchant_id"], ["landed_at", "created_date"],
+                            MERCHANT_TRACKED)
+
+    cw = m.confirmed_weighted(facts, dim_users, dim_merchants, scope=(RUN,))
+    fresh = m.expand_copies(m.reconcile_weighted(cw, payouts, scope=(RUN,)))
+    markers = touched.select(RUN, F.col("transaction_id").alias("txn_id"))
+    return (fresh.withColumn("_marker", F.lit(False))
+            .unionByName(markers.withColumn("_marker", F.lit(True)), allowMissingColumns=True))
+
+
+class RunLog:
+    """Slices and the record of processed runs under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def processed(self) -> set[int]:
+        try:
+            df = (self.spark.read.schema(_RUNS_SCHEMA).option("recursiveFileLookup", "true")
+                  .json(f"{self.root}/_processed"))
+        except AnalysisException:
+            return set()
+        return {r[RUN] for r in df.collect()}
+
+    def write(self, runs: DataFrame, run_slices: DataFrame) -> None:
+        """Writes the slices (replacing those runs' partitions), then records the runs."""
+        # Range partitioning by (run, transaction) keeps files per run few and
+        # splits a large run over several tasks.
+        (run_slices.repartitionByRange(RUN, "txn_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(RUN)
+         .parquet(f"{self.root}/slices"))
+        runs.coalesce(1).write.mode("append").json(f"{self.root}/_processed")
+
+    def results(self, upto_run: int | None = None) -> DataFrame:
+        """Results after run ``upto_run`` (default: the last): each transaction's
+        rows from the latest slice that touched it."""
+        log = self.spark.read.parquet(f"{self.root}/slices")
+        if upto_run is not None:
+            log = log.where(F.col(RUN) <= upto_run)
+        latest = F.max(F.when(F.col("_marker"), F.col(RUN))).over(Window.partitionBy("txn_id"))
+        keep = log.withColumn("_latest", latest).where(
+            ~F.col("_marker") & (F.col(RUN) == F.col("_latest")))
+        return keep.select(*m.ANALYSIS_COLUMNS)
+
+
+def reconcile_runs(spark: SparkSession, feeds: dict[str, DataFrame], log: RunLog,
+                   days: list[dt.date]) -> RunLog:
+    """Processes every run not yet recorded as processed."""
+    done = log.processed()
+    all_runs = spark.createDataFrame(list(enumerate(days)), _RUNS_SCHEMA)
+    pending = all_runs.where(~F.col(RUN).isin(sorted(done))) if done else all_runs
+    if done and len(done) == len(days):
+        return log
+    log.write(pending, slices(feeds, all_runs).join(pending.select(RUN), RUN, "left_semi"))
+    return log
 
 
 def incremental_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Results table after processing every daily landing run incrementally."""
     feeds = {n: read_table(spark, root, n) for n in FEED_TABLES}
     work = new_workdir(spark, "incremental")
-    state = reconcile_runs(spark, feeds, ResultsState(spark, f"{work}/runs"),
-                           landing_days(feeds))
-    return save_results(spark, state.current("results"), location=f"{work}/table")
-
-
-def results_rows(state: ResultsState) -> DataFrame:
-    return as_results_rows(state.current("results"))
+    log = reconcile_runs(spark, feeds, RunLog(spark, f"{work}/runs"), landing_days(feeds))
+    return save_results(spark, log.results(), location=f"{work}/table")

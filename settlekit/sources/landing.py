@@ -113,7 +113,8 @@ def load_increment(spark: SparkSession, source: DataFrame, spec: LoadSpec,
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     old = read_mark(spark, marks_root, spec.table_name)
     pending = extract_since(source, spec.cursor_column, old)
-    upper = pending.agg(F.max(spec.cursor_column).alias("u")).first()["u"]
+    bound = pending.agg(F.max(spec.cursor_column).alias("u"), F.count(F.lit(1)).alias("n")).first()
+    upper = bound["u"]
     if upper is None:
         return LoadResult(spec.table_name, 0, old, old, None)
     new = mark_text(upper)
@@ -121,7 +122,8 @@ def load_increment(spark: SparkSession, source: DataFrame, spec: LoadSpec,
     increment = extract_since(source, spec.cursor_column, old, upper_lit)
     run = make_run_label(spec.table_name, at)
     path = land(increment, landing_root, spec.table_name, run)
-    rows = spark.read.parquet(path).count()
+    # Every pending row is at or below the bound read with it, so all of them landed.
+    rows = bound["n"]
     write_mark(spark, marks_root, spec.table_name, run, new)
     return LoadResult(spec.table_name, rows, old, new, path)
 
