@@ -91,18 +91,23 @@ def _empty_gold(spark: SparkSession, layout: PipelineLayout, entity: str) -> Dat
     return build(rows)
 
 
-def gold_table(spark: SparkSession, layout: PipelineLayout, entity: str) -> DataFrame:
+def flow_states(spark: SparkSession, layout: PipelineLayout) -> dict[str, FlowState]:
+    return {e: FlowState(spark, FLOWS[e], layout.gold(e)) for e, _ in ENTITY_TABLES}
+
+
+def gold_table(spark: SparkSession, layout: PipelineLayout, entity: str,
+               states: dict[str, FlowState] | None = None) -> DataFrame:
     """The current gold table of ``entity`` (empty with its schema if none yet)."""
-    state = FlowState(spark, FLOWS[entity], layout.gold(entity))
+    state = (states or flow_states(spark, layout))[entity]
     df = state.read(FLOWS[entity].gold_table)
     return df if df is not None else _empty_gold(spark, layout, entity)
 
 
-def gold_inputs(spark: SparkSession, layout: PipelineLayout) -> GoldInputs:
-    return GoldInputs(gold_table(spark, layout, "transactions"),
-                      gold_table(spark, layout, "settlements"),
-                      gold_table(spark, layout, "users"),
-                      gold_table(spark, layout, "merchants"))
+def gold_inputs(spark: SparkSession, layout: PipelineLayout,
+                states: dict[str, FlowState] | None = None) -> GoldInputs:
+    states = states or flow_states(spark, layout)
+    return GoldInputs(*[gold_table(spark, layout, e, states)
+                        for e in ("transactions", "settlements", "users", "merchants")])
 
 
 def refresh_gold(spark: SparkSession, layout: PipelineLayout,
@@ -112,17 +117,17 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
     With ``results``, the reconciliation results are refreshed for the
     touched transactions after every applied micro-batch.
     """
-    states = {}
+    states = flow_states(spark, layout)
     for entity, table in ENTITY_TABLES:
         on_batch = None
         if results is not None:
             def on_batch(batch, batch_id, touched, entity=entity):
-                g = gold_inputs(spark, layout)
+                g = gold_inputs(spark, layout, states)
                 ids = touched_transactions(entity, touched, g.transactions)
                 version = (results.last() if results.last() is not None else -1) + 1
                 results.refresh(version, g, ids)
-        states[entity] = run_flow(spark, FLOWS[entity], layout.silver(table),
-                                  layout.gold(entity), layout.gold_checkpoint(entity), on_batch)
+        run_flow(spark, FLOWS[entity], layout.silver(table), layout.gold(entity),
+                 layout.gold_checkpoint(entity), on_batch, states[entity])
     return states
 
 
@@ -155,8 +160,7 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame],
     for _, table in ENTITY_TABLES:
         if _has_landed(spark, layout, table):
             stream_to_silver(spark, layout, table)
-    refresh_gold(spark, layout)
-    analysis = publish_views(gold_inputs(spark, layout))
+    analysis = publish_views(gold_inputs(spark, layout, refresh_gold(spark, layout)))
     return save_results(spark, analysis, location=f"{layout.results}/{_stamp(at)}")
 
 

@@ -18,9 +18,10 @@ Each micro-batch is a keyed merge written as a new version of each target:
    are first written to a change log under ``batch=<id>`` (overwritten on
    replay); the touched keys' histories are rebuilt from the log up to this
    batch, and untouched keys are carried over.
-3. Both versions are written to ``v=<id>`` folders and only then is the
-   batch recorded as committed. A replayed batch rebuilds ``v=<id>`` from
-   the last version committed before it, so the result is the same.
+3. Both versions are written to ``v=<id>`` folders, the gold table last;
+   the batch counts as committed once the gold version exists. A replayed
+   batch rebuilds ``v=<id>`` from the last version committed before it, so
+   the result is the same.
 
 Writing a new version keeps readers of the previous one consistent, at the
 price of rewriting each target per batch; that is the main cost at scale.
@@ -30,14 +31,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from settlekit.operators.cdc import history, latest_state
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED
-
-_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
+from settlekit.streaming.versions import committed_versions, version_path
 
 
 @dataclass(frozen=True)
@@ -76,17 +74,18 @@ class FlowState:
 
     def __init__(self, spark: SparkSession, flow: EntityFlow, root: str):
         self.spark, self.flow, self.root = spark, flow, root.rstrip("/")
+        self._committed: list[int] | None = None
 
     def path(self, target: str, batch_id: int) -> str:
-        return f"{self.root}/{target}/v={batch_id}"
+        return version_path(f"{self.root}/{target}", batch_id)
 
     def committed(self) -> list[int]:
-        try:
-            df = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                  .json(f"{self.root}/_commits"))
-        except AnalysisException:
-            return []
-        return sorted(r["batch_id"] for r in df.collect())
+        """Committed batch ids (those whose gold version exists), listed once and
+        then kept up to date."""
+        if self._committed is None:
+            self._committed = committed_versions(self.spark,
+                                                 f"{self.root}/{self.flow.gold_table}")
+        return self._committed
 
     def last_committed(self, before: int | None = None) -> int | None:
         ids = [b for b in self.committed() if before is None or b < before]
@@ -99,8 +98,7 @@ class FlowState:
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(target, b))
 
     def commit(self, batch_id: int) -> None:
-        (self.spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).coalesce(1).write
-         .mode("overwrite").json(f"{self.root}/_commits/batch={batch_id}"))
+        self._committed = sorted({*self.committed(), batch_id})
 
 
 def _union(a: DataFrame | None, b: DataFrame) -> DataFrame:
@@ -150,10 +148,10 @@ def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame
 
 
 def run_flow(spark: SparkSession, flow: EntityFlow, silver_path: str, state_root: str,
-             checkpoint: str, on_batch=None) -> FlowState:
+             checkpoint: str, on_batch=None, state: FlowState | None = None) -> FlowState:
     """Drains the entity's silver table through the flow; ``on_batch(batch, id, touched)``
     runs after each applied batch."""
-    state = FlowState(spark, flow, state_root)
+    state = state or FlowState(spark, flow, state_root)
     schema = spark.read.option("mergeSchema", "true").parquet(silver_path).schema
     stream = spark.readStream.schema(schema).option("mergeSchema", "true").parquet(silver_path)
 

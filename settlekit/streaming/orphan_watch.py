@@ -14,15 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+from settlekit.streaming.versions import committed_versions, read_version, write_version
 
 # How long a transaction may land after its settlement before the settlement is flagged.
 DEADLINE = dt.timedelta(hours=72)
 
-_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
-
 
 def _events(settlements: DataFrame, transactions: DataFrame) -> DataFrame:
     s = settlements.where(F.col("transaction_id").isNotNull()).select(
@@ -52,19 +50,15 @@ class OrphanWatch:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _last(self, before: int | None = None) -> int | None:
-        try:
-            df = (self.spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                  .json(f"{self.root}/_commits"))
-            ids = sorted(r["batch_id"] for r in df.collect())
-        except AnalysisException:
-            ids = []
-        ids = [b for b in ids if before is None or b < before]
+        # The alerts version is written last, so it marks a committed batch.
+        ids = [b for b in committed_versions(self.spark, f"{self.root}/alerts")
+               if before is None or b < before]
         return ids[-1] if ids else None
 
     def _read(self, name: str, version: int | None) -> DataFrame | None:
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}/v={version}")
+        return read_version(self.spark, f"{self.root}/{name}", version)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         prev = self._last(before=batch_id)
@@ -82,7 +76,7 @@ class OrphanWatch:
             agg = F.max(col) if name == "watermark" else F.min(col)
             out = (merged.groupBy(*keys).agg(agg.alias(col)) if keys
                    else merged.agg(agg.alias(col)))
-            out.write.mode("overwrite").parquet(f"{self.root}/{name}/v={batch_id}")
+            write_version(out, f"{self.root}/{name}", batch_id)
         sf = self._read("settlements", batch_id)
         tf = self._read("transactions", batch_id)
         mark = self._read("watermark", batch_id).select("watermark").scalar()
@@ -92,9 +86,7 @@ class OrphanWatch:
             new = new.join(emitted.select("settlement_id", "transaction_id"),
                            ["settlement_id", "transaction_id"], "left_anti")
             new = emitted.unionByName(new)
-        new.write.mode("overwrite").parquet(f"{self.root}/alerts/v={batch_id}")
-        (self.spark.createDataFrame([(batch_id,)], _COMMIT_SCHEMA).coalesce(1).write
-         .mode("overwrite").json(f"{self.root}/_commits/batch={batch_id}"))
+        write_version(new, f"{self.root}/alerts", batch_id)
 
     def alerts(self) -> DataFrame | None:
         """Keys emitted so far, each once, as their deadline passed."""

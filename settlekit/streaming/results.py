@@ -12,17 +12,14 @@ added, so only the affected days change and nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from settlekit.functions.arithmetic import percentage
 from settlekit.functions.temporal import calendar_date
 from settlekit.operators import matching as m
 from settlekit.plans.reconciliation import GoldInputs, analysis_of
 from settlekit.rules import DEFAULT_RULES, MatchRules
-
-_COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
+from settlekit.streaming.versions import committed_versions, read_version, write_version
 
 
 def touched_transactions(entity: str, touched: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -139,13 +136,9 @@ class ResultsState:
         self._committed: list[int] | None = None
 
     def committed(self) -> list[int]:
+        """Versions whose results folder exists (written last), listed once."""
         if self._committed is None:
-            try:
-                df = (self.spark.read.schema(_COMMIT_SCHEMA)
-                      .option("recursiveFileLookup", "true").json(f"{self.root}/_commits"))
-                self._committed = sorted(r["batch_id"] for r in df.collect())
-            except AnalysisException:
-                self._committed = []
+            self._committed = committed_versions(self.spark, f"{self.root}/results")
         return self._committed
 
     def last(self, before: int | None = None) -> int | None:
@@ -155,7 +148,7 @@ class ResultsState:
     def read(self, target: str, version: int | None) -> DataFrame | None:
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{target}/v={version}")
+        return read_version(self.spark, f"{self.root}/{target}", version)
 
     def refresh(self, version: int, g: GoldInputs, ids: DataFrame,
                 with_reports: bool = True) -> None:
@@ -173,14 +166,14 @@ class ResultsState:
         removed = (prev_results.join(ids.select(F.col("transaction_id").alias("txn_id")),
                                      "txn_id", "left_semi")
                    if prev_results is not None else fresh.limit(0))
-        outputs = {"results": replace_touched(prev_results, fresh, ids)}
+        outputs = {}
         if with_reports:
             outputs["daily"] = update_daily(self.read("daily", prev), removed, fresh)
             outputs["kpis"] = update_kpis(self.read("kpis", prev), removed, fresh)
+        # The results version is written last: its presence commits the refresh.
+        outputs["results"] = replace_touched(prev_results, fresh, ids)
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-        (self.spark.createDataFrame([(version,)], _COMMIT_SCHEMA).coalesce(1).write
-         .mode("overwrite").json(f"{self.root}/_commits/batch={version}"))
+            write_version(df, f"{self.root}/{name}", version)
         if version not in self.committed():
             self._committed = sorted([*self.committed(), version])
         if with_reports:
