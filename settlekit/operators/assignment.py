@@ -1,8 +1,8 @@
-"""One-to-one and subset assignments that a join alone cannot express.
+"""Assignments that a join alone cannot express.
 
-Both run as grouped pandas functions over groups that are independent by
-construction, so each group's work is local and the groups spread across
-the cluster.
+Subset assignment runs as a grouped pandas function over one transaction's
+parts (groups independent by construction); one-to-one greedy matching runs
+as rounds of DataFrame aggregations and joins.
 """
 
 from __future__ import annotations
@@ -13,20 +13,6 @@ from itertools import combinations
 import pandas as pd
 
 
-def greedy_one_to_one(cands: pd.DataFrame, left: str, right: str,
-                      order: list[str]) -> pd.DataFrame:
-    """Takes candidates in ``order``; keeps one when neither side was kept before."""
-    cands = cands.sort_values(order, kind="mergesort")
-    used_l, used_r, keep = set(), set(), []
-    for i, (a, b) in enumerate(zip(cands[left].tolist(), cands[right].tolist())):
-        if a in used_l or b in used_r:
-            continue
-        used_l.add(a)
-        used_r.add(b)
-        keep.append(i)
-    return cands.iloc[keep]
-
-
 def _subset_within(cents: list[int], target: int, tol: int) -> tuple[int, ...] | None:
     """Indices of a subset of two or more parts whose sum is within ``tol`` of
     ``target``: all parts if they fit, else the fitting subset with most
@@ -77,3 +63,35 @@ def assign_parts(parts: pd.DataFrame, tolerance: Decimal) -> pd.DataFrame:
     out["difference"] = total - Decimal(parts["amount"].iloc[0])
     return out
 
+
+
+def dominant_edge_matching(edges, left: str, right: str, order: str):
+    """Greedy one-to-one matching of ``edges`` in ascending ``order``, distributed.
+
+    ``order`` is a column with a strict total order over the edges (a struct
+    of the sort keys ending in the edge's identity). Each round keeps every
+    edge that is the smallest remaining edge at both of its ends, then drops
+    all edges touching a kept end. The sequential greedy keeps exactly those
+    edges too, so the result is identical; but each round is two grouped
+    minimums (combined map-side, so a vertex with many candidates is no hot
+    task) and two anti joins. Rounds are checkpointed to the shared
+    checkpoint folder, keeping lineage one round deep.
+    """
+    from pyspark.sql import functions as F
+
+    kept = None
+    remaining = edges.checkpoint()
+    while True:
+        at_left = remaining.groupBy(left).agg(F.min(order).alias("_min_l"))
+        at_right = remaining.groupBy(right).agg(F.min(order).alias("_min_r"))
+        chosen = (remaining.join(at_left, left).join(at_right, right)
+                  .where((F.col(order) == F.col("_min_l")) & (F.col(order) == F.col("_min_r")))
+                  .drop("_min_l", "_min_r")).checkpoint()
+        if chosen.isEmpty():
+            break
+        kept = chosen if kept is None else kept.unionByName(chosen)
+        remaining = (remaining.join(chosen.select(left), left, "left_anti")
+                     .join(chosen.select(right), right, "left_anti")).checkpoint()
+        if remaining.isEmpty():
+            break
+    return kept if kept is not None else edges.limit(0)

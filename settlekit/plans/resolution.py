@@ -12,13 +12,13 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import (DecimalType, DoubleType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType)
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
-from settlekit.functions.temporal import exact_hours_between
+from settlekit.functions.temporal import exact_hours_between, ntz
 from settlekit.operators import matching as m
-from settlekit.operators.assignment import assign_parts, greedy_one_to_one
+from settlekit.operators.assignment import assign_parts, dominant_edge_matching
 from settlekit.operators.graph import min_label_components
 from settlekit.operators.quality import normalised_text, orphans
 from settlekit.plans import gold
@@ -45,68 +45,51 @@ def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
         "user_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
-_REMATCH_SCHEMA = StructType([
-    StructField("settlement_id", StringType()), StructField("orphan_transaction_id", StringType()),
-    StructField("txn_id", StringType()), StructField("amount", DecimalType(28, 2)),
-    StructField("gap_hours", DoubleType()), StructField("_gap_us", LongType()),
-    StructField("_segment", LongType())])
-
-
 def orphan_settlement_rematch(spark: SparkSession, root: str) -> DataFrame:
     """One-to-one proposals between orphan settlements and unmatched transactions.
 
     Candidates share the exact amount and are settled 0–72 hours after the
-    transaction. The greedy choice (smallest gap first) only interacts within
-    a chain of candidates, so events of one amount are cut into segments
-    wherever consecutive events (in time) are more than 72 hours apart; no
-    candidate crosses a cut, and each segment is resolved independently.
-    Candidate pairs come from an equi-join on (amount, segment).
+    transaction; they come from an equi-join on amount restricted to that
+    window (a range join on time within each amount). Candidates are taken
+    in ascending gap, then settlement_id, orphan transaction id and txn_id,
+    each kept when neither its orphan nor its transaction was kept before;
+    the greedy runs distributed as rounds of locally dominant candidates.
     """
+    checkpoint_root(spark)
     g = GoldInputs.from_feeds(spark, root)
     settled = m.with_status(g.settlements, DEFAULT_RULES.settled_status)
-    orphan_rows = orphans(settled, read_table(spark, root, "txn_feed").select("transaction_id"),
-                          "transaction_id").where(
-        F.col("amount").isNotNull() & F.col("settled_time").isNotNull())
-    open_txns = (current_analysis_of(g).where(
+    o = orphans(settled, read_table(spark, root, "txn_feed").select("transaction_id"),
+                "transaction_id").where(
+        F.col("amount").isNotNull() & F.col("settled_time").isNotNull()).select(
+        "settlement_id", F.col("transaction_id").alias("orphan_transaction_id"), "amount",
+        "settled_time")
+    t = (current_analysis_of(g).where(
         (F.col("reconciliation_status") == m.NO_MATCH) & F.col("Transaction_Amount").isNotNull()
         & F.col("txn_time").isNotNull())
-        .select("txn_id", F.col("Transaction_Amount").alias("amount"), "txn_time").distinct())
-    events = (orphan_rows.select(F.lit("S").alias("kind"), "amount",
-                                 F.col("settled_time").alias("at"))
-              .unionByName(open_txns.select(F.lit("T").alias("kind"), "amount",
-                                            F.col("txn_time").alias("at"))))
-    w = Window.partitionBy("amount").orderBy("at")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("at").over(w), F.col("at"))
-    starts = events.select("amount", "at", F.when(
-        gap.isNull() | (gap > F.lit(REMATCH_WINDOW_HOURS * 3_600_000_000)), 1)
-        .otherwise(0).alias("_start"))
-    seg_w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    segments = starts.select(F.col("amount").alias("seg_amount"), F.col("at").alias("seg_at"),
-                             F.sum("_start").over(seg_w).alias("_segment")).distinct()
-    o = orphan_rows.join(segments, (F.col("amount") == F.col("seg_amount"))
-                         & (F.col("settled_time") == F.col("seg_at"))).select(
-        "settlement_id", F.col("transaction_id").alias("orphan_transaction_id"),
-        "amount", "settled_time", "_segment")
-    t = open_txns.join(segments, (F.col("amount") == F.col("seg_amount"))
-                       & (F.col("txn_time") == F.col("seg_at"))).select(
-        "txn_id", F.col("amount").alias("t_amount"), "txn_time",
-        F.col("_segment").alias("t_segment"))
+        .select("txn_id", F.col("Transaction_Amount").alias("t_amount"), "txn_time").distinct())
+    # Range join: a settlement falls in its transaction's 72-hour bucket or the
+    # next one, so candidates are only sought within (amount, bucket).
+    window_us = REMATCH_WINDOW_HOURS * 3_600_000_000
+    epoch = ntz("1970-01-01 00:00:00")
+
+    def bucket(c: str):
+        return F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / F.lit(window_us))
+
+    o = o.withColumn("_bucket", bucket("settled_time"))
+    t = t.withColumn("_bucket", F.explode(F.array(bucket("txn_time"),
+                                                  bucket("txn_time") + F.lit(1))))
     gap_us = F.timestamp_diff("MICROSECOND", F.col("txn_time"), F.col("settled_time"))
-    cands = o.join(t, (o["amount"] == t["t_amount"]) & (o["_segment"] == t["t_segment"])
-                   ).where((gap_us >= 0) & (gap_us <= REMATCH_WINDOW_HOURS * 3_600_000_000))
-    cands = cands.select("settlement_id", "orphan_transaction_id", "txn_id", "amount",
-                         exact_hours_between("txn_time", "settled_time").alias("gap_hours"),
-                         gap_us.alias("_gap_us"), "_segment")
-
-    def pick(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.assign(_orphan=list(zip(pdf["settlement_id"], pdf["orphan_transaction_id"])))
-        kept = greedy_one_to_one(pdf, "_orphan", "txn_id",
-                                 ["_gap_us", "settlement_id", "orphan_transaction_id", "txn_id"])
-        return kept.drop(columns=["_orphan"])
-
-    picked = cands.groupBy("amount", "_segment").applyInPandas(pick, _REMATCH_SCHEMA)
-    return picked.select("settlement_id", "orphan_transaction_id", "txn_id", "amount",
-                         "gap_hours")
+    cands = o.join(t, (o["amount"] == t["t_amount"]) & (o["_bucket"] == t["_bucket"])).where(
+        (gap_us >= 0) & (gap_us <= window_us))
+    edges = cands.select(
+        F.struct("settlement_id", "orphan_transaction_id").alias("_orphan"), "txn_id",
+        "settlement_id", "orphan_transaction_id", "amount",
+        exact_hours_between("txn_time", "settled_time").alias("gap_hours"),
+        F.struct(gap_us.alias("gap"), "settlement_id", "orphan_transaction_id", "txn_id")
+        .alias("_order"))
+    kept = dominant_edge_matching(edges, "_orphan", "txn_id", "_order")
+    return kept.select("settlement_id", "orphan_transaction_id", "txn_id", "amount",
+                       "gap_hours")
 
 
 _SPLIT_SCHEMA = StructType([
