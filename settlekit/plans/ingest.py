@@ -41,7 +41,7 @@ def seed_marks(spark: SparkSession, specs: list[dict], marks_root: str,
                                s["cdc_timestamp"])
 
 
-def _spec(row: dict) -> landing.LoadSpec:
+def load_spec(row: dict) -> landing.LoadSpec:
     return landing.LoadSpec(row["table_name"], row["cursor_column"], row["schema_name"])
 
 
@@ -56,7 +56,7 @@ def incremental_table_extract(spark: SparkSession, root: str,
     marks, landed = f"{work}/marks", f"{work}/landing"
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     seed_marks(spark, specs, marks, at - dt.timedelta(seconds=1))
-    result = landing.load_increment(spark, read_table(spark, root, table), _spec(specs[0]),
+    result = landing.load_increment(spark, read_table(spark, root, table), load_spec(specs[0]),
                                     landed, marks, at)
     source = read_table(spark, root, table)
     if result.landed_path is None:
@@ -72,7 +72,7 @@ def multi_table_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     seed_marks(spark, specs, marks, at - dt.timedelta(seconds=1))
     sources = {s["table_name"]: read_table(spark, root, s["table_name"]) for s in specs}
-    results = landing.load_tables(spark, sources, [_spec(s) for s in specs], landed, marks, at)
+    results = landing.load_tables(spark, sources, [load_spec(s) for s in specs], landed, marks, at)
     rows = [(r.table_name, r.rows_loaded, r.old_mark, r.new_mark) for r in results]
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import activity, audits, gold, reconciliation as rec, reports
+from settlekit.plans import activity, audits, gold, reconciliation as rec, reports, steps
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -54,6 +54,15 @@ CASES = [
     (activity.duplicate_payouts, activity.DUPLICATE_PAYOUTS_SQL, False),
     (activity.user_snapshot_as_of, activity.USER_SNAPSHOT_AS_OF_SQL, False),
     (activity.user_change_frequency, activity.USER_CHANGE_FREQUENCY_SQL, False),
+    (steps.rows_past_mark, steps.ROWS_PAST_MARK_SQL, False),
+    (steps.landed_increment, steps.ROWS_PAST_MARK_SQL, False),
+    (steps.converted_transactions, steps.TRANSACTIONS_SQL, False),
+    (steps.registered_transactions, steps.TRANSACTIONS_SQL, False),
+    (steps.successful_transactions, steps.SUCCESSFUL_TRANSACTIONS_SQL, False),
+    (steps.transactions_with_users, steps.TRANSACTIONS_WITH_USERS_SQL, False),
+    (steps.transactions_with_merchants, steps.TRANSACTIONS_WITH_MERCHANTS_SQL, False),
+    (steps.duplicate_settlement_keys, steps.DUPLICATE_SETTLEMENT_KEYS_SQL, False),
+    (steps.published_analysis, rec.RECONCILIATION_ANALYSIS_SQL, False),
 ]
 
 
