@@ -20,7 +20,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from settlekit.plans import gold, reports
 from settlekit.plans.gold import GOLD_TABLES_SQL
-from settlekit.plans.reconciliation import ANALYSIS_TABLES_SQL, GoldInputs, publish_views
+from settlekit.plans.reconciliation import (ANALYSIS_TABLES_SQL, ANALYSIS_VIEW, GoldInputs,
+                                           publish_views)
 from settlekit.plans.results_table import save_results
 from settlekit.sources import landing
 from settlekit.streaming import silver
@@ -153,15 +154,22 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame],
                  at: dt.datetime | None = None) -> DataFrame:
     """One run of the whole flow; returns the results table.
 
-    Also publishes the three views and computes the four reports, which are
-    returned lazily by :func:`reports_of`.
+    The analysis is computed once per run and written to the pipeline folder;
+    the three views, the four reports (written as well) and the results table
+    all read that copy instead of recomputing the joins.
     """
     extract_all(spark, sources, specs, layout, at)
     for _, table in ENTITY_TABLES:
         if _has_landed(spark, layout, table):
             stream_to_silver(spark, layout, table)
-    analysis = publish_views(gold_inputs(spark, layout, refresh_gold(spark, layout)))
-    return save_results(spark, analysis, location=f"{layout.results}/{_stamp(at)}")
+    stamp = _stamp(at)
+    g = gold_inputs(spark, layout, refresh_gold(spark, layout))
+    publish_views(g).write.mode("overwrite").parquet(f"{layout.root}/analysis/{stamp}")
+    analysis = spark.read.parquet(f"{layout.root}/analysis/{stamp}")
+    analysis.createOrReplaceTempView(ANALYSIS_VIEW)
+    for name, report in reports_of(analysis).items():
+        report.write.mode("overwrite").parquet(f"{layout.root}/reports/{name}/{stamp}")
+    return save_results(spark, analysis, location=f"{layout.root}/results_table/{stamp}")
 
 
 def reports_of(analysis: DataFrame) -> dict[str, DataFrame]:
