@@ -6,7 +6,7 @@ in :mod:`settlekit.streaming.gold` apply the same builders per micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from settlekit.functions.keys import merchant_key, user_key
 from settlekit.operators.cdc import history, latest_state
@@ -18,6 +18,13 @@ USER_TRACKED = ("user_name", "email", "created_date", "country")
 MERCHANT_TRACKED = ("merchant_name", "category", "created_date")
 
 
+def landing_day() -> Column:
+    """Chunk of a type 2 history: the landing day. Histories are computed per
+    landing day of each key and stitched, so a key with very many changes is
+    spread over many tasks."""
+    return F.to_date("landed_at")
+
+
 def with_user_key(users: DataFrame) -> DataFrame:
     return users.withColumn("user_key", user_key())
 
@@ -67,14 +74,16 @@ def build_silver_merchants(merchants: DataFrame) -> DataFrame:
 def build_dim_users(users: DataFrame) -> DataFrame:
     """Type 2 users: a version per change of name, email, created_date or country."""
     raw = users.drop("user_key") if "user_key" in users.columns else users
-    h = history(raw, ["user_id"], ["landed_at", "created_date"], USER_TRACKED)
+    h = history(raw, ["user_id"], ["landed_at", "created_date"], USER_TRACKED,
+                chunk=landing_day())
     return h.select("user_id", *USER_TRACKED, user_key().alias("user_key"), "valid_from",
                     "valid_to")
 
 
 def build_dim_merchants(merchants: DataFrame) -> DataFrame:
     raw = merchants.drop("merchant_key") if "merchant_key" in merchants.columns else merchants
-    h = history(raw, ["merchant_id"], ["landed_at", "created_date"], MERCHANT_TRACKED)
+    h = history(raw, ["merchant_id"], ["landed_at", "created_date"], MERCHANT_TRACKED,
+                chunk=landing_day())
     return h.select("merchant_id", *MERCHANT_TRACKED, merchant_key().alias("merchant_key"),
                     "valid_from", "valid_to")
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from settlekit.operators import matching as m
 from settlekit.operators.cdc import history, latest_state
-from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED
+from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
 from settlekit.plans.results_table import save_results
 from settlekit.sources.tables import FEED_TABLES, read_table
 from settlekit.workspace import new_workdir
@@ -89,10 +89,10 @@ def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
     wanted_merchants = facts.select(RUN, "merchant_id").where(
         F.col("merchant_id").isNotNull()).distinct()
     dim_users = history(_as_of(users, wanted_users, "user_id", runs), [RUN, "user_id"],
-                        ["landed_at", "created_date"], USER_TRACKED)
+                        ["landed_at", "created_date"], USER_TRACKED, chunk=landing_day())
     dim_merchants = history(_as_of(merchants, wanted_merchants, "merchant_id", runs),
                             [RUN, "merchant_id"], ["landed_at", "created_date"],
-                            MERCHANT_TRACKED)
+                            MERCHANT_TRACKED, chunk=landing_day())
 
     cw = m.confirmed_weighted(facts, dim_users, dim_merchants, scope=(RUN,))
     fresh = m.expand_copies(m.reconcile_weighted(cw, payouts, scope=(RUN,)))

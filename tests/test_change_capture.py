@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import functions as F
 
 from settlekit.operators.cdc import history, latest_state
 
@@ -95,3 +96,13 @@ def test_timestamp_sequences(spark):
     df = spark.createDataFrame([("u", "A", t0), ("u", "A", t0)],
                                "user_id string, user_name string, seq timestamp_ntz")
     assert history(df, ["user_id"], ["seq"], ["user_name"]).count() == 1
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=rows_strategy, width=st.integers(1, 4))
+def test_chunked_history_equals_plain(spark, rows, width):
+    df = spark.createDataFrame(rows, SCHEMA)
+    plain = history(df, ["user_id"], ["seq"], ["user_name"]).collect()
+    chunked = history(df, ["user_id"], ["seq"], ["user_name"],
+                      chunk=F.floor(F.col("seq") / width)).collect()
+    assert sorted(map(tuple, chunked), key=str) == sorted(map(tuple, plain), key=str)
