@@ -40,3 +40,12 @@ def normalised_text(c: Column) -> Column:
 def count_if(cond: Column) -> Column:
     """Rows meeting ``cond``: a long, 0 when none (NULL conditions count as false)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+def convert_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Casts the named columns to the given sink types; other columns pass through.
+
+    Casts follow Spark's rules (ANSI mode fails on values that do not fit
+    rather than truncating silently); booleans stay booleans.
+    """
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})

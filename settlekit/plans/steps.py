@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from settlekit.functions.temporal import run_label, with_processing_time
 from settlekit.operators import matching as m
-from settlekit.operators.quality import duplicates
+from settlekit.operators.quality import convert_types, duplicates
 from settlekit.plans import gold
 from settlekit.plans.gold import GOLD_TABLES_SQL
 from settlekit.plans.ingest import control_list, load_spec, seed_marks
@@ -132,9 +132,7 @@ def published_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 def converted_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The transaction feed cast to the declared sink types."""
-    t = read_table(spark, root, "txn_feed")
-    return t.select(*[F.col(c).cast(TRANSACTION_TYPES.get(c, t.schema[c].dataType))
-                      .alias(c) for c in t.columns])
+    return convert_types(read_table(spark, root, "txn_feed"), TRANSACTION_TYPES)
 
 
 def keyed_users(spark: SparkSession, root: str) -> DataFrame:
