@@ -12,7 +12,6 @@ from settlekit.operators.cdc import snapshot_as_of
 from settlekit.operators.quality import count_if
 from settlekit.plans import gold
 from settlekit.plans.gold import GOLD_TABLES_SQL as _G
-from settlekit.plans.reconciliation import ANALYSIS_TABLES_SQL as _T
 from settlekit.plans.reconciliation import GoldInputs, current_analysis_of
 from settlekit.rules import DEFAULT_RULES
 from settlekit.sources.tables import read_table
