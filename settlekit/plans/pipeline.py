@@ -125,6 +125,8 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
             def on_batch(batch, batch_id, touched, entity=entity):
                 g = gold_inputs(spark, layout, states)
                 ids = touched_transactions(entity, touched, g.transactions)
+                if ids.isEmpty():
+                    return
                 version = (results.last() if results.last() is not None else -1) + 1
                 results.refresh(version, g, ids)
         run_flow(spark, FLOWS[entity], layout.silver(table), layout.gold(entity),
