@@ -1,7 +1,8 @@
 """Incremental reconciliation by landing runs.
 
 The feeds are taken in daily landing runs. A run touches the transactions
-whose own rows, settlement rows, user rows or merchant rows it adds; for
+whose own rows or settlement rows it adds, and those of users and merchants
+that gain a version in it; for
 each run only its touched transactions are recomputed, from everything
 landed up to the end of the run, and written as that run's slice, together
 with one marker row per touched transaction (so a transaction that no
@@ -70,12 +71,20 @@ def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
     own = txn.select(F.col("_landed_run").alias(RUN), "transaction_id")
     paid = stl.where(F.col("transaction_id").isNotNull()).select(
         F.col("_landed_run").alias(RUN), "transaction_id")
+    # A transaction's rows depend on its dimensions only through their version
+    # counts. Runs follow landing order, so the history as of a run is a prefix
+    # of the whole history: a dimension change can alter results only in the
+    # run where a new version starts. Re-landed copies that open no version
+    # touch nothing, so a hot merchant landing daily does not multiply work.
     by_dim = []
-    for rows, key in ((users, "user_id"), (merchants, "merchant_id")):
-        changed = rows.select(F.col("_landed_run").alias(RUN), key).distinct()
+    for rows, key, tracked in ((users, "user_id", USER_TRACKED),
+                               (merchants, "merchant_id", MERCHANT_TRACKED)):
+        versions = history(rows, [key], ["landed_at", "created_date"], tracked,
+                           extra=["_landed_run"], chunk=landing_day())
+        opened = versions.select(F.col("_landed_run").alias(RUN), key).distinct()
         refs = txn.where(F.col(key).isNotNull()).select(key, "transaction_id",
                                                         "_landed_run").distinct()
-        by_dim.append(changed.join(refs, key).where(F.col("_landed_run") <= F.col(RUN))
+        by_dim.append(opened.join(refs, key).where(F.col("_landed_run") <= F.col(RUN))
                       .select(RUN, "transaction_id"))
     touched = own.unionByName(paid).unionByName(by_dim[0]).unionByName(by_dim[1]).distinct()
 
