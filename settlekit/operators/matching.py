@@ -73,7 +73,14 @@ def confirmed_weighted(transactions: DataFrame, users: DataFrame, merchants: Dat
         return joined.select(*cols, F.lit(1).cast("long").alias(COPIES))
     uv = version_counts(users, "user_id", "_uv", scope)
     mv = version_counts(merchants, "merchant_id", "_mv", scope)
-    joined = ok.join(uv, ukey).join(mv, mkey)
+    return weight_by_counts(ok, uv, mv, cols, scope)
+
+
+def weight_by_counts(ok: DataFrame, uv: DataFrame, mv: DataFrame, cols: list[str],
+                     scope: tuple[str, ...] = ()) -> DataFrame:
+    """Joins transactions to per-key version counts (``_uv``, ``_mv``) and weights
+    each row by their product; transactions without both counts drop."""
+    joined = ok.join(uv, [*scope, "user_id"]).join(mv, [*scope, "merchant_id"])
     return joined.select(*cols, (F.col("_uv") * F.col("_mv")).alias(COPIES))
 
 

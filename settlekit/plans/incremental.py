@@ -14,7 +14,10 @@ A slice depends only on what had landed by its run, never on earlier
 slices, so the pending runs are computed together in one distributed job
 with the run as an extra key: each touched (run, transaction) pair is joined
 with that transaction's own feed rows landed before the run ended, so the
-work grows with the touched rows, not with runs times history. Runs already
+work grows with the touched rows, not with runs times history. Dimensions
+are folded once: runs follow landing order, so a dimension's history as of a
+run is a prefix of its whole history, and its version count as of a run is
+the number of versions opened by then. Runs already
 recorded as processed are skipped on the next call, and rerunning a run
 rewrites the same slice.
 """
@@ -76,12 +79,14 @@ def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
     # of the whole history: a dimension change can alter results only in the
     # run where a new version starts. Re-landed copies that open no version
     # touch nothing, so a hot merchant landing daily does not multiply work.
-    by_dim = []
+    by_dim, histories = [], {}
     for rows, key, tracked in ((users, "user_id", USER_TRACKED),
                                (merchants, "merchant_id", MERCHANT_TRACKED)):
         versions = history(rows, [key], ["landed_at", "created_date"], tracked,
                            extra=["_landed_run"], chunk=landing_day())
-        opened = versions.select(F.col("_landed_run").alias(RUN), key).distinct()
+        opened = versions.groupBy(key, F.col("_landed_run").alias(RUN)).agg(
+            F.count(F.lit(1)).alias("_opened"))
+        histories[key] = opened
         refs = txn.where(F.col(key).isNotNull()).select(key, "transaction_id",
                                                         "_landed_run").distinct()
         by_dim.append(opened.join(refs, key).where(F.col("_landed_run") <= F.col(RUN))
@@ -94,16 +99,17 @@ def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
     payouts = latest_state(
         _as_of(stl.where(F.col("settlement_id").isNotNull()), touched, "transaction_id", runs),
         [RUN, "settlement_id", "transaction_id"], ["landed_at", "created_at"]).drop(*STAMPS)
-    wanted_users = facts.select(RUN, "user_id").where(F.col("user_id").isNotNull()).distinct()
-    wanted_merchants = facts.select(RUN, "merchant_id").where(
-        F.col("merchant_id").isNotNull()).distinct()
-    dim_users = history(_as_of(users, wanted_users, "user_id", runs), [RUN, "user_id"],
-                        ["landed_at", "created_date"], USER_TRACKED, chunk=landing_day())
-    dim_merchants = history(_as_of(merchants, wanted_merchants, "merchant_id", runs),
-                            [RUN, "merchant_id"], ["landed_at", "created_date"],
-                            MERCHANT_TRACKED, chunk=landing_day())
-
-    cw = m.confirmed_weighted(facts, dim_users, dim_merchants, scope=(RUN,))
+    # Version counts as of each run: the versions of the whole history opened
+    # by then (the history as of a run is a prefix of the whole history).
+    counts = {}
+    for key, alias in (("user_id", "_uv"), ("merchant_id", "_mv")):
+        wanted = facts.select(RUN, key).where(F.col(key).isNotNull()).distinct()
+        opened = histories[key].withColumnRenamed(RUN, "_opened_run")
+        counts[key] = (wanted.join(opened, key).where(F.col("_opened_run") <= F.col(RUN))
+                       .groupBy(RUN, key).agg(F.sum("_opened").alias(alias)))
+    ok = m.with_status(facts, m.DEFAULT_RULES.success_status).select(RUN, *m.CONFIRMED_COLUMNS)
+    cw = m.weight_by_counts(ok, counts["user_id"], counts["merchant_id"],
+                            [RUN, *m.CONFIRMED_COLUMNS], scope=(RUN,))
     fresh = m.expand_copies(m.reconcile_weighted(cw, payouts, scope=(RUN,)))
     markers = touched.select(RUN, F.col("transaction_id").alias("txn_id"))
     return (fresh.withColumn("_marker", F.lit(False))
