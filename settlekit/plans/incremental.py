@@ -55,7 +55,7 @@ def _tag_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
     return df.join(F.broadcast(runs), F.to_date(df["landed_at"]) == runs["day"]).drop("day")
 
 
-def _as_of(rows: DataFrame, wanted: DataFrame, key: str, runs: DataFrame) -> DataFrame:
+def _as_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """For each wanted (run, key), that key's rows landed no later than the run.
 
     ``rows`` carry the run that landed them (``_landed_run``).
@@ -94,10 +94,10 @@ def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
     touched = own.unionByName(paid).unionByName(by_dim[0]).unionByName(by_dim[1]).distinct()
 
     # Gold state of the touched transactions as of each run.
-    facts = latest_state(_as_of(txn, touched, "transaction_id", runs),
+    facts = latest_state(_as_of(txn, touched, "transaction_id"),
                          [RUN, "transaction_id"], ["landed_at", "created_at"]).drop(*STAMPS)
     payouts = latest_state(
-        _as_of(stl.where(F.col("settlement_id").isNotNull()), touched, "transaction_id", runs),
+        _as_of(stl.where(F.col("settlement_id").isNotNull()), touched, "transaction_id"),
         [RUN, "settlement_id", "transaction_id"], ["landed_at", "created_at"]).drop(*STAMPS)
     # Version counts as of each run: the versions of the whole history opened
     # by then (the history as of a run is a prefix of the whole history).
