@@ -38,6 +38,10 @@ SILVER_TRANSFORMS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "merchant_feed": gold.with_merchant_key,
 }
 
+# Landed files appended per silver micro-batch: a large backlog drains in
+# several checkpointed batches instead of one.
+SILVER_FILES_PER_BATCH = 10_000
+
 COUNTS_SCHEMA = StructType([StructField("target_table", StringType()),
                             StructField("row_count", LongType())])
 
@@ -80,7 +84,8 @@ def stream_to_silver(spark: SparkSession, layout: PipelineLayout, table: str) ->
     """Drains newly landed files of ``table`` into its silver table."""
     return silver.to_silver(spark, layout.landed(table), layout.silver(table),
                             layout.silver_checkpoint(table), SILVER_TRANSFORMS.get(table),
-                            table=f"silver_{table}")
+                            table=f"silver_{table}",
+                            max_files_per_trigger=SILVER_FILES_PER_BATCH)
 
 
 def _empty_gold(spark: SparkSession, layout: PipelineLayout, entity: str) -> DataFrame:
