@@ -8,7 +8,6 @@ as rounds of DataFrame aggregations and joins.
 from __future__ import annotations
 
 from decimal import Decimal
-from itertools import combinations
 
 import pandas as pd
 
@@ -18,34 +17,24 @@ def _subset_within(cents: list[int], target: int, tol: int) -> tuple[int, ...] |
     ``target``: all parts if they fit, else the fitting subset with most
     parts, ties to the smallest difference, then the earliest indices.
 
-    Exact: small sets are enumerated; larger ones use a dynamic programme over
-    reachable sums (cents are integers), which finds the largest fitting subset.
+    For every sum of the first parts only the best subset is kept: the one with
+    most parts, then the earliest indices. Adding a part to the best subset of
+    a sum gives the best one of the new sum, so the result is exact.
     """
     n = len(cents)
     if n < 2:
         return None
     if abs(sum(cents) - target) <= tol:
         return tuple(range(n))
-    if n <= 16:
-        for size in range(n - 1, 1, -1):
-            best = None
-            for combo in combinations(range(n), size):
-                d = abs(sum(cents[i] for i in combo) - target)
-                if d <= tol and (best is None or d < best[0]):
-                    best = (d, combo)
-            if best is not None:
-                return best[1]
-        return None
-    # reach[s] = (parts, indices) of the largest subset summing to s.
-    reach: dict[int, tuple[int, ...]] = {0: ()}
+    best: dict[int, tuple[int, ...]] = {0: ()}
     for i, c in enumerate(cents):
-        for s, idx in list(reach.items()):
-            t = s + c
-            if t not in reach or len(reach[t]) < len(idx) + 1:
-                reach[t] = idx + (i,)
-    fits = [(len(idx), -abs(s - target), idx) for s, idx in reach.items()
-            if abs(s - target) <= tol and len(idx) >= 2]
-    return max(fits)[2] if fits else None
+        for total, idx in list(best.items()):
+            new, old = (*idx, i), best.get(total + c)
+            if old is None or (-len(new), new) < (-len(old), old):
+                best[total + c] = new
+    fits = [(-len(idx), abs(total - target), idx) for total, idx in best.items()
+            if abs(total - target) <= tol and len(idx) >= 2]
+    return min(fits)[2] if fits else None
 
 
 def assign_parts(parts: pd.DataFrame, tolerance: Decimal) -> pd.DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, S
 from settlekit.functions.temporal import exact_hours_between, ntz
 from settlekit.operators import matching as m
 from settlekit.operators.assignment import assign_parts, dominant_edge_matching
-from settlekit.operators.graph import min_label_components
+from settlekit.operators.graph import connected_components
 from settlekit.operators.quality import normalised_text, orphans
 from settlekit.plans import gold
 from settlekit.plans.reconciliation import GoldInputs, current_analysis_of
@@ -37,9 +37,13 @@ def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     users = read_table(spark, root, "user_feed").select("user_id").distinct()
     hist = gold.dim_users_history(spark, root)
     email = normalised_text(F.col("email"))
-    edges = (hist.select("user_id", email.alias("email_norm"))
-             .where(F.col("email_norm").isNotNull() & (F.col("email_norm") != "")).distinct())
-    labels = min_label_components(users, edges, "user_id", "email_norm")
+    shared = (hist.select("user_id", email.alias("email_norm"))
+              .where(F.col("email_norm").isNotNull() & (F.col("email_norm") != "")).distinct().checkpoint())
+    # Linking each user to the least one of an email joins them all, without pairs.
+    least = shared.groupBy("email_norm").agg(F.min("user_id").alias("least_user"))
+    groups = connected_components(shared.join(least, "email_norm"), "user_id", "least_user")
+    labels = users.join(groups, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         "user_id", F.col("component").alias("cluster_id"), "cluster_size")
