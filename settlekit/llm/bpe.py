@@ -28,11 +28,11 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from settlekit.llm.arrow import BLOCK_BYTES, map_text
+from settlekit.llm.arrow import BLOCK_BYTES, blocks, map_text
 
 WORD_END = "</w>"
 _END_MARK = "\0"
-_CACHE_WORDS = 600_000
+_CACHE_WORDS = 400_000
 _PAIR_LIMIT = 1_000_000
 _LONG_WORD = 64
 _NEVER = 1 << 60
@@ -53,11 +53,19 @@ def _normal(text: str) -> str:
     return text.lower()
 
 
+def token_strings(spec: dict) -> list[str]:
+    """The string of each id, special ones included."""
+    known = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = [""] * (1 + max(known.values()))
+    for text, i in known.items():
+        tokens[i] = text
+    return tokens
+
+
 class WordBpe:
     """A vocabulary file of the word-end kind, with its text rules.
 
-    ``encode`` gives a text's ids as packed unsigned 32-bit little-endian
-    integers; ``decode`` joins token strings by one space.
+    Words are encoded once and kept, up to a bound, for the texts that follow.
     """
 
     def __init__(self, path: str):
@@ -68,9 +76,7 @@ class WordBpe:
         if model.get("end_of_word_suffix") != WORD_END:
             raise ValueError(f"{path} is not a vocabulary with word ends")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = [""] * (1 + max([*vocab.values(), *self.special.values()]))
-        for text, i in [*vocab.items(), *self.special.items()]:
-            self.tokens[i] = text
+        self.tokens = token_strings(spec)
         self._special_at = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words_in = regex.compile(split["pattern"]["Regex"]).findall
@@ -211,10 +217,6 @@ class WordBpe:
         starts = np.searchsorted(rows, np.arange(len(texts) + 1))
         return ids, per_piece[starts]
 
-    def decode(self, ids: list[int]) -> str:
-        """The token strings, special ones included, joined by one space."""
-        return " ".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def load(path: str) -> WordBpe:
@@ -236,7 +238,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
 
         return block
 
-    return map_text(docs, text, "ids array<int>", make)
+    return map_text(docs, text, "ids array<int>", make, block_bytes=BLOCK_BYTES // 2)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -245,15 +247,16 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     at = kept.index("ids")
 
     def run(batches):
-        decode = load(vocabulary).decode
+        with open(vocabulary, encoding="utf-8") as file:
+            tokens = pa.array(token_strings(json.load(file)), pa.large_string())
         for batch in batches:
-            ids = batch.column(at)
-            step = max(1, len(ids) * BLOCK_BYTES // (8 * max(1, len(ids.flatten()))))
-            for i in range(0, len(ids), step):
-                part = batch.slice(i, step)
-                texts = [decode(row or ()) for row in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
-                                                 names=[*kept, "decoded"])
+            counts = pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_pylist()
+            for part in blocks([8 * n for n in counts]):
+                piece = batch.slice(part.start, part.stop - part.start)
+                ends = np.cumsum([0, *counts[part]])
+                words = pa.LargeListArray.from_arrays(ends, tokens.take(piece.column(at).flatten()))
+                texts = pc.binary_join(words, " ").cast(pa.string())
+                yield pa.RecordBatch.from_arrays([*piece.columns, texts], names=[*kept, "decoded"])
 
     source = encoded.select(*[F.col(f"`{c}`") for c in kept])
     return source.mapInArrow(run, StructType([*source.schema, StructField("decoded", StringType())]))

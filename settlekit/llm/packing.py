@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from settlekit.llm.arrow import map_text
+from settlekit.llm.arrow import BLOCK_BYTES, map_text
 from settlekit.llm.bpe import load
 
 GROUPS = 24
@@ -165,7 +165,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, k
 
         return block
 
-    return (map_text(docs, text, f"pieces {piece}", make, keep=[key])
+    return (map_text(docs, text, f"pieces {piece}", make, keep=[key], block_bytes=BLOCK_BYTES // 2)
             .select(key, F.posexplode("pieces").alias("piece", "_p")).select(key, "piece", "_p.*"))
 
 
