@@ -248,14 +248,14 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches):
         with open(vocabulary, encoding="utf-8") as file:
-            tokens = pa.array(token_strings(json.load(file)), pa.large_string())
+            tokens = pa.array(token_strings(json.load(file)), pa.string())
         for batch in batches:
             counts = pc.fill_null(pc.list_value_length(batch.column(at)), 0).to_pylist()
             for part in blocks([8 * n for n in counts]):
                 piece = batch.slice(part.start, part.stop - part.start)
                 ends = np.cumsum([0, *counts[part]])
-                words = pa.LargeListArray.from_arrays(ends, tokens.take(piece.column(at).flatten()))
-                texts = pc.binary_join(words, " ").cast(pa.string())
+                words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(piece.column(at).flatten()))
+                texts = pc.binary_join(words, " ")
                 yield pa.RecordBatch.from_arrays([*piece.columns, texts], names=[*kept, "decoded"])
 
     source = encoded.select(*[F.col(f"`{c}`") for c in kept])
