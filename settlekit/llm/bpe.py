@@ -32,8 +32,8 @@ from settlekit.llm.arrow import BLOCK_BYTES, blocks, map_text
 
 WORD_END = "</w>"
 _END_MARK = "\0"
-_CACHE_WORDS = 400_000
-_PAIR_LIMIT = 1_000_000
+_CACHE_WORDS = 300_000
+_PAIR_LIMIT = 300_000
 _LONG_WORD = 64
 _NEVER = 1 << 60
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
