@@ -54,6 +54,13 @@ def per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[starts])
 
 
+def free_name(columns: list[str], name: str) -> str:
+    """The name, with underscores in front until no column bears it."""
+    while name.lower() in {c.lower() for c in columns}:
+        name = f"_{name}"
+    return name
+
+
 def map_text(df: DataFrame, text_col: str, added: str,
              make: Callable[[], Callable[[list[bytes | None]], dict[str, pa.Array]]],
              keep: list[str] | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -67,8 +74,8 @@ def map_text(df: DataFrame, text_col: str, added: str,
     names = StructType.fromDDL(added).fieldNames()
     keep = [c for c in (df.columns if keep is None else keep) if c not in names]
     source = df.select(*[F.col(f"`{c}`") for c in keep],
-                       F.col(f"`{text_col}`").cast("binary").alias("_bytes"))
-    schema = StructType([*source.drop("_bytes").schema, *StructType.fromDDL(added)])
+                       F.col(f"`{text_col}`").cast("binary").alias(free_name(keep, "_bytes")))
+    schema = StructType([*source.schema[:-1], *StructType.fromDDL(added)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()

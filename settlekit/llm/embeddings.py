@@ -98,7 +98,7 @@ def near_equal_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "e
     """
     rows = vectors.select(F.col(key).alias("key"), F.col(label).alias("label"), F.col(vector).alias("vector"))
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-                       & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull(), F.lit(False))
+                       & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull() & F.col("key").isNotNull(), F.lit(False))
     distinct = (rows.where(sound).groupBy("label", "vector")
                 .agg(F.min("key").alias("first"), F.count("*").alias("copies"))
                 .withColumn("size", F.size("vector")).checkpoint())

@@ -215,12 +215,11 @@ def hide_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFra
         def block(texts):
             done = [(t, []) if t is None or not t.translate(None, _SIGNS) else pseudonymise(t.decode(), move)
                     for t in texts]
-            return {"_text": pa.array([d[0] for d in done], pa.string()),
+            return {text: pa.array([d[0] for d in done], pa.string()),
                     "pii_kinds": pa.array([d[1] for d in done], pa.list_(pa.string()))}
 
         return block
 
-    changed = map_text(docs, text, "_text string, pii_kinds array<string>", make,
-                       keep=[c for c in docs.columns if c != text])
-    return changed.withColumnRenamed("_text", text).select(
+    changed = map_text(docs, text, f"`{text}` string, pii_kinds array<string>", make)
+    return changed.select(
         *[f"`{c}`" for c in docs.columns if c != "pii_kinds"], "pii_kinds")

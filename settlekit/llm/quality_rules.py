@@ -18,10 +18,10 @@ from settlekit.llm.arrow import map_text, per_text, word_codes
 
 # Per text length in bytes, up to the first number: least and greatest ratio accepted.
 # Short texts carry the frame's own bytes, long ones share more of their vocabulary.
-BANDS = ((64, 0.0, 2.0), (128, 0.5, 2.0), (256, 0.8, 2.2), (512, 1.0, 2.4), (1024, 1.15, 2.6),
-         (4096, 1.25, 3.0), (16384, 1.35, 3.5), (65536, 1.4, 4.0), (None, 1.4, 5.0))
+BANDS = ((64, 0.0, 2.0), (128, 0.5, 2.0), (256, 0.8, 2.2), (512, 1.0, 2.4), (1024, 1.2, 2.6),
+         (4096, 1.4, 3.0), (16384, 1.5, 3.5), (65536, 1.5, 4.0), (None, 1.5, 5.0))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (1.2, 4.0)
+CHUNK_BAND = (1.4, 4.0)
 LEVEL = 3
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5

@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from settlekit.llm.arrow import free_name
+
 LENGTH = 100
 ANCHOR_BYTES = 32
 SEGMENT = 1 << 20  # bytes of text looked at in one go
@@ -243,9 +245,10 @@ def _settle(length: int):
     The latter keep their anchor; intervals have anchor 0.
     """
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        batches = list(batches)
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         columns = [table.column(c).to_numpy() for c in ("doc", "start", "windows", "anchor", "content")]
         doc, start, windows, anchor, content = columns
         known = windows == 0
@@ -309,7 +312,7 @@ def _shared(rows: list[tuple[int, int, int, bytes]], length: int) -> pa.RecordBa
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """The bytes to remove, as ``(doc, start, end)``; intervals of a document may overlap."""
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text")).where(
-        F.octet_length("text") >= length)
+        F.col("doc").isNotNull() & (F.octet_length("text") >= length))
     found = (source.mapInArrow(_send(length), _STRETCH).repartition("anchor")
              .mapInArrow(_settle(length), _FOUND).checkpoint())
     wanted = (found.where("anchor != 0").groupBy("doc")
@@ -328,13 +331,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     ``kept``: the remaining UTF-8 bytes, in which a cut may have split a letter,
     or with ``as_text`` a string without the parts of split letters;
     ``n_bytes``, ``n_removed`` and ``n_spans`` (separate stretches removed).
-    Null texts count as empty. Keys must be integers, different for each row.
+    Null texts count as empty, and rows without a key are left as they are. Keys are
+    integers; rows that share a key count as one document and should be removed before.
     """
+    found, content = free_name(docs.columns, "_spans"), free_name(docs.columns, "_bytes")
     spans = (repeated_spans(docs, key, text, length).groupBy(F.col("doc").alias(key))
-             .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+             .agg(F.collect_list(F.struct("start", "end")).alias(found)))
     joined = docs.join(spans, key, "left").select(
         *[f"`{c}`" for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")],
-        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("_bytes"), "_spans")
+        F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias(content), found)
     carried = joined.columns[:-2]
     n = len(carried)
 
@@ -360,7 +365,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
                  pa.array(removed, pa.int64()), pa.array(count, pa.int64())],
                 names=[*carried, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    schema = joined.drop("_bytes", "_spans").schema
+    schema = joined.schema[:-2]
     for name, kind in (("kept", "string" if as_text else "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
         schema = schema.add(name, kind)
     return joined.mapInArrow(cut, schema)

@@ -82,9 +82,10 @@ def close_pairs(prints: np.ndarray, own: np.ndarray, max_distance: int, links: L
 def _compare(max_distance: int):
     def run(batches):
         """Rows come sorted by bucket; those of one task fit in memory as two integers and a key."""
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        batches = list(batches)
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         stretch, value, a, b, part, prints = (table.column(c).to_numpy() for c in (
             "stretch", "value", "part_a", "part_b", "part", "print"))
         new = np.ones(len(prints), bool)
