@@ -121,45 +121,6 @@ def chunked_history(changes: DataFrame, keys: Sequence[str], sequence_by: Sequen
     return out.select(*keys, *tracked, *extra, F.col(seq).alias("valid_from"), "valid_to")
 
 
-# Rows of one key that one task sorts comfortably; above it a history is chunked.
-HOT_KEY_ROWS = 1_000_000
-
-
-# Largest key sizes already measured, by (input files, keys).
-_KEY_ROWS_SEEN: dict[tuple, int] = {}
-
-
-def largest_key_rows(changes: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the most frequent key (a grouped count, combined map-side).
-
-    For frames read from files the count is remembered per set of input files
-    and keys. Callers pass filters, projections or semi-joins of such reads,
-    which have at most as many rows per key, so the remembered figure remains
-    a safe upper bound for the choice it drives; new or rewritten files give a
-    new set and a fresh count.
-    """
-    files = tuple(sorted(changes.inputFiles()))
-    seen = (files, tuple(keys))
-    if not files or seen not in _KEY_ROWS_SEEN:
-        top = changes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-        if not files:
-            return top[0] or 0
-        if len(_KEY_ROWS_SEEN) > 256:
-            _KEY_ROWS_SEEN.clear()
-        _KEY_ROWS_SEEN[seen] = top[0] or 0
-    return _KEY_ROWS_SEEN[seen]
-
-
-def sized_history(changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str],
-                  tracked: Sequence[str], extra: Sequence[str] = (),
-                  chunk: Column | None = None, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """:func:`history` in one window pass when every key is small enough for one
-    task, and chunked by ``chunk`` when some key holds more than
-    ``hot_key_rows`` rows."""
-    hot = chunk is not None and largest_key_rows(changes, keys) > hot_key_rows
-    return history(changes, keys, sequence_by, tracked, extra, chunk=chunk if hot else None)
-
-
 def open_versions(hist: DataFrame) -> DataFrame:
     """The current version of each key of a type 2 history."""
     return hist.where(F.col("valid_to").isNull())

@@ -157,7 +157,7 @@ def daily_settled_amount(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("settlements"),
         F.sum("amount").alias("settled_amount"),
         count_if(orphan).alias("orphan_count"),
-        F.sum(F.when(orphan, F.col("amount")).otherwise(F.lit(0)))
+        F.sum(F.when(orphan, F.coalesce("amount", F.lit(0))).otherwise(F.lit(0)))
         .cast("decimal(38,2)").alias("orphan_amount"),
         F.count_distinct("transaction_id").alias("distinct_transactions"))
 

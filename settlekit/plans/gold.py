@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from settlekit.functions.keys import merchant_key, user_key
-from settlekit.operators.cdc import latest_state, sized_history
+from settlekit.operators.cdc import latest_state, history
 from settlekit.sources.tables import read_table
 
 STAMPS = ("landed_at", "run_label")
@@ -74,7 +74,7 @@ def build_silver_merchants(merchants: DataFrame) -> DataFrame:
 def build_dim_users(users: DataFrame) -> DataFrame:
     """Type 2 users: a version per change of name, email, created_date or country."""
     raw = users.drop("user_key") if "user_key" in users.columns else users
-    h = sized_history(raw, ["user_id"], ["landed_at", "created_date"], USER_TRACKED,
+    h = history(raw, ["user_id"], ["landed_at", "created_date"], USER_TRACKED,
                 chunk=landing_day())
     return h.select("user_id", *USER_TRACKED, user_key().alias("user_key"), "valid_from",
                     "valid_to")
@@ -82,7 +82,7 @@ def build_dim_users(users: DataFrame) -> DataFrame:
 
 def build_dim_merchants(merchants: DataFrame) -> DataFrame:
     raw = merchants.drop("merchant_key") if "merchant_key" in merchants.columns else merchants
-    h = sized_history(raw, ["merchant_id"], ["landed_at", "created_date"], MERCHANT_TRACKED,
+    h = history(raw, ["merchant_id"], ["landed_at", "created_date"], MERCHANT_TRACKED,
                 chunk=landing_day())
     return h.select("merchant_id", *MERCHANT_TRACKED, merchant_key().alias("merchant_key"),
                     "valid_from", "valid_to")

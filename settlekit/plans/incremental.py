@@ -34,7 +34,7 @@ from settlekit.operators import matching as m
 from settlekit.operators.cdc import history, latest_state
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
 from settlekit.plans.results_table import save_results
-from settlekit.sources.tables import FEED_TABLES, read_table
+from settlekit.sources.tables import FEED_TABLES, nothing_stored, read_table
 from settlekit.workspace import new_workdir
 
 RUN = "run"
@@ -126,7 +126,9 @@ class RunLog:
         try:
             df = (self.spark.read.schema(_RUNS_SCHEMA).option("recursiveFileLookup", "true")
                   .json(f"{self.root}/_processed"))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not nothing_stored(error):
+                raise
             return set()
         return {r[RUN] for r in df.collect()}
 

@@ -99,11 +99,11 @@ def ingest_files(spark: SparkSession, files_path: str, fmt: str, schema: StructT
                  spec: landing.LoadSpec, mark: str | None, work: str,
                  at: dt.datetime | None = None) -> DataFrame:
     """Loads a file source incrementally: read with ``schema``, keep rows past
-    ``mark``, land them as Parquet and store the new mark. Returns the
+    the stored mark (``mark`` if none is stored yet), land them as Parquet and store the new mark. Returns the
     landed rows."""
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     marks, landed = f"{work}/marks", f"{work}/landing"
-    if mark is not None:
+    if mark is not None and landing.read_mark(spark, marks, spec.table_name) is None:
         landing.write_mark(spark, marks, spec.table_name,
                            landing.run_label_for_seed(spec.table_name, at), mark)
     source = read_files(spark, files_path, fmt, schema)

@@ -39,38 +39,45 @@ ANOMALY_MIN_SCALE = {"avg_variance": 0.01, "avg_delay_days": 0.25}
 # Days forecast, and weeks of history the weekday profile averages.
 FORECAST_DAYS = 14
 FORECAST_WEEKS = 8
+# Share of the median day's volume that a day needs to count as normal.
+NORMAL_SHARE = 0.25
 
 
 # -- risk model ---------------------------------------------------------------------------
 
-def risk_features(rows: DataFrame, merchant_rates: DataFrame, prior: float) -> DataFrame:
-    """Model inputs of analysis rows extended with merchant_id and channel."""
-    return (rows.join(merchant_rates, "merchant_id", "left").select(
+def risk_features(rows: DataFrame, outcomes: DataFrame, prior: float, counted: bool = False) -> DataFrame:
+    """Model inputs of analysis rows extended with merchant_id and channel.
+
+    With ``counted``, the rows themselves are among ``outcomes``. Each is then
+    left out of its merchant's rate, so training never sees the answer among
+    the inputs.
+    """
+    own, seen = (F.col("label"), F.lit(1)) if counted else (F.lit(0.0), F.lit(0))
+    bad, n = F.coalesce("_bad", F.lit(0.0)) - own, F.coalesce("_n", F.lit(0)) - seen
+    return (rows.join(outcomes, "merchant_id", "left").select(
         "*",
         F.log1p(F.abs(F.coalesce("Transaction_Amount", F.lit(0)).cast("double")))
         .alias("log_amount"),
-        (F.col("Transaction_Amount") < 0).cast("double").alias("is_refund"),
+        F.coalesce(F.col("Transaction_Amount") < 0, F.lit(False)).cast("double").alias("is_refund"),
+        F.col("Transaction_Amount").isNull().cast("double").alias("no_amount"),
         F.coalesce(F.hour("txn_time"), F.lit(12)).cast("double").alias("hour"),
         F.coalesce(F.dayofweek("txn_time"), F.lit(4)).cast("double").alias("weekday"),
-        F.coalesce("merchant_bad_rate", F.lit(prior)).alias("merchant_rate"),
-        F.coalesce("merchant_log_volume", F.lit(0.0)).alias("merchant_volume"),
+        F.greatest(F.lit(0.0), (bad + prior * RATE_PRIOR_ROWS) / (F.greatest(n, F.lit(0)) + RATE_PRIOR_ROWS))
+        .alias("merchant_rate"),
+        F.log1p(F.greatest(n, F.lit(0)).cast("double")).alias("merchant_volume"),
         F.coalesce("channel", F.lit("unknown")).alias("channel_key")))
 
 
-def merchant_outcome_rates(labelled: DataFrame, prior: float) -> DataFrame:
-    """Smoothed share of bad outcomes and log volume per merchant (one row each)."""
-    g = labelled.groupBy("merchant_id").agg(F.sum("label").alias("bad"),
-                                            F.count(F.lit(1)).alias("n"))
-    rate = (F.col("bad") + F.lit(prior * RATE_PRIOR_ROWS)) / (F.col("n") + RATE_PRIOR_ROWS)
-    return g.select("merchant_id", rate.alias("merchant_bad_rate"),
-                    F.log1p("n").alias("merchant_log_volume"))
+def merchant_outcomes(labelled: DataFrame) -> DataFrame:
+    """Bad outcomes and all outcomes per merchant (one row each)."""
+    return labelled.groupBy("merchant_id").agg(F.sum("label").alias("_bad"), F.count(F.lit(1)).alias("_n"))
 
 
 def risk_pipeline() -> Pipeline:
     idx = StringIndexer(inputCol="channel_key", outputCol="channel_idx", handleInvalid="keep")
     enc = OneHotEncoder(inputCols=["channel_idx"], outputCols=["channel_vec"],
                         handleInvalid="keep")
-    vec = VectorAssembler(inputCols=["log_amount", "is_refund", "hour", "weekday",
+    vec = VectorAssembler(inputCols=["log_amount", "is_refund", "no_amount", "hour", "weekday",
                                      "merchant_rate", "merchant_volume", "channel_vec"],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
@@ -86,10 +93,10 @@ def labelled_outcomes(rows: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(train: DataFrame):
-    """Fits the risk pipeline; returns (model, merchant rates, prior rate)."""
+    """Fits the risk pipeline; returns (model, merchant outcomes, prior rate)."""
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    rates = merchant_outcome_rates(train, prior)
-    model = risk_pipeline().fit(risk_features(train, rates, prior))
+    rates = merchant_outcomes(train)
+    model = risk_pipeline().fit(risk_features(train, rates, prior, counted=True))
     return model, rates, prior
 
 
@@ -172,24 +179,33 @@ def daily_settled_by_merchant(g: GoldInputs) -> DataFrame:
 def forecast_from(daily: DataFrame, last_day: dt.date | F.Column,
                   horizon: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Weekday-profile forecast: for each of the next ``horizon`` days, the mean
-    settled amount on the same weekday over the last ``weeks`` weeks (days
-    without settlements count as zero)."""
+    settled amount on the same weekday over the last ``weeks`` weeks, or over
+    the merchant's history if that is shorter (days without settlements count
+    as zero)."""
     end = last_day if isinstance(last_day, F.Column) else F.lit(last_day)
     start = F.date_sub(end, 7 * weeks - 1)
     recent = daily.where((F.col("day") >= start) & (F.col("day") <= end))
     per_weekday = recent.groupBy("merchant_id", F.dayofweek("day").alias("weekday")).agg(
         F.sum("settled_amount").alias("_total"))
-    merchants = daily.select("merchant_id").distinct()
-    days = merchants.select("merchant_id", F.explode(F.sequence(
+    history = F.ceil((F.date_diff(end, F.min("day")) + 1) / 7)
+    merchants = daily.where(F.col("day") <= end).groupBy("merchant_id").agg(
+        F.greatest(F.lit(1), F.least(F.lit(weeks), history)).alias("_weeks"))
+    days = merchants.select("merchant_id", "_weeks", F.explode(F.sequence(
         F.date_add(end, 1), F.date_add(end, horizon))).alias("forecast_date"))
     days = days.withColumn("weekday", F.dayofweek("forecast_date"))
     f = days.join(per_weekday, ["merchant_id", "weekday"], "left")
-    amount = (F.coalesce("_total", F.lit(0)) / F.lit(weeks)).cast("decimal(38,2)")
+    amount = (F.coalesce("_total", F.lit(0)) / F.col("_weeks")).cast("decimal(38,2)")
     return f.select("merchant_id", "forecast_date", amount.alias("forecast_amount"))
 
 
+def last_busy_day(daily: DataFrame) -> dt.date | None:
+    """The last day with a normal volume: a few late payouts after it do not move it."""
+    totals = daily.groupBy("day").agg(F.sum("settled_amount").alias("total"))
+    usual = totals.agg(F.percentile("total", 0.5)).scalar()
+    return totals.where(F.col("total") >= NORMAL_SHARE * usual).agg(F.max("day")).first()[0]
+
+
 def settlement_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Each merchant's settled amount for the fourteen days after the last settlement day."""
-    daily = daily_settled_by_merchant(GoldInputs.from_feeds(spark, root))
-    last = daily.select(F.max("day")).scalar()
-    return forecast_from(daily, last)
+    """Each merchant's settled amount for the fourteen days after normal volume ends."""
+    daily = daily_settled_by_merchant(GoldInputs.from_feeds(spark, root)).cache()
+    return forecast_from(daily, last_busy_day(daily))

@@ -52,7 +52,7 @@ def kpis_of(analysis: DataFrame) -> DataFrame:
     agg = analysis.agg(
         F.count(F.lit(1)).alias("total_transactions"),
         _count_if(_is(m.MATCHED)).alias("matched_count"),
-        F.sum(F.when(_is(m.NO_MATCH), F.col("Transaction_Amount")).otherwise(F.lit(0)))
+        F.sum(F.when(_is(m.NO_MATCH), F.coalesce("Transaction_Amount", F.lit(0))).otherwise(F.lit(0)))
         .cast("decimal(38,2)").alias("unmatched_amount"),
         _count_if(_is(m.DELAYED)).alias("delayed_count"),
         _count_if(_is(m.MISMATCH)).alias("mismatch_count"),
@@ -141,7 +141,7 @@ def merchant_summary_of(g: GoldInputs) -> DataFrame:
         _count_if(_is(m.DELAYED)).alias("delayed"),
         _count_if(_is(m.MISMATCH)).alias("mismatched"),
         _count_if(_is(m.NO_MATCH)).alias("unmatched"),
-        F.sum(F.when(_is(m.NO_MATCH), F.col("Transaction_Amount")).otherwise(F.lit(0)))
+        F.sum(F.when(_is(m.NO_MATCH), F.coalesce("Transaction_Amount", F.lit(0))).otherwise(F.lit(0)))
         .cast("decimal(38,2)").alias("unmatched_amount"),
     )
     names = g.merchants.where(F.col("valid_to").isNull()).select("merchant_id", "merchant_name")

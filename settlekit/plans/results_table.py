@@ -38,7 +38,7 @@ def as_results_rows(analysis: DataFrame) -> DataFrame:
 
 
 def create_results_table(spark: SparkSession, name: str, location: str) -> None:
-    """Drops ``name`` and creates it empty with the declared types at ``location``."""
+    """Replaces ``name`` by a table with the declared types over the files at ``location``."""
     cols = ", ".join(f"{c} {t}" for c, t in RESULTS_COLUMNS)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
@@ -46,12 +46,15 @@ def create_results_table(spark: SparkSession, name: str, location: str) -> None:
 
 def save_results(spark: SparkSession, analysis: DataFrame, name: str = RESULTS_TABLE,
                  location: str | None = None) -> DataFrame:
-    """Replaces the results table with ``analysis``; returns the table."""
+    """Replaces the results table with ``analysis``; returns the table.
+
+    The rows are written before the old table goes, so readers never find it
+    empty, also if the job fails.
+    """
     location = location or new_workdir(spark, "results") + "/" + name
-    create_results_table(spark, name, location)
     rows = as_results_rows(analysis)
-    table_cols = [f.name for f in spark.table(name).schema.fields]
-    rows.select(*table_cols).write.insertInto(name)
+    rows.select(*[F.col(c).cast(t).alias(c) for c, t in RESULTS_COLUMNS]).write.parquet(location)
+    create_results_table(spark, name, location)
     return spark.table(name)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from settlekit.functions.temporal import run_label as make_run_label
+from settlekit.sources.tables import nothing_stored
 
 MARK_SCHEMA = StructType([StructField("run_label", StringType()),
                           StructField("cdc_timestamp", StringType())])
@@ -86,7 +87,9 @@ def read_mark(spark: SparkSession, marks_root: str, table: str) -> str | None:
     try:
         marks = (spark.read.schema(MARK_SCHEMA).option("recursiveFileLookup", "true")
                  .json(f"{marks_root}/{table}_cdc"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
     row = marks.agg(F.max_by("cdc_timestamp", "run_label").alias("m")).first()
     return None if row is None else row["m"]
@@ -150,5 +153,5 @@ def load_tables(spark: SparkSession, sources: dict[str, DataFrame], specs: list[
 
 
 def run_label_for_seed(table: str, at: dt.datetime) -> str:
-    """Run name under which an externally supplied mark is stored."""
-    return make_run_label(table, at) + "_seed"
+    """Run name under which an externally supplied mark is stored: it comes before the run at ``at``."""
+    return make_run_label(table, at - dt.timedelta(seconds=1)) + "_seed"

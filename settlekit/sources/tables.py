@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # The four landed change feeds and the loader's control list.
@@ -19,3 +20,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The scan is lazy; Catalyst prunes columns and pushes filters into it.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed only because its folder is missing or has no files."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

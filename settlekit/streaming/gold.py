@@ -33,7 +33,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from settlekit.operators.cdc import latest_state, sized_history
+from settlekit.operators.cdc import latest_state, history
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
 from settlekit.streaming.versions import committed_versions, version_path
 
@@ -135,7 +135,7 @@ def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame
         log = (spark.read.option("mergeSchema", "true").parquet(f"{state.root}/_log")
                .where(F.col("batch") <= batch_id).drop("batch"))
         changes = log.join(touched, keys, "left_semi")
-        rebuilt = sized_history(changes, keys, list(f.sequence_by), list(f.tracked),
+        rebuilt = history(changes, keys, list(f.sequence_by), list(f.tracked),
                                 list(f.extra), chunk=landing_day())
         prev_gold = state.read(f.gold_table, prev_id) if prev_id is not None else None
         gold = rebuilt if prev_gold is None else prev_gold.join(

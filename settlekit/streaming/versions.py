@@ -13,6 +13,8 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from settlekit.sources.tables import nothing_stored
+
 _VERSION = re.compile(r"/v=(\d+)/")
 
 
@@ -24,7 +26,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers under ``root``, ascending."""
     try:
         files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return []
     return sorted({int(m.group(1)) for f in files if (m := _VERSION.search(f))})
 

@@ -106,14 +106,3 @@ def test_chunked_history_equals_plain(spark, rows, width):
     chunked = history(df, ["user_id"], ["seq"], ["user_name"],
                       chunk=F.floor(F.col("seq") / width)).collect()
     assert sorted(map(tuple, chunked), key=str) == sorted(map(tuple, plain), key=str)
-
-
-def test_sized_history_switches_to_chunks_for_hot_keys(spark):
-    from settlekit.operators.cdc import sized_history
-
-    rows = [("hot", "A" if i % 3 else "B", i) for i in range(30)] + [("cold", "A", 1)]
-    df = spark.createDataFrame(rows, SCHEMA)
-    plain = history(df, ["user_id"], ["seq"], ["user_name"]).collect()
-    chunked = sized_history(df, ["user_id"], ["seq"], ["user_name"],
-                            chunk=F.floor(F.col("seq") / 7), hot_key_rows=10).collect()
-    assert sorted(map(tuple, chunked), key=str) == sorted(map(tuple, plain), key=str)

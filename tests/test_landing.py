@@ -10,6 +10,7 @@ import pytest
 
 from settlekit.sources import landing
 from settlekit.sources.files import read_files, write_json_lines
+from settlekit.sources.tables import read_table
 
 SCHEMA = "id int, cursor timestamp_ntz"
 T = dt.datetime(2024, 1, 1)
@@ -69,3 +70,16 @@ def test_json_round_trip_keeps_values(spark):
 def test_extract_since(spark, mark, rows):
     src = _src(spark, [(1, T.replace(hour=10)), (2, T.replace(hour=11)), (3, None)])
     assert landing.extract_since(src, "cursor", mark).count() == rows
+
+
+def test_a_second_file_load_lands_nothing(spark, sf0001, tmp_path):
+    from settlekit.plans.ingest import ingest_files
+    from settlekit.sources.landing import LoadSpec
+    rows = read_table(spark, sf0001, "txn_feed").select("transaction_id", "created_at")
+    rows.write.parquet(f"{tmp_path}/source")
+    spec = LoadSpec("txn_feed", "created_at")
+    args = (f"{tmp_path}/source", "parquet", rows.schema, spec, "2024-02-01", f"{tmp_path}/work")
+    at = dt.datetime(2024, 8, 1)
+    first = ingest_files(spark, *args, at=at).count()
+    assert first == rows.where("created_at > '2024-02-01'").count()
+    assert ingest_files(spark, *args, at=at + dt.timedelta(hours=1)).count() == 0

@@ -48,8 +48,39 @@ def test_forecast_beats_zero_on_held_out_fortnight(spark, sf001):
     assert rows and err < 0.9 * zero
 
 
-def test_anomalies_are_far_from_history(spark, sf001):
-    rows = models.variance_anomaly_detection(spark, sf001).collect()
-    for r in rows:
-        assert r.history_days >= models.ANOMALY_MIN_DAYS
-        assert max(abs(r.variance_z), abs(r.delay_z)) > models.ANOMALY_Z
+def test_risk_job_scores_every_open_transaction(spark, sf001):
+    open_rows = current_with_merchant(GoldInputs.from_feeds(spark, sf001)).where(
+        "reconciliation_status = 'NO_MATCH_FOUND'")
+    scored = models.late_settlement_risk_model(spark, sf001).collect()
+    assert len(scored) == open_rows.count()
+    assert any(r.Transaction_Amount is None for r in scored)
+    assert all(0.0 <= r.risk_probability <= 1.0 for r in scored)
+
+
+def test_training_leaves_a_row_out_of_its_merchants_rate(spark):
+    rows = spark.createDataFrame(
+        [("m", 1.0, None, None, None), ("m", 0.0, None, None, None)],
+        "merchant_id string, label double, Transaction_Amount decimal(28,2), txn_time timestamp_ntz, channel string")
+    got = models.risk_features(rows, models.merchant_outcomes(rows), 0.5, counted=True).collect()
+    rate = {r.label: r.merchant_rate for r in got}
+    assert rate[1.0] == 10 / 21 and rate[0.0] == 11 / 21
+
+
+def test_forecast_starts_where_normal_volume_ends(spark):
+    start = dt.date(2024, 1, 1)
+    days = [("m", start + dt.timedelta(i), 700) for i in range(21)] + [("m", start + dt.timedelta(60), 5)]
+    daily = spark.createDataFrame(days, "merchant_id string, day date, settled_amount int")
+    last = models.last_busy_day(daily)
+    assert last == start + dt.timedelta(20)
+    forecast = models.forecast_from(daily, last).collect()
+    assert min(r.forecast_date for r in forecast) == last + dt.timedelta(1)
+    assert {int(r.forecast_amount) for r in forecast} == {700}  # three weeks of history, not eight
+
+
+def test_a_planted_anomaly_is_found(spark):
+    start = dt.date(2024, 1, 1)
+    days = [("m", start + dt.timedelta(i), 9, 0.01 * (i % 3), 5.0 if i == 25 else 1.0 + 0.1 * (i % 2))
+            for i in range(30)]
+    found = models.flag_anomalies(spark.createDataFrame(
+        days, "merchant_id string, day date, pairs long, avg_variance double, avg_delay_days double")).collect()
+    assert [(r.day, r.reason) for r in found] == [(start + dt.timedelta(25), "delay")]
