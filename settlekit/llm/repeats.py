@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from settlekit.llm.arrow import free_name
@@ -266,10 +267,21 @@ def _settle(length: int):
     return run
 
 
+def _shrink(batches):
+    """Compresses texts before they are shuffled."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(map(compress, batch.column(1).to_pylist()), pa.binary())],
+            names=["doc", "text"])
+
+
 def _read(batches):
-    """The bytes of the wanted stretches of each text."""
+    """The bytes of the wanted stretches of each compressed text."""
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for doc, text, wanted in zip(*[batch.column(i).to_pylist() for i in range(3)]):
+            text = decompress(text)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([doc] * len(wanted), pa.int64()), pa.array([w["start"] for w in wanted], pa.int64()),
                  pa.array([w["anchor"] for w in wanted], pa.int64()),
@@ -317,7 +329,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", len
              .mapInArrow(_settle(length), _FOUND).checkpoint())
     wanted = (found.where("anchor != 0").groupBy("doc")
               .agg(F.collect_list(F.struct("start", "end", "anchor")).alias("wanted")))
-    shared = (source.join(wanted, "doc").select("doc", "text", "wanted")
+    shared = (source.mapInArrow(_shrink, "doc long, text binary").join(wanted, "doc").select("doc", "text", "wanted")
               .mapInArrow(_read, "doc long, start long, anchor long, bytes binary")
               .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_compare(length), "doc long, start long, end long"))
