@@ -1,8 +1,8 @@
 """Assignments that a join alone cannot express.
 
 Subset assignment runs as a grouped pandas function over one transaction's
-parts (groups independent by construction); one-to-one greedy matching runs
-as rounds of DataFrame aggregations and joins.
+parts (groups independent by construction); one-to-one matching of the closest
+rows is made of window functions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
+from pyspark.sql import DataFrame, Window, functions as F
+
+from settlekit.functions.temporal import ntz
 
 
 def _subset_within(cents: list[int], target: int, tol: int) -> tuple[int, ...] | None:
@@ -53,34 +56,40 @@ def assign_parts(parts: pd.DataFrame, tolerance: Decimal) -> pd.DataFrame:
     return out
 
 
+def closest_pairs(starts: DataFrame, ends: DataFrame, group: str, at: str, within_us: int) -> DataFrame:
+    """Pairs each end with a start at or before it, the closest pairs first, each row once.
 
-def dominant_edge_matching(edges, left: str, right: str, order: str):
-    """Greedy one-to-one matching of ``edges`` in ascending ``order``, distributed.
+    ``starts`` and ``ends`` have the columns ``group``, ``at`` (a timestamp)
+    and ``id``; only rows of equal group are paired, at most ``within_us``
+    microseconds apart. Of equally close pairs, the one with the smaller end
+    id, then start id, comes first. Returns ``start_id`` and ``end_id``.
 
-    ``order`` is a column with a strict total order over the edges (a struct
-    of the sort keys ending in the edge's identity). Each round keeps every
-    edge that is the smallest remaining edge at both of its ends, then drops
-    all edges touching a kept end. The sequential greedy keeps exactly those
-    edges too, so the result is identical; but each round is two grouped
-    minimums (combined map-side, so a vertex with many candidates is no hot
-    task) and two anti joins. Rounds are checkpointed to the shared
-    checkpoint folder, keeping lineage one round deep.
+    Taking the closest pairs first matches starts and ends like brackets, so
+    no pair of candidates is ever listed: a running count of open brackets
+    gives each row its depth, and at one depth every end belongs to the start
+    just before it. Counts are summed per stretch of time first, so a group
+    with very many rows is spread over many tasks.
     """
-    from pyspark.sql import functions as F
-
-    kept = None
-    remaining = edges.checkpoint()
-    while True:
-        at_left = remaining.groupBy(left).agg(F.min(order).alias("_min_l"))
-        at_right = remaining.groupBy(right).agg(F.min(order).alias("_min_r"))
-        chosen = (remaining.join(at_left, left).join(at_right, right)
-                  .where((F.col(order) == F.col("_min_l")) & (F.col(order) == F.col("_min_r")))
-                  .drop("_min_l", "_min_r")).checkpoint()
-        if chosen.isEmpty():
-            break
-        kept = chosen if kept is None else kept.unionByName(chosen)
-        remaining = (remaining.join(chosen.select(left), left, "left_anti")
-                     .join(chosen.select(right), right, "left_anti")).checkpoint()
-        if remaining.isEmpty():
-            break
-    return kept if kept is not None else edges.limit(0)
+    rows = (starts.select(F.col(group).alias("g"), F.col(at).alias("at"), F.lit(1).alias("step"),
+                          F.col("id").alias("start_id"))
+            .unionByName(ends.select(F.col(group).alias("g"), F.col(at).alias("at"), F.lit(-1).alias("step"),
+                                     F.col("id").alias("end_id")), allowMissingColumns=True))
+    micros = F.timestamp_diff("MICROSECOND", ntz("1970-01-01 00:00:00"), F.col("at"))
+    rows = rows.withColumn("stretch", F.floor(micros / F.lit(within_us)))
+    order = [F.col("at"), F.col("step").desc(), F.col("start_id").desc(), F.col("end_id")]
+    earlier = Window.partitionBy("g").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("g", "stretch").agg(F.sum("step").alias("n"))
+              .select("g", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    running = Window.partitionBy("g", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # A start opens its depth and the matching end closes the same one.
+    depth = F.col("before") + F.col("open") + F.when(F.col("step") < 0, 1).otherwise(0)
+    placed = (rows.withColumn("open", F.sum("step").over(running)).join(before, ["g", "stretch"])
+              .withColumn("depth", depth))
+    # An end may belong to a start of the stretch before its own.
+    seen = F.when(F.col("step") > 0, F.array(F.col("stretch"), F.col("stretch") + 1)).otherwise(F.array("stretch"))
+    at_depth = Window.partitionBy("g", "depth", "seen").orderBy(*order)
+    pairs = placed.withColumn("seen", F.explode(seen)).select(
+        "step", "at", "end_id", F.lag("start_id").over(at_depth).alias("start_id"),
+        F.lag("at").over(at_depth).alias("start_at"))
+    close = F.timestamp_diff("MICROSECOND", F.col("start_at"), F.col("at")) <= within_us
+    return pairs.where((F.col("step") < 0) & F.col("start_id").isNotNull() & close).select("start_id", "end_id")

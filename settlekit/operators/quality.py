@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -42,10 +43,21 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def _truncated(c: Column, kind: str) -> Column:
+    text, number = re.fullmatch(r"(?:var)?char\((\d+)\)", kind), re.fullmatch(r"decimal\(\d+, ?(\d+)\)", kind)
+    if text:
+        return F.substring(c.cast("string"), 1, int(text[1]))
+    if number:
+        places = F.lit(int(number[1]))
+        c = F.when(c < 0, F.ceil(c, places)).otherwise(F.floor(c, places))
+    return c.try_cast(kind)
+
+
 def convert_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Casts the named columns to the given sink types; other columns pass through.
+    """Converts the named columns to the types of a sink; other columns pass through.
 
-    Casts follow Spark's rules (ANSI mode fails on values that do not fit
-    rather than truncating silently); booleans stay booleans.
+    What the type has no room for is cut off: letters past its length,
+    decimal places past its scale, the time of day of a date. A value that
+    cannot be converted even so, such as a number too large, becomes NULL.
     """
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in df.columns})
+    return df.withColumns({c: _truncated(F.col(c), t) for c, t in types.items() if c in df.columns})

@@ -121,7 +121,8 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
     """Runs the four change-capture flows from the silver tables.
 
     With ``results``, the reconciliation results are refreshed for the
-    touched transactions after every applied micro-batch.
+    touched transactions after every applied micro-batch. Afterwards the
+    eight targets can be read by name, such as ``dim_users``.
     """
     states = flow_states(spark, layout)
     for entity, table in ENTITY_TABLES:
@@ -132,10 +133,11 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
                 ids = touched_transactions(entity, touched, g.transactions)
                 if ids.isEmpty():
                     return
-                version = (results.last() if results.last() is not None else -1) + 1
-                results.refresh(version, g, ids)
+                results.refresh(g, ids)
         run_flow(spark, FLOWS[entity], layout.silver(table), layout.gold(entity),
                  layout.gold_checkpoint(entity), on_batch, states[entity])
+    for state in states.values():
+        state.register()
     return states
 
 
@@ -220,7 +222,6 @@ def stream_reconciliation(spark: SparkSession, layout: PipelineLayout) -> Result
     return results
 
 
-
 # -- reference SQL (DuckDB dialect) over the raw tables, used by the tests --------------
 
 # The feeds as the flow sees them: rows with a NULL cursor never load.

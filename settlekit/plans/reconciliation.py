@@ -49,6 +49,12 @@ def analysis_of(g: GoldInputs, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     return m.reconcile(g.transactions, g.settlements, g.users, g.merchants, rules)
 
 
+def weighted_analysis(g: GoldInputs, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """The analysis with a count in the place of repeated rows, for aggregates."""
+    return m.reconcile_weighted(m.confirmed_weighted(g.transactions, g.users, g.merchants, rules),
+                                g.settlements, rules)
+
+
 def publish_views(g: GoldInputs, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Publishes the confirmed, settled and analysis views; returns the analysis."""
     m.confirmed(g.transactions, g.users, g.merchants, rules).createOrReplaceTempView(

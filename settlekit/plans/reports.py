@@ -14,7 +14,7 @@ from settlekit.functions.arithmetic import percentage
 from settlekit.functions.temporal import calendar_date, whole_hours_between
 from settlekit.operators import matching as m
 from settlekit.plans.reconciliation import ANALYSIS_TABLES_SQL as _T
-from settlekit.plans.reconciliation import GoldInputs, reconciliation_analysis
+from settlekit.plans.reconciliation import GoldInputs, reconciliation_analysis, weighted_analysis
 from settlekit.rules import DEFAULT_RULES
 
 
@@ -22,9 +22,25 @@ def _is(status: str) -> Column:
     return F.col("reconciliation_status") == F.lit(status)
 
 
-def _count_if(cond: Column) -> Column:
+def _count_if(cond: Column, copies: Column | None = None) -> Column:
     # sum(when) keeps NULL on empty input, as the KPI row requires.
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
+    return F.sum(F.when(cond, F.lit(1) if copies is None else copies).otherwise(F.lit(0)))
+
+
+# The builders below take the analysis either with one row per copy or, as the
+# jobs pass it, with a column that says how often each row counts.
+
+def _copies(analysis: DataFrame) -> Column:
+    return (F.col(m.COPIES) if m.COPIES in analysis.columns else F.lit(1)).cast("long")
+
+
+def _total(value: str | Column, copies: Column) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.sum((value * copies).cast("decimal(38,2)")).cast("decimal(38,2)")
+
+
+def _mean(value: Column, copies: Column) -> Column:
+    return F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))
 
 
 # -- builders over an analysis DataFrame ---------------------------------------------
@@ -37,26 +53,28 @@ def detail_report_of(analysis: DataFrame) -> DataFrame:
 
 
 def status_summary_of(analysis: DataFrame) -> DataFrame:
+    n = _copies(analysis)
     return (analysis.groupBy("reconciliation_status").agg(
-        F.count(F.lit(1)).alias("transaction_count"),
-        F.sum("Transaction_Amount").alias("total_txn_amount"),
-        F.sum("Settlement_Amount").alias("total_settlement_amount"),
-        F.sum("amount_variance").cast("decimal(38,2)").alias("total_variance"),
-        F.avg("settle_delay_days").alias("avg_delay_days"),
+        F.sum(n).alias("transaction_count"),
+        _total("Transaction_Amount", n).alias("total_txn_amount"),
+        _total("Settlement_Amount", n).alias("total_settlement_amount"),
+        _total("amount_variance", n).alias("total_variance"),
+        _mean(F.col("settle_delay_days"), n).alias("avg_delay_days"),
         F.min("settle_delay_days").alias("min_delay_days"),
         F.max("settle_delay_days").alias("max_delay_days"),
     ).orderBy(F.col("transaction_count").desc(), F.col("reconciliation_status").asc()))
 
 
 def kpis_of(analysis: DataFrame) -> DataFrame:
+    n = _copies(analysis)
+    unmatched = F.when(_is(m.NO_MATCH), F.coalesce("Transaction_Amount", F.lit(0))).otherwise(F.lit(0))
     agg = analysis.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        _count_if(_is(m.MATCHED)).alias("matched_count"),
-        F.sum(F.when(_is(m.NO_MATCH), F.coalesce("Transaction_Amount", F.lit(0))).otherwise(F.lit(0)))
-        .cast("decimal(38,2)").alias("unmatched_amount"),
-        _count_if(_is(m.DELAYED)).alias("delayed_count"),
-        _count_if(_is(m.MISMATCH)).alias("mismatch_count"),
-        F.avg(F.when(F.col("settlement_id").isNotNull(), F.col("settle_delay_days")))
+        F.coalesce(F.sum(n), F.lit(0)).alias("total_transactions"),
+        _count_if(_is(m.MATCHED), n).alias("matched_count"),
+        _total(unmatched, n).alias("unmatched_amount"),
+        _count_if(_is(m.DELAYED), n).alias("delayed_count"),
+        _count_if(_is(m.MISMATCH), n).alias("mismatch_count"),
+        _mean(F.when(F.col("settlement_id").isNotNull(), F.col("settle_delay_days")), n)
         .alias("avg_settlement_delay"),
     )
     return agg.select("total_transactions", "matched_count",
@@ -67,10 +85,11 @@ def kpis_of(analysis: DataFrame) -> DataFrame:
 
 
 def daily_trend_of(analysis: DataFrame) -> DataFrame:
+    n = _copies(analysis)
     agg = analysis.groupBy(calendar_date("txn_time").alias("transaction_date")).agg(
-        F.count(F.lit(1)).alias("daily_transactions"),
-        _count_if(_is(m.MATCHED)).alias("daily_matched"),
-        F.sum("Transaction_Amount").alias("daily_total_amount"),
+        F.sum(n).alias("daily_transactions"),
+        _count_if(_is(m.MATCHED), n).alias("daily_matched"),
+        _total("Transaction_Amount", n).alias("daily_total_amount"),
     )
     return agg.select("transaction_date", "daily_transactions", "daily_matched",
                       percentage("daily_matched", "daily_transactions").alias("daily_match_rate"),
@@ -78,21 +97,23 @@ def daily_trend_of(analysis: DataFrame) -> DataFrame:
 
 
 def daily_status_breakdown_of(analysis: DataFrame) -> DataFrame:
+    n = _copies(analysis)
     return analysis.groupBy(calendar_date("txn_time").alias("transaction_date"),
                             "reconciliation_status").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.sum("Transaction_Amount").alias("txn_amount"),
-        F.sum("Settlement_Amount").alias("settlement_amount"),
-        F.sum("amount_variance").cast("decimal(38,2)").alias("variance"),
+        F.sum(n).alias("row_count"),
+        _total("Transaction_Amount", n).alias("txn_amount"),
+        _total("Settlement_Amount", n).alias("settlement_amount"),
+        _total("amount_variance", n).alias("variance"),
     )
 
 
 def delay_histogram_of(analysis: DataFrame) -> DataFrame:
+    n = _copies(analysis)
     paired = analysis.where(F.col("settle_delay_days").isNotNull())
-    total = paired.select(F.count(F.lit(1))).scalar()
+    total = paired.select(F.sum(n)).scalar()
     agg = paired.groupBy("settle_delay_days").agg(
-        F.count(F.lit(1)).alias("pair_count"),
-        F.sum("Settlement_Amount").alias("settlement_amount"),
+        F.sum(n).alias("pair_count"),
+        _total("Settlement_Amount", n).alias("settlement_amount"),
     )
     return agg.select("settle_delay_days", "pair_count",
                       (F.col("settle_delay_days") > F.lit(DEFAULT_RULES.delay_limit_days))
@@ -206,27 +227,27 @@ def detail_report(spark: SparkSession, root: str) -> DataFrame:
 
 def status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per status: rows, amount and variance totals, delay statistics; largest first."""
-    return status_summary_of(reconciliation_analysis(spark, root))
+    return status_summary_of(weighted_analysis(GoldInputs.from_feeds(spark, root)))
 
 
 def reconciliation_kpis(spark: SparkSession, root: str) -> DataFrame:
     """The one-row headline figures of the reconciliation."""
-    return kpis_of(reconciliation_analysis(spark, root))
+    return kpis_of(weighted_analysis(GoldInputs.from_feeds(spark, root)))
 
 
 def daily_match_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction date: rows, matched rows, match rate, amount; newest first."""
-    return daily_trend_of(reconciliation_analysis(spark, root))
+    return daily_trend_of(weighted_analysis(GoldInputs.from_feeds(spark, root)))
 
 
 def daily_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Per transaction date and status: rows and amount totals."""
-    return daily_status_breakdown_of(reconciliation_analysis(spark, root))
+    return daily_status_breakdown_of(weighted_analysis(GoldInputs.from_feeds(spark, root)))
 
 
 def settlement_delay_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Paired settlements per whole-day delay, with their share of all pairs."""
-    return delay_histogram_of(reconciliation_analysis(spark, root))
+    return delay_histogram_of(weighted_analysis(GoldInputs.from_feeds(spark, root)))
 
 
 def unmatched_reasons(spark: SparkSession, root: str) -> DataFrame:

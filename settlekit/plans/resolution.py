@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
-from settlekit.functions.temporal import exact_hours_between, ntz
+from settlekit.functions.temporal import MICROS_PER_HOUR, exact_hours_between
 from settlekit.operators import matching as m
-from settlekit.operators.assignment import assign_parts, dominant_edge_matching
+from settlekit.operators.assignment import assign_parts, closest_pairs
 from settlekit.operators.graph import connected_components
 from settlekit.operators.quality import normalised_text, orphans
 from settlekit.plans import gold
@@ -52,48 +52,26 @@ def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def orphan_settlement_rematch(spark: SparkSession, root: str) -> DataFrame:
     """One-to-one proposals between orphan settlements and unmatched transactions.
 
-    Candidates share the exact amount and are settled 0–72 hours after the
-    transaction; they come from an equi-join on amount restricted to that
-    window (a range join on time within each amount). Candidates are taken
-    in ascending gap, then settlement_id, orphan transaction id and txn_id,
-    each kept when neither its orphan nor its transaction was kept before;
-    the greedy runs distributed as rounds of locally dominant candidates.
+    Candidates share the exact amount and are settled 0-72 hours after the
+    transaction. They are taken in ascending gap, then settlement_id, orphan
+    transaction id and txn_id, each kept when neither its orphan nor its
+    transaction was kept before.
     """
-    checkpoint_root(spark)
     g = GoldInputs.from_feeds(spark, root)
     settled = m.with_status(g.settlements, DEFAULT_RULES.settled_status)
-    o = orphans(settled, read_table(spark, root, "txn_feed").select("transaction_id"),
-                "transaction_id").where(
+    o = orphans(settled, read_table(spark, root, "txn_feed").select("transaction_id"), "transaction_id").where(
         F.col("amount").isNotNull() & F.col("settled_time").isNotNull()).select(
-        "settlement_id", F.col("transaction_id").alias("orphan_transaction_id"), "amount",
-        "settled_time")
+        "amount", F.col("settled_time").alias("at"),
+        F.struct("settlement_id", F.col("transaction_id").alias("orphan_transaction_id"), "amount",
+                 "settled_time").alias("id"))
     t = (current_analysis_of(g).where(
         (F.col("reconciliation_status") == m.NO_MATCH) & F.col("Transaction_Amount").isNotNull()
         & F.col("txn_time").isNotNull())
-        .select("txn_id", F.col("Transaction_Amount").alias("t_amount"), "txn_time").distinct())
-    # Range join: a settlement falls in its transaction's 72-hour bucket or the
-    # next one, so candidates are only sought within (amount, bucket).
-    window_us = REMATCH_WINDOW_HOURS * 3_600_000_000
-    epoch = ntz("1970-01-01 00:00:00")
-
-    def bucket(c: str):
-        return F.floor(F.timestamp_diff("MICROSECOND", epoch, F.col(c)) / F.lit(window_us))
-
-    o = o.withColumn("_bucket", bucket("settled_time"))
-    t = t.withColumn("_bucket", F.explode(F.array(bucket("txn_time"),
-                                                  bucket("txn_time") + F.lit(1))))
-    gap_us = F.timestamp_diff("MICROSECOND", F.col("txn_time"), F.col("settled_time"))
-    cands = o.join(t, (o["amount"] == t["t_amount"]) & (o["_bucket"] == t["_bucket"])).where(
-        (gap_us >= 0) & (gap_us <= window_us))
-    edges = cands.select(
-        F.struct("settlement_id", "orphan_transaction_id").alias("_orphan"), "txn_id",
-        "settlement_id", "orphan_transaction_id", "amount",
-        exact_hours_between("txn_time", "settled_time").alias("gap_hours"),
-        F.struct(gap_us.alias("gap"), "settlement_id", "orphan_transaction_id", "txn_id")
-        .alias("_order"))
-    kept = dominant_edge_matching(edges, "_orphan", "txn_id", "_order")
-    return kept.select("settlement_id", "orphan_transaction_id", "txn_id", "amount",
-                       "gap_hours")
+        .select(F.col("Transaction_Amount").alias("amount"), F.col("txn_time").alias("at"),
+                F.struct("txn_id", "txn_time").alias("id")).distinct())
+    pairs = closest_pairs(t, o, "amount", "at", REMATCH_WINDOW_HOURS * MICROS_PER_HOUR)
+    return pairs.select("end_id.settlement_id", "end_id.orphan_transaction_id", "start_id.txn_id", "end_id.amount",
+                        exact_hours_between("start_id.txn_time", "end_id.settled_time").alias("gap_hours"))
 
 
 _SPLIT_SCHEMA = StructType([

@@ -32,13 +32,8 @@ REPEAT_SCHEMA = StructType([StructField("table_name", StringType()),
                             StructField("second_rows", LongType()),
                             StructField("second_landed", BooleanType())])
 
-# Declared column types of the transaction sink.
-TRANSACTION_TYPES = {
-    "transaction_id": "string", "user_id": "string", "merchant_id": "string",
-    "amount": "decimal(28,2)", "txn_time": "timestamp_ntz", "status": "string",
-    "created_at": "timestamp_ntz", "channel": "string", "landed_at": "timestamp_ntz",
-    "run_label": "string",
-}
+# Column types of a ledger that keeps whole currency units, days and short status codes.
+LEDGER_TYPES = {"amount": "decimal(20,0)", "txn_time": "date", "created_at": "date", "status": "varchar(4)"}
 
 
 def _now() -> dt.datetime:
@@ -131,8 +126,8 @@ def published_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def converted_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The transaction feed cast to the declared sink types."""
-    return convert_types(read_table(spark, root, "txn_feed"), TRANSACTION_TYPES)
+    """The transaction feed in the types of the ledger that takes it."""
+    return convert_types(read_table(spark, root, "txn_feed"), LEDGER_TYPES)
 
 
 def keyed_users(spark: SparkSession, root: str) -> DataFrame:
@@ -193,6 +188,10 @@ SELECT * FROM txn_feed
 WHERE created_at > (SELECT CAST(cdc_timestamp AS TIMESTAMP) FROM load_specs
                     WHERE table_name = 'txn_feed')"""
 
+CONVERTED_TRANSACTIONS_SQL = """
+SELECT * REPLACE (CAST(trunc(amount) AS DECIMAL(20,0)) AS amount, CAST(txn_time AS DATE) AS txn_time,
+                  CAST(created_at AS DATE) AS created_at, left(status, 4) AS status)
+FROM txn_feed"""
 TRANSACTIONS_SQL = "SELECT * FROM txn_feed"
 
 SUCCESSFUL_TRANSACTIONS_SQL = (f"WITH {GOLD_TABLES_SQL} "

@@ -25,3 +25,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def nothing_stored(error: AnalysisException) -> bool:
     """Whether a read failed only because its folder is missing or has no files."""
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """Reads a Parquet folder with all columns its files have; None if nothing is stored there."""
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path)
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
+        return None

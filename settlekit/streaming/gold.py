@@ -1,41 +1,41 @@
 """Change-capture flows applied per micro-batch (``foreachBatch``).
 
 One flow per entity reads that entity's silver table as a stream and keeps
-two targets, so one change feed serves both:
+one change log, which gives two targets:
 
 - the type 1 side table with every column and the landing stamps (the
   latest row per key), and
 - the gold table: type 2 history for dimensions, or the type 1 fact without
   the stamps.
 
-Each micro-batch is a keyed merge written as a new version of each target:
-
-1. Type 1: the batch's rows and the previous version's rows of the keys it
-   touches are folded with ``max`` over the change order; untouched keys are
-   carried over. ``max`` is associative and idempotent, so late rows land in
-   order and a replayed batch changes nothing.
-2. Type 2: a late row can split an existing interval, so the batch's rows
-   are first written to a change log under ``batch=<id>`` (overwritten on
-   replay); the touched keys' histories are rebuilt from the log up to this
-   batch, and untouched keys are carried over.
-3. Both versions are written to ``v=<id>`` folders, the gold table last;
-   the batch counts as committed once the gold version exists. A replayed
-   batch rebuilds ``v=<id>`` from the last version committed before it, so
-   the result is the same.
-
-Writing a new version keeps readers of the previous one consistent, at the
-price of rewriting each target per batch; that is the main cost at scale.
+A micro-batch adds only its own changes to the log: its latest row per key
+for a type 1 flow, its distinct rows for a type 2 flow, where a late row can
+split an older interval. What a batch writes does not depend on the size of
+the target. Readers merge the log by key in change order. That merge is a
+maximum, which is associative and idempotent, so late rows land in order, and
+a replayed batch replaces its own folder and changes nothing.
+
+Every ``COMPACT_EVERY`` batches the log so far is merged into one base, and
+readers take the newest base and the changes after it. Older folders are left
+to whoever manages the storage.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from settlekit.functions.temporal import with_processing_time
 from settlekit.operators.cdc import latest_state, history
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
-from settlekit.streaming.versions import committed_versions, version_path
+from settlekit.sources.tables import read_if_stored
+from settlekit.streaming.versions import read_version, write_version
+
+COMPACT_EVERY = 100
+PROCESSED = "processed_timestamp"
 
 
 @dataclass(frozen=True)
@@ -70,82 +70,101 @@ FLOWS = {
 
 
 class FlowState:
-    """Versioned targets, change log and commit record of one flow under ``root``."""
+    """Change log, bases and set-aside rows of one flow under ``root``."""
 
     def __init__(self, spark: SparkSession, flow: EntityFlow, root: str):
         self.spark, self.flow, self.root = spark, flow, root.rstrip("/")
-        self._committed: list[int] | None = None
-
-    def path(self, target: str, batch_id: int) -> str:
-        return version_path(f"{self.root}/{target}", batch_id)
-
-    def committed(self) -> list[int]:
-        """Committed batch ids (those whose gold version exists), listed once and
-        then kept up to date."""
-        if self._committed is None:
-            self._committed = committed_versions(self.spark,
-                                                 f"{self.root}/{self.flow.gold_table}")
-        return self._committed
-
-    def last_committed(self, before: int | None = None) -> int | None:
-        ids = [b for b in self.committed() if before is None or b < before]
-        return ids[-1] if ids else None
-
-    def read(self, target: str, batch_id: int | None = None) -> DataFrame | None:
-        b = self.last_committed() if batch_id is None else batch_id
-        if b is None:
-            return None
-        return self.spark.read.option("mergeSchema", "true").parquet(self.path(target, b))
 
-    def commit(self, batch_id: int) -> None:
-        self._committed = sorted({*self.committed(), batch_id})
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """The changes that still matter: the latest per key, or every distinct one for a history."""
+        if self.flow.is_history:
+            return rows.distinct()
+        return latest_state(rows, list(self.flow.keys), list(self.flow.sequence_by))
+
+    def changes(self, before_base: int | None = None) -> DataFrame | None:
+        """The newest base and all changes after it; None if there are none yet.
 
+        With ``before_base``, bases from that batch on are left out.
+        """
+        log = read_if_stored(self.spark, f"{self.root}/changes")
+        if log is None:
+            return None
+        marks = read_if_stored(self.spark, f"{self.root}/bases")
+        if marks is not None and before_base is not None:
+            marks = marks.where(F.col("batch") < before_base)
+        base = None if marks is None else marks.agg(F.max("batch")).first()[0]
+        if base is None:
+            return log.drop("v")
+        return read_version(self.spark, f"{self.root}/base", base).unionByName(
+            log.where(F.col("v") > base).drop("v"), allowMissingColumns=True)
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stores one batch's changes, replacing those of an earlier try; returns them."""
+        write_version(self.merged(rows), f"{self.root}/changes", batch_id)
+        return read_version(self.spark, f"{self.root}/changes", batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Merges everything up to the current batch into one base."""
+        write_version(self.merged(self.changes(before_base=batch_id)), f"{self.root}/base", batch_id)
+        self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")).write.mode(
+            "append").parquet(f"{self.root}/bases")
+
+    def read(self, target: str) -> DataFrame | None:
+        """The side table or the gold table as of now; None before the first change."""
+        f, changes = self.flow, self.changes()
+        if changes is None:
+            return None
+        keys, order = list(f.keys), list(f.sequence_by)
+        if target == f.gold_table and f.is_history:
+            return history(changes, keys, order, list(f.tracked), list(f.extra), chunk=landing_day())
+        latest = latest_state(changes, keys, order)
+        return latest.drop(*STAMPS) if target == f.gold_table else latest
 
-def _union(a: DataFrame | None, b: DataFrame) -> DataFrame:
-    return b if a is None else a.unionByName(b, allowMissingColumns=True)
+    def set_aside(self) -> DataFrame | None:
+        """Rows never applied because a part of their key is NULL; None if there are none."""
+        rows = read_if_stored(self.spark, f"{self.root}/set_aside")
+        return None if rows is None else rows.drop("v")
+
+    def register(self) -> None:
+        """Makes both targets readable by name."""
+        for target in (self.flow.side_table, self.flow.gold_table):
+            rows = self.read(target)
+            if rows is not None:
+                rows.createOrReplaceTempView(target)
 
 
 def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame | None:
-    """Merges one micro-batch into both targets; returns the batch's touched keys.
+    """Adds one micro-batch to the flow; returns the keys it touches.
+
+    Rows with a NULL key part are stored apart and not applied. Returns None
+    when the batch has nothing to apply.
+    """
+    keys = list(state.flow.keys)
+    incomplete = reduce(or_, [F.col(k).isNull() for k in keys])
+    batch = batch.persist()
+    try:
+        apart, rows = batch.where(incomplete), batch.where(~incomplete)
+        if not apart.isEmpty():
+            write_version(apart, f"{state.root}/set_aside", batch_id)
+        if rows.isEmpty():
+            return None
+        added = state.add(rows, batch_id)
+    finally:
+        batch.unpersist()
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        state.compact(batch_id)
+    return added.select(*keys).distinct()
+
+
+def staged_changes(spark: SparkSession, flow: EntityFlow, silver_path: str) -> DataFrame:
+    """The entity's silver table as a stream, each row stamped when it is processed.
 
-    Rows with a NULL key part are set aside (not applied). Returns None when
-    the batch has nothing to apply.
+    It is published as the view ``staged_<entity>``.
     """
-    f, spark = state.flow, state.spark
-    keys = list(f.keys)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    rows = batch.where(present).cache()
-    if rows.isEmpty():
-        rows.unpersist()
-        return None
-    prev_id = state.last_committed(before=batch_id)
-    prev_side = state.read(f.side_table, prev_id) if prev_id is not None else None
-    touched = rows.select(*keys).distinct()
-
-    carried = (prev_side.join(touched, keys, "left_semi") if prev_side is not None else None)
-    folded = latest_state(_union(carried, rows), keys, list(f.sequence_by))
-    side = folded if prev_side is None else _union(
-        prev_side.join(touched, keys, "left_anti"), folded)
-    side.write.mode("overwrite").parquet(state.path(f.side_table, batch_id))
-
-    if f.is_history:
-        rows.write.mode("overwrite").parquet(f"{state.root}/_log/batch={batch_id}")
-        log = (spark.read.option("mergeSchema", "true").parquet(f"{state.root}/_log")
-               .where(F.col("batch") <= batch_id).drop("batch"))
-        changes = log.join(touched, keys, "left_semi")
-        rebuilt = history(changes, keys, list(f.sequence_by), list(f.tracked),
-                                list(f.extra), chunk=landing_day())
-        prev_gold = state.read(f.gold_table, prev_id) if prev_id is not None else None
-        gold = rebuilt if prev_gold is None else prev_gold.join(
-            touched, keys, "left_anti").unionByName(rebuilt, allowMissingColumns=True)
-    else:
-        gold = spark.read.parquet(state.path(f.side_table, batch_id)).drop(*STAMPS)
-    gold.write.mode("overwrite").parquet(state.path(f.gold_table, batch_id))
-    state.commit(batch_id)
-    rows.unpersist()
-    return touched
+    schema = spark.read.option("mergeSchema", "true").parquet(silver_path).schema
+    stream = spark.readStream.schema(schema).option("mergeSchema", "true").parquet(silver_path)
+    with_processing_time(stream, column=PROCESSED).createOrReplaceTempView(f"staged_{flow.entity}")
+    return spark.table(f"staged_{flow.entity}")
 
 
 def run_flow(spark: SparkSession, flow: EntityFlow, silver_path: str, state_root: str,
@@ -153,16 +172,14 @@ def run_flow(spark: SparkSession, flow: EntityFlow, silver_path: str, state_root
     """Drains the entity's silver table through the flow; ``on_batch(batch, id, touched)``
     runs after each applied batch."""
     state = state or FlowState(spark, flow, state_root)
-    schema = spark.read.option("mergeSchema", "true").parquet(silver_path).schema
-    stream = spark.readStream.schema(schema).option("mergeSchema", "true").parquet(silver_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         touched = apply_batch(state, batch, batch_id)
         if touched is not None and on_batch is not None:
             on_batch(batch, batch_id, touched)
 
-    q = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = (staged_changes(spark, flow, silver_path).drop(PROCESSED).writeStream.foreachBatch(each)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -2,10 +2,10 @@
 
 The settlement and transaction landings are read as one stream (both
 projected to ``kind, settlement_id, transaction_id, landed_at``). Per
-micro-batch, two keyed states are merged with ``min``: the first landing of
-each settlement key and of each transaction id. ``min`` is associative and
-idempotent, so a replayed batch changes nothing and rows landing out of
-order are absorbed. The event-time watermark is the latest landing seen;
+micro-batch, the first landing of each settlement key and of each transaction
+id is stored, and readers merge the batches with ``min``. ``min`` is
+associative and idempotent, so a replayed batch changes nothing and rows
+landing out of order are absorbed. A batch writes its own rows only. The event-time watermark is the latest landing seen;
 a settlement key whose first landing plus the deadline has passed it, with
 no transaction landed by then, is emitted once to the alerts table.
 """
@@ -16,7 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from settlekit.streaming.versions import committed_versions, read_version, write_version
+from settlekit.sources.tables import read_if_stored
+from settlekit.streaming.versions import write_version
 
 # How long a transaction may land after its settlement before the settlement is flagged.
 DEADLINE = dt.timedelta(hours=72)
@@ -49,55 +50,45 @@ class OrphanWatch:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _last(self, before: int | None = None) -> int | None:
-        # The alerts version is written last, so it marks a committed batch.
-        ids = [b for b in committed_versions(self.spark, f"{self.root}/alerts")
-               if before is None or b < before]
-        return ids[-1] if ids else None
+    def _stored(self, name: str, before: int | None = None) -> DataFrame | None:
+        rows = read_if_stored(self.spark, f"{self.root}/{name}")
+        if rows is None:
+            return None
+        return (rows if before is None else rows.where(F.col("v") < before)).drop("v")
 
-    def _read(self, name: str, version: int | None) -> DataFrame | None:
-        if version is None:
+    def _overdue(self) -> DataFrame | None:
+        settlements, transactions = self._stored("settlements"), self._stored("transactions")
+        if settlements is None:
             return None
-        return read_version(self.spark, f"{self.root}/{name}", version)
+        return overdue(
+            settlements.groupBy("settlement_id", "transaction_id").agg(
+                F.min("first_landed_at").alias("first_landed_at")),
+            transactions.groupBy("transaction_id").agg(
+                F.min("txn_first_landed_at").alias("txn_first_landed_at")))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self._last(before=batch_id)
+        """Stores one micro-batch and the alerts that fall due with it."""
         s = batch.where(F.col("kind") == "S").groupBy("settlement_id", "transaction_id").agg(
             F.min("landed_at").alias("first_landed_at"))
         t = batch.where(F.col("kind") == "T").groupBy("transaction_id").agg(
             F.min("landed_at").alias("txn_first_landed_at"))
-        wm = batch.agg(F.max("landed_at").alias("watermark"))
-        for name, df, keys, col in (
-                ("settlements", s, ["settlement_id", "transaction_id"], "first_landed_at"),
-                ("transactions", t, ["transaction_id"], "txn_first_landed_at"),
-                ("watermark", wm, [], "watermark")):
-            old = self._read(name, prev)
-            merged = df if old is None else old.unionByName(df)
-            agg = F.max(col) if name == "watermark" else F.min(col)
-            out = (merged.groupBy(*keys).agg(agg.alias(col)) if keys
-                   else merged.agg(agg.alias(col)))
-            write_version(out, f"{self.root}/{name}", batch_id)
-        sf = self._read("settlements", batch_id)
-        tf = self._read("transactions", batch_id)
-        mark = self._read("watermark", batch_id).select("watermark").scalar()
-        new = overdue(sf, tf).where(_deadline(F.col("first_landed_at")) < mark)
-        emitted = self._read("alerts", prev)
+        for name, rows in (("settlements", s), ("transactions", t),
+                           ("watermark", batch.agg(F.max("landed_at").alias("watermark")))):
+            write_version(rows, f"{self.root}/{name}", batch_id)
+        mark = self._stored("watermark").select(F.max("watermark")).scalar()
+        new = self._overdue().where(_deadline(F.col("first_landed_at")) < mark)
+        emitted = self._stored("alerts", before=batch_id)
         if emitted is not None:
-            new = new.join(emitted.select("settlement_id", "transaction_id"),
-                           ["settlement_id", "transaction_id"], "left_anti")
-            new = emitted.unionByName(new)
+            new = new.join(emitted, ["settlement_id", "transaction_id"], "left_anti")
         write_version(new, f"{self.root}/alerts", batch_id)
 
     def alerts(self) -> DataFrame | None:
         """Keys emitted so far, each once, as their deadline passed."""
-        return self._read("alerts", self._last())
+        return self._stored("alerts")
 
     def final(self) -> DataFrame | None:
         """After all input: every key with no transaction landed within its deadline."""
-        v = self._last()
-        if v is None:
-            return None
-        return overdue(self._read("settlements", v), self._read("transactions", v))
+        return self._overdue()
 
 
 def watch(spark: SparkSession, settlement_stream: DataFrame, txn_stream: DataFrame,

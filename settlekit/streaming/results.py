@@ -4,8 +4,8 @@ A change touches the transactions it can alter: a transaction row its own
 id, a settlement row the id it pays, a user or merchant change every
 transaction of that user or merchant. Each refresh recomputes the analysis
 for the touched ids alone (the facts are semi-joined to them before the
-tolerance join), keeps every other row of the previous version, and writes
-a new version. The daily trend and the headline figures are kept as
+tolerance join) and writes only their rows, with the ids. A transaction's
+current rows are those of the last refresh that touched it. The daily trend and the headline figures are kept as
 additive state: the touched ids' old rows are subtracted and their new rows
 added, so only the affected days change and nothing is counted twice.
 """
@@ -41,15 +41,6 @@ def analysis_for(g: GoldInputs, ids: DataFrame, rules: MatchRules = DEFAULT_RULE
     return analysis_of(scoped, rules)
 
 
-def replace_touched(previous: DataFrame | None, fresh: DataFrame, ids: DataFrame) -> DataFrame:
-    """Previous rows of untouched transactions plus the fresh rows of touched ones."""
-    if previous is None:
-        return fresh
-    keep = previous.join(ids.select(F.col("transaction_id").alias("txn_id")), "txn_id",
-                         "left_anti")
-    return keep.unionByName(fresh)
-
-
 # -- additive report state ----------------------------------------------------------------
 
 def _daily_parts(rows: DataFrame, sign: int) -> DataFrame:
@@ -127,58 +118,46 @@ def kpis_from(state: DataFrame) -> DataFrame:
 
 
 class ResultsState:
-    """Versioned results, daily and KPI state under ``root``; one version per refresh."""
-
-    TARGETS = ("results", "daily", "kpis")
+    """Results per refresh, and the daily and headline state, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self._committed: list[int] | None = None
-
-    def committed(self) -> list[int]:
-        """Versions whose results folder exists (written last), listed once."""
-        if self._committed is None:
-            self._committed = committed_versions(self.spark, f"{self.root}/results")
-        return self._committed
-
-    def last(self, before: int | None = None) -> int | None:
-        ids = [b for b in self.committed() if before is None or b < before]
-        return ids[-1] if ids else None
-
-    def read(self, target: str, version: int | None) -> DataFrame | None:
-        if version is None:
+        self._last: int | None = None
+
+    def last(self) -> int | None:
+        """The last complete refresh: its headline row, one small file, is written last."""
+        if self._last is None:
+            self._last = max(committed_versions(self.spark, f"{self.root}/kpis"), default=None)
+        return self._last
+
+    def results(self, ids: DataFrame | None = None) -> DataFrame | None:
+        """The current results, of the transactions in ``ids`` only if given."""
+        last = self.last()
+        if last is None:
             return None
-        return read_version(self.spark, f"{self.root}/{target}", version)
-
-    def refresh(self, version: int, g: GoldInputs, ids: DataFrame,
-                with_reports: bool = True) -> None:
-        """Writes version ``version`` after recomputing the transactions in ``ids``.
-
-        ``with_reports`` also keeps the daily trend and headline state.
-        """
-        prev = self.last(before=version)
-        prev_results = self.read("results", prev)
-        ids = ids.distinct()
-        fresh = analysis_for(g, ids)
-        if with_reports:
-            # Read three times below; keep it rather than recompute it.
-            ids, fresh = ids.cache(), fresh.cache()
-        removed = (prev_results.join(ids.select(F.col("transaction_id").alias("txn_id")),
-                                     "txn_id", "left_semi")
-                   if prev_results is not None else fresh.limit(0))
-        outputs = {}
-        if with_reports:
-            outputs["daily"] = update_daily(self.read("daily", prev), removed, fresh)
-            outputs["kpis"] = update_kpis(self.read("kpis", prev), removed, fresh)
-        # The results version is written last: its presence commits the refresh.
-        outputs["results"] = replace_touched(prev_results, fresh, ids)
-        for name, df in outputs.items():
-            write_version(df, f"{self.root}/{name}", version)
-        if version not in self.committed():
-            self._committed = sorted([*self.committed(), version])
-        if with_reports:
-            fresh.unpersist()
-            ids.unpersist()
+        touched, rows = (self.spark.read.parquet(f"{self.root}/{name}").where(F.col("v") <= last)
+                         for name in ("touched", "results"))
+        if ids is not None:
+            touched = touched.join(ids, "transaction_id", "left_semi")
+        newest = touched.groupBy(F.col("transaction_id").alias("txn_id")).agg(F.max("v").alias("v"))
+        return rows.join(newest, ["txn_id", "v"]).select(*[c for c in rows.columns if c != "v"])
+
+    def refresh(self, g: GoldInputs, ids: DataFrame) -> None:
+        """Recomputes the transactions in ``ids`` and takes their changes into the reports."""
+        last = self.last()
+        version = 0 if last is None else last + 1
+        write_version(ids.distinct(), f"{self.root}/touched", version)
+        ids = read_version(self.spark, f"{self.root}/touched", version)
+        write_version(analysis_for(g, ids), f"{self.root}/results", version)
+        fresh = read_version(self.spark, f"{self.root}/results", version)
+        removed = fresh.limit(0) if last is None else self.results(ids)
+        for name, update in (("daily", update_daily), ("kpis", update_kpis)):
+            state = None if last is None else read_version(self.spark, f"{self.root}/{name}", last)
+            write_version(update(state, removed, fresh), f"{self.root}/{name}", version)
+        self._last = version
 
     def current(self, target: str) -> DataFrame | None:
-        return self.read(target, self.last())
+        """``results``, ``daily`` or ``kpis`` after the last refresh."""
+        if target == "results" or self.last() is None:
+            return self.results()
+        return read_version(self.spark, f"{self.root}/{target}", self.last())

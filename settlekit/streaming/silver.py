@@ -4,9 +4,10 @@ Each drain reads the landing folder as a file stream, each file once (the
 stream's checkpoint remembers consumed files), appends to a Parquet sink
 whose metadata log makes the append exactly-once, processes what is
 pending and stops (``availableNow``). The stream's schema is inferred from
-all landed files before each drain and merged with what the table already
-has, so a column added later is admitted, older rows read NULL there, and a
-conflicting type stops the job instead of being cast.
+the landed files before each drain and merged with the silver table's, which
+remembers columns whose files have since been archived. So a column added
+later is admitted, older rows read NULL there, and a conflicting type stops
+the job instead of being cast.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from settlekit.sources.tables import read_if_stored
+
 
 def landed_schema(spark: SparkSession, landing_path: str) -> StructType:
     """Union of the columns of all landed files (fails on conflicting types)."""
@@ -23,6 +26,18 @@ def landed_schema(spark: SparkSession, landing_path: str) -> StructType:
             .parquet(landing_path).schema)
 
 
+def remembered_schema(landed: StructType, table: DataFrame | None) -> StructType:
+    """The landed columns, then those that only the table has; a column of two types is an error."""
+    if table is None:
+        return landed
+    types = {f.name: f.dataType for f in landed}
+    for f in table.schema:
+        if types.get(f.name, f.dataType) != f.dataType:
+            raise ValueError(f"column {f.name} landed as {types[f.name].simpleString()}, "
+                             f"but the table has {f.dataType.simpleString()}")
+    return StructType([*landed, *[f for f in table.schema if f.name not in types]])
+
+
 def read_file_stream(spark: SparkSession, landing_path: str, schema: StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams the Parquet files under ``landing_path``, each once, oldest first."""
@@ -66,8 +81,8 @@ def to_silver(spark: SparkSession, landing_path: str, silver_path: str, checkpoi
 
     ``transform`` adds derived columns (such as a hash key) on the way.
     """
-    stream = read_file_stream(spark, landing_path, landed_schema(spark, landing_path),
-                              max_files_per_trigger)
+    schema = remembered_schema(landed_schema(spark, landing_path), read_if_stored(spark, silver_path))
+    stream = read_file_stream(spark, landing_path, schema, max_files_per_trigger)
     drain(transform(stream) if transform else stream, silver_path, checkpoint)
     if table:
         register_table(spark, table, silver_path)

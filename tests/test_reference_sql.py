@@ -56,7 +56,7 @@ CASES = [
     (activity.user_change_frequency, activity.USER_CHANGE_FREQUENCY_SQL, False),
     (steps.rows_past_mark, steps.ROWS_PAST_MARK_SQL, False),
     (steps.landed_increment, steps.ROWS_PAST_MARK_SQL, False),
-    (steps.converted_transactions, steps.TRANSACTIONS_SQL, False),
+    (steps.converted_transactions, steps.CONVERTED_TRANSACTIONS_SQL, False),
     (steps.registered_transactions, steps.TRANSACTIONS_SQL, False),
     (steps.successful_transactions, steps.SUCCESSFUL_TRANSACTIONS_SQL, False),
     (steps.transactions_with_users, steps.TRANSACTIONS_WITH_USERS_SQL, False),

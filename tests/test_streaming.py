@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from settlekit.streaming import orphan_watch, silver
@@ -66,7 +67,35 @@ def test_change_capture_batches_late_rows_and_replay(spark):
     side = sorted((r.user_id, r.user_name) for r in state.read("silver_users").collect()
                   if r.user_id)
     assert side == [("usr1", "A"), ("usr2", None)]
-    assert state.committed() == [0, 1, 2]
+    # A base in the place of the log changes nothing, nor do batches after it.
+    state.compact(2)
+    apply_batch(state, _batch(spark, [("usr3", "Z", 5)]), 3)
+    after = sorted((r.user_id, r.user_name, hours(r.valid_from), hours(r.valid_to))
+                   for r in state.read("dim_users").where("user_id <> 'usr3'").collect() if r.user_name)
+    assert after == sorted(d for d in dim if d[1])
+    assert state.read("silver_users").count() == 3
+
+
+def test_a_small_batch_writes_only_its_own_rows(spark):
+    state = FlowState(spark, FLOWS["users"], tempfile.mkdtemp(prefix="flow-"))
+    apply_batch(state, _batch(spark, [(f"usr{i}", "A", 10) for i in range(500)]), 0)
+    apply_batch(state, _batch(spark, [("usr1", "B", 20)]), 1)
+    assert spark.read.parquet(f"{state.root}/changes/v=1").count() == 1
+    assert state.read("silver_users").count() == 500
+
+
+def test_silver_remembers_archived_columns_and_rejects_other_types(spark):
+    root, d = tempfile.mkdtemp(prefix="silver-"), dt.date(2024, 1, 1)
+    _users(spark, [("u1", "Ann", None, d, T0, "r1", "DE")], with_country=True).write.parquet(f"{root}/old/r1")
+    silver.to_silver(spark, f"{root}/old", f"{root}/silver", f"{root}/ckpt")
+    # Later files land in a folder without the old ones, and without the column.
+    _users(spark, [("u2", "Bo", None, d, T0, "r2")]).write.parquet(f"{root}/new/r2")
+    table = silver.read_table_files(spark, f"{root}/silver")
+    schema = silver.remembered_schema(silver.landed_schema(spark, f"{root}/new"), table)
+    assert "country" in schema.names
+    spark.range(1).withColumnRenamed("id", "user_id").write.parquet(f"{root}/wrong/r3")
+    with pytest.raises(ValueError, match="user_id"):
+        silver.remembered_schema(silver.landed_schema(spark, f"{root}/wrong"), table)
 
 
 def test_null_key_parts_are_set_aside(spark):
@@ -81,6 +110,7 @@ def test_null_key_parts_are_set_aside(spark):
         F.lit("r").alias("run_label"))
     apply_batch(state, rows, 0)
     assert state.read("fact_settlements").count() == 2
+    assert [r.settlement_id for r in state.set_aside().collect()] == ["s1"]
 
 
 def test_orphan_watch_flags_late_transactions(spark):
