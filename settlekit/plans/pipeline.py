@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -125,17 +126,18 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
     eight targets can be read by name, such as ``dim_users``.
     """
     states = flow_states(spark, layout)
-    for entity, table in ENTITY_TABLES:
-        on_batch = None
-        if results is not None:
-            def on_batch(batch, batch_id, touched, entity=entity):
-                g = gold_inputs(spark, layout, states)
-                ids = touched_transactions(entity, touched, g.transactions)
-                if ids.isEmpty():
-                    return
-                results.refresh(g, ids)
-        run_flow(spark, FLOWS[entity], layout.silver(table), layout.gold(entity),
-                 layout.gold_checkpoint(entity), on_batch, states[entity])
+
+    def run(entity: str) -> None:
+        def refresh(batch, batch_id, touched):
+            g = gold_inputs(spark, layout, states)
+            results.refresh(g, touched_transactions(entity, touched, g.transactions))
+
+        run_flow(spark, FLOWS[entity], layout.silver(dict(ENTITY_TABLES)[entity]), layout.gold(entity),
+                 layout.gold_checkpoint(entity), refresh if results is not None else None, states[entity])
+
+    # Flows are independent of each other, but refreshes of the results take turns.
+    with ThreadPoolExecutor(1 if results is not None else len(states)) as pool:
+        list(pool.map(run, states))
     for state in states.values():
         state.register()
     return states

@@ -148,6 +148,8 @@ class ResultsState:
         version = 0 if last is None else last + 1
         write_version(ids.distinct(), f"{self.root}/touched", version)
         ids = read_version(self.spark, f"{self.root}/touched", version)
+        if ids.isEmpty():
+            return
         write_version(analysis_for(g, ids), f"{self.root}/results", version)
         fresh = read_version(self.spark, f"{self.root}/results", version)
         removed = fresh.limit(0) if last is None else self.results(ids)
