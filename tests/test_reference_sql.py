@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import activity, audits, gold, reconciliation as rec, reports, steps
+from settlekit.plans import activity, audits, gold, ledger, reconciliation as rec, reports, screening, steps
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -63,6 +63,11 @@ CASES = [
     (steps.transactions_with_merchants, steps.TRANSACTIONS_WITH_MERCHANTS_SQL, False),
     (steps.duplicate_settlement_keys, steps.DUPLICATE_SETTLEMENT_KEYS_SQL, False),
     (steps.published_analysis, rec.RECONCILIATION_ANALYSIS_SQL, False),
+    (ledger.bank_batch_reconciliation, ledger.BANK_BATCH_RECONCILIATION_SQL, False),
+    (ledger.merchant_receivable_ledger, ledger.MERCHANT_RECEIVABLE_LEDGER_SQL, False),
+    (ledger.reconciliation_cube, ledger.RECONCILIATION_CUBE_SQL, False),
+    (screening.quality_quarantine, screening.QUALITY_QUARANTINE_SQL, False),
+    (screening.missed_rows_backfill, screening.MISSED_ROWS_BACKFILL_SQL, False),
 ]
 
 
