@@ -17,18 +17,21 @@ with that transaction's own feed rows landed before the run ended, so the
 work grows with the touched rows, not with runs times history. Dimensions
 are folded once: runs follow landing order, so a dimension's history as of a
 run is a prefix of its whole history, and its version count as of a run is
-the number of versions opened by then. Runs already
-recorded as processed are skipped on the next call, and rerunning a run
-rewrites the same slice.
+the number of versions opened by then.
+
+A run is recorded with the number of rows it had. The next call starts at the
+first run that is new or has gained rows since, so a day processed while it was
+still open is taken up again, with the runs after it, and their slices replace
+the old ones.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import reduce
+from itertools import dropwhile
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from settlekit.operators import matching as m
 from settlekit.operators.cdc import history, latest_state
@@ -38,21 +41,18 @@ from settlekit.sources.tables import FEED_TABLES, nothing_stored, read_table
 from settlekit.workspace import new_workdir
 
 RUN = "run"
-_RUNS_SCHEMA = StructType([StructField(RUN, IntegerType()), StructField("day", DateType())])
+_RUNS_SCHEMA = "run int, rows long"
 
 
-def landing_days(feeds: dict[str, DataFrame]) -> list[dt.date]:
-    """The distinct landing days of the feeds: one run per day (a calendar-sized list)."""
-    days = None
-    for f in feeds.values():
-        d = f.select(F.to_date("landed_at").alias("day")).distinct()
-        days = d if days is None else days.unionByName(d)
-    return sorted(r["day"] for r in days.distinct().collect())
+def landing_run() -> Column:
+    """The run that landed a row: the number of its landing day."""
+    return F.unix_date(F.to_date("landed_at"))
 
 
-def _tag_runs(df: DataFrame, runs: DataFrame) -> DataFrame:
-    """Adds the run that landed each row (runs is one row per day, broadcast)."""
-    return df.join(F.broadcast(runs), F.to_date(df["landed_at"]) == runs["day"]).drop("day")
+def landing_runs(feeds: dict[str, DataFrame]) -> list[tuple[int, int]]:
+    """Each run and its rows in all feeds, in order (a calendar-sized list)."""
+    landed = reduce(DataFrame.unionByName, [f.select(landing_run().alias(RUN)) for f in feeds.values()])
+    return sorted(map(tuple, landed.groupBy(RUN).agg(F.count(F.lit(1)).alias("rows")).collect()))
 
 
 def _as_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -63,10 +63,9 @@ def _as_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(wanted, key).where(F.col("_landed_run") <= F.col(RUN)).drop("_landed_run")
 
 
-def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
-    """The slices of every run in ``runs`` (``run``, ``day``), as one DataFrame."""
-    tagged = {n: _tag_runs(f, runs).withColumnRenamed(RUN, "_landed_run")
-              for n, f in feeds.items()}
+def slices(feeds: dict[str, DataFrame], first_run: int) -> DataFrame:
+    """The slices of every run from ``first_run`` on, as one DataFrame."""
+    tagged = {n: f.withColumn("_landed_run", landing_run()) for n, f in feeds.items()}
     txn, stl = tagged["txn_feed"], tagged["settlement_feed"]
     users, merchants = tagged["user_feed"], tagged["merchant_feed"]
 
@@ -91,7 +90,8 @@ def slices(feeds: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
                                                         "_landed_run").distinct()
         by_dim.append(opened.join(refs, key).where(F.col("_landed_run") <= F.col(RUN))
                       .select(RUN, "transaction_id"))
-    touched = own.unionByName(paid).unionByName(by_dim[0]).unionByName(by_dim[1]).distinct()
+    touched = (own.unionByName(paid).unionByName(by_dim[0]).unionByName(by_dim[1])
+               .where(F.col(RUN) >= first_run).distinct())
 
     # Gold state of the touched transactions as of each run.
     facts = latest_state(_as_of(txn, touched, "transaction_id"),
@@ -122,7 +122,8 @@ class RunLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def processed(self) -> set[int]:
+    def processed(self) -> set[tuple[int, int]]:
+        """The runs done so far, each with the rows that it had then."""
         try:
             df = (self.spark.read.schema(_RUNS_SCHEMA).option("recursiveFileLookup", "true")
                   .json(f"{self.root}/_processed"))
@@ -130,16 +131,19 @@ class RunLog:
             if not nothing_stored(error):
                 raise
             return set()
-        return {r[RUN] for r in df.collect()}
+        return {(r["run"], r["rows"]) for r in df.collect()}
 
-    def write(self, runs: DataFrame, run_slices: DataFrame) -> None:
+    def write(self, runs: list[tuple[int, int]], run_slices: DataFrame) -> None:
         """Writes the slices (replacing those runs' partitions), then records the runs."""
+        done = self.spark.createDataFrame(runs, _RUNS_SCHEMA)
+        # One marker without a transaction per run, so that even an empty slice replaces an old one.
+        run_slices = run_slices.unionByName(done.select(RUN, F.lit(True).alias("_marker")), allowMissingColumns=True)
         # Range partitioning by (run, transaction) keeps files per run few and
         # splits a large run over several tasks.
         (run_slices.repartitionByRange(RUN, "txn_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(RUN)
          .parquet(f"{self.root}/slices"))
-        runs.coalesce(1).write.mode("append").json(f"{self.root}/_processed")
+        done.coalesce(1).write.mode("append").json(f"{self.root}/_processed")
 
     def results(self, upto_run: int | None = None) -> DataFrame:
         """Results after run ``upto_run`` (default: the last): each transaction's
@@ -153,15 +157,12 @@ class RunLog:
         return keep.select(*m.ANALYSIS_COLUMNS)
 
 
-def reconcile_runs(spark: SparkSession, feeds: dict[str, DataFrame], log: RunLog,
-                   days: list[dt.date]) -> RunLog:
-    """Processes every run not yet recorded as processed."""
+def reconcile_runs(feeds: dict[str, DataFrame], log: RunLog) -> RunLog:
+    """Processes the runs not yet recorded with all the rows they have now, and those after them."""
     done = log.processed()
-    all_runs = spark.createDataFrame(list(enumerate(days)), _RUNS_SCHEMA)
-    pending = all_runs.where(~F.col(RUN).isin(sorted(done))) if done else all_runs
-    if done and len(done) == len(days):
-        return log
-    log.write(pending, slices(feeds, all_runs).join(pending.select(RUN), RUN, "left_semi"))
+    pending = list(dropwhile(done.__contains__, landing_runs(feeds)))
+    if pending:
+        log.write(pending, slices(feeds, pending[0][0]))
     return log
 
 
@@ -169,5 +170,5 @@ def incremental_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Results table after processing every daily landing run incrementally."""
     feeds = {n: read_table(spark, root, n) for n in FEED_TABLES}
     work = new_workdir(spark, "incremental")
-    log = reconcile_runs(spark, feeds, RunLog(spark, f"{work}/runs"), landing_days(feeds))
+    log = reconcile_runs(feeds, RunLog(spark, f"{work}/runs"))
     return save_results(spark, log.results(), location=f"{work}/table")

@@ -3,14 +3,17 @@ the rows landed so far; resuming and rerunning change nothing."""
 
 from __future__ import annotations
 
-import tempfile
+import datetime as dt
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from settlekit.functions.temporal import ntz
 from settlekit.plans import incremental as inc
 from settlekit.plans.reconciliation import RECONCILIATION_ANALYSIS_SQL
 from settlekit.sources.tables import FEED_TABLES, read_table, table_path
+from settlekit.workspace import new_workdir
 from tests.compare import assert_same_rows
 
 
@@ -25,27 +28,24 @@ def _duck_upto(folder: str, day) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="module")
 def runs(spark, sf001):
     feeds = {n: read_table(spark, sf001, n) for n in FEED_TABLES}
-    days = inc.landing_days(feeds)
-    log = inc.RunLog(spark, tempfile.mkdtemp(prefix="runs-"))
-    # First half, then the rest: the second call resumes after the processed runs.
-    inc.reconcile_runs(spark, feeds, log, days[: len(days) // 2])
-    inc.reconcile_runs(spark, feeds, log, days)
-    return feeds, days, log
-
-
-@pytest.mark.parametrize("at", [0.25, 0.5, 1.0])
-def test_results_after_a_run_equal_full_recompute(runs, sf001, at):
-    feeds, days, log = runs
-    k = max(0, int(len(days) * at) - 1)
-    assert_same_rows(log.results(k), _duck_upto(sf001, days[k]), RECONCILIATION_ANALYSIS_SQL)
-
-
-def test_rerun_changes_nothing(spark, runs, sf001):
-    feeds, days, log = runs
-    before = sorted(map(tuple, log.results().collect()), key=str)
-    pending = spark.createDataFrame([(len(days) - 1, days[-1])], inc._RUNS_SCHEMA)
-    all_runs = spark.createDataFrame(list(enumerate(days)), inc._RUNS_SCHEMA)
-    log.write(pending, inc.slices(feeds, all_runs).join(pending.select("run"), "run",
-                                                         "left_semi"))
-    assert sorted(map(tuple, log.results().collect()), key=str) == before
-    assert log.processed() == set(range(len(days)))
+    log = inc.RunLog(spark, new_workdir(spark, "test-runs"))
+    # The first call comes at noon: the second one takes that day up again, then goes on.
+    noon = ntz("2024-04-03 12:00:00")
+    inc.reconcile_runs({n: f.where(F.col("landed_at") <= noon) for n, f in feeds.items()}, log)
+    inc.reconcile_runs(feeds, log)
+    return feeds, log
+
+
+@pytest.mark.parametrize("day", [dt.date(2024, 2, 15), dt.date(2024, 4, 3), dt.date(2024, 4, 4), dt.date(2030, 1, 1)])
+def test_results_after_a_run_equal_full_recompute(runs, sf001, day):
+    _, log = runs
+    run = (day - dt.date(1970, 1, 1)).days
+    assert_same_rows(log.results(run), _duck_upto(sf001, day), RECONCILIATION_ANALYSIS_SQL)
+
+
+def test_another_call_writes_nothing(runs):
+    feeds, log = runs
+    before = sorted(log.results().inputFiles())
+    inc.reconcile_runs(feeds, log)
+    assert sorted(log.results().inputFiles()) == before
+    assert set(inc.landing_runs(feeds)) <= log.processed()
