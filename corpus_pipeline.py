@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from settlekit.llm import jobs, language, pseudonyms, repeats, simhash
+from settlekit.llm.arrow import free_name
 from settlekit.sources.tables import read_table
 from settlekit.workspace import new_workdir
 
@@ -20,10 +21,26 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents, and the column whose values tell their rows apart.
+
+    This is ``doc_id``, unless rows share one or have none. Then it is a new
+    number in the order of ``doc_id``: each row is a document of its own, and
+    rows without a ``doc_id`` come last.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return docs, "doc_id"
+    number = free_name(docs.columns, "_number")
+    # The last column only deals many equal rows out to several tasks.
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.rand(0))
+    return ordered.withColumn(number, F.monotonically_increasing_id()).checkpoint(), number
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document, the one of smallest key, of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one row, the one of smallest ``doc_id``, of each group of near duplicates."""
+    rows, key = _told_apart(docs)
+    kept = simhash.near_duplicates(rows, key).where(F.col(key) == F.col("component_id")).select(key)
+    return rows.join(kept, key, "left_semi").select(*docs.columns)
 
 
 def no_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,7 +49,8 @@ def no_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     A document of which nothing is left goes. A cut inside a letter drops the
     letter's other bytes.
     """
-    cut = repeats.remove_repeats(docs, as_text=True).where("n_bytes = 0 or n_removed < n_bytes")
+    rows, key = _told_apart(docs)
+    cut = repeats.remove_repeats(rows, key, as_text=True).where("n_bytes = 0 or n_removed < n_bytes")
     return (cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 

@@ -29,3 +29,14 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert shared not in kept[2][11].text and all(kept[2][i].text == prose[i] for i in range(6))
     assert "4111" not in kept[3][12].text
     assert set(kept[4]) == set(kept[3])
+
+
+def test_rows_that_share_or_lack_a_key_keep_their_text_once(spark, tmp_path):
+    rng = random.Random(2)
+    a, b, c, d, e = (" ".join(rng.choices(WORDS, k=100)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (2, c), (None, d), (None, d), (None, e), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.no_repeats):
+        docs = stage(spark, docs, str(tmp_path))
+        assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
+            [(1, a), (2, b), (2, c), (0, d), (0, e)])
