@@ -33,6 +33,13 @@ def test_ids_and_decoded_texts_equal_the_tokenizers_library(spark, sf0001):
         assert r.decoded == plain.decode(ids, skip_special_tokens=False)
 
 
+def test_a_long_word_comes_back_after_the_cache_is_cut(monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHE_WORDS", 5)
+    encoder, plain = bpe.WordBpe(vocabulary()), Tokenizer.from_file(vocabulary())
+    for text in ("river " + "stone" * 20, "one two three four five " + "stone" * 20 + " a-b river"):
+        assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_counts_equal_plain_ones(spark, sf0001):
     texts = [*ODD_TEXTS, *_texts(spark, sf0001, 80), "a b c d e a b c d e f", "x y\nx y\n\n \nx y"]
     for r in quality_rules.judge_quality(documents(spark, texts)).collect():
