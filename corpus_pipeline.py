@@ -16,9 +16,13 @@ from settlekit.workspace import new_workdir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without text in any language; sets the missing languages of the others."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drops documents without a letter; sets the missing languages of the others.
+
+    If no document tells its language, none can be learned, and all stay null.
+    """
+    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.train(docs))
+    known = F.nullif("lang_pred", F.lit(language.UNDETERMINED))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def _told_apart(docs: DataFrame) -> tuple[DataFrame, str]:

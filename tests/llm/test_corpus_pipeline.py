@@ -40,3 +40,10 @@ def test_rows_that_share_or_lack_a_key_keep_their_text_once(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted(
             [(1, a), (2, b), (2, c), (0, d), (0, e)])
+
+
+def test_texts_stay_when_no_language_is_told(spark, tmp_path):
+    texts = ["the river ran", None, "", "12 !", "漢字"]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    got = corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id, r.text, r.lang) for r in got) == [(0, texts[0], None), (4, texts[4], None)]
