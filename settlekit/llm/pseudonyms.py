@@ -36,6 +36,22 @@ _PATTERNS = {
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
 }
 _FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()), re.ASCII)
+# Characters of an account number, by country.
+_IBAN_SIZES = {x[:2]: int(x[2:]) for x in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30").split()}
+# Least and greatest number of digits behind the country code, without a leading zero.
+_PHONE_SIZES = {
+    "1": (10, 10), "7": (10, 10), "27": (9, 9), "30": (10, 10), "31": (9, 9), "32": (8, 9), "33": (9, 9), "34": (9, 9),
+    "36": (8, 9), "39": (7, 10), "40": (9, 9), "41": (9, 9), "43": (7, 11), "44": (9, 10), "45": (8, 8), "46": (7, 9),
+    "47": (8, 8), "48": (9, 9), "49": (7, 11), "52": (10, 10), "54": (10, 11), "55": (10, 11), "56": (9, 9),
+    "61": (9, 9), "65": (8, 8), "81": (9, 10), "82": (8, 10), "86": (10, 11), "90": (10, 10), "91": (10, 10),
+    "351": (9, 9), "353": (7, 9), "380": (9, 9), "420": (9, 9), "421": (9, 9)}
+# Usual number of digits of cards that begin so.
+_CARD_SIZES = ((re.compile("4|5[1-5]|2[2-7]|35|6011|65"), 16), (re.compile("3[47]"), 15), (re.compile("3[068]"), 14))
 _RUN = re.compile(r"\W*\w+", re.ASCII)
 # Every pattern needs one of these; most texts have none and are left at once.
 _SIGNS = bytes(set(range(256)) - set(b"0123456789@=:"))
@@ -176,22 +192,56 @@ _CHANGE: dict[str, Callable[[str, Permutation], str | None]] = {
     "card": _card}
 
 
+def _ends(kind: str, text: str) -> list[int]:
+    """Where the value that a match begins with may end, in the order to try.
+
+    Numbers written in groups also match with a short number or capital word
+    behind them. Phone numbers have no check digit: the longest that their
+    country allows counts, so where lengths vary, a short number can stay in.
+    """
+    if kind not in ("iban", "phone", "card"):
+        return [len(text)]
+    ends = [len(text), *reversed([m.start() for m in re.finditer("[ .-]", text)])]
+    if kind == "iban":
+        size = _IBAN_SIZES.get(text[:2])
+        return [e for e in ends if size in (None, e - text.count(" ", 0, e))]
+    digits = _digits(text)
+    if kind == "phone":
+        code = next((digits[:n] for n in (1, 2, 3) if digits[:n] in _PHONE_SIZES), "")
+        least, most = _PHONE_SIZES.get(code, (8, 15))
+        before = len(code) + digits.startswith("0", len(code))
+        return [e for e in ends if least <= len(_digits(text[:e])) - before <= most][:1] or ends[:1]
+    if ends[-1] != 4:  # the first group of a card number
+        ends = [e for e in ends if e == len(text) or ends[-1] >= 13]
+    usual = next((size for start, size in _CARD_SIZES if start.match(digits)), 0)
+    sizes = {e: len(_digits(text[:e])) for e in ends}
+    return sorted((e for e in ends if sizes[e] >= 13), key=lambda e: sizes[e] != usual)
+
+
+def _change(kind: str, text: str, move: Permutation) -> tuple[int, str] | None:
+    """The length of the valid value that a match begins with, and its pseudonym."""
+    for end in _ends(kind, text):
+        if (new := _CHANGE[kind](text[:end], move)) is not None:
+            return end, new
+    return None
+
+
 def pseudonymise(text: str, move: Permutation) -> tuple[str, list[str]]:
     """The text with each personal value replaced, and the kinds of the values in order."""
     kinds, out, at = [], [], 0
     while found := _FIND.search(text, at):
-        kind = found.lastgroup
-        new = _CHANGE[kind](found[0], move)
+        start, kind = found.start(), found.lastgroup
+        new = _change(kind, found[0], move)
         if new is None:
             # Not valid as this kind: another kind may match from here or further on.
             for other in list(_PATTERNS)[list(_PATTERNS).index(kind) + 1:]:
-                again = _single(other).match(text, found.start())
-                if again and (new := _CHANGE[other](again[0], move)) is not None:
-                    found, kind = again, other
+                again = _single(other).match(text, start)
+                if again and (new := _change(other, again[0], move)) is not None:
+                    kind = other
                     break
         # What is no valid value is passed by its first run only, as a valid one may begin behind it.
-        end = found.end() if new is not None else _RUN.match(text, found.start()).end()
-        out += [text[at:found.start()], text[found.start():end] if new is None else new]
+        end = start + new[0] if new is not None else _RUN.match(text, start).end()
+        out += [text[at:start], text[start:end] if new is None else new[1]]
         if new is not None:
             kinds.append(kind)
         at = end

@@ -99,6 +99,18 @@ def test_pseudonyms_keep_format_and_links(value):
 pseudonymised = pseudonyms.pseudonymise
 
 
+@pytest.mark.parametrize("value, behind", [
+    ("4111 1111 1111 1111", "12/27"), ("4111 1111 1111 1111", "123"), ("4111-1111-1111-1111", "12 27"),
+    ("4111111111111111", "123"), ("3782 822463 10005", "1234"), ("AT61 1904 3002 3457 3201", "BAWA"),
+    ("AT61 1904 3002 3457 3201", "2024"), ("DE89 3704 0044 0532 0130 00", "EUR"), ("+1 (614) 555-8001", "12"),
+    ("+44 20 7946 0958", "123"), ("+49 151 2345 6789", "12")])  # made-up values with valid checks
+def test_what_stands_behind_a_value_does_not_change_its_pseudonym(value, behind):
+    move = pseudonyms.Permutation(b"test")
+    alone, kinds = pseudonymised(value, move)
+    assert alone != value and len(kinds) == 1
+    assert pseudonymised(f"{value} {behind}", move) == (f"{alone} {behind}", kinds)
+
+
 def test_permutations_are_one_to_one():
     for size in (1, 2, 10, 97, 1000):
         move = pseudonyms.Permutation(b"test")
