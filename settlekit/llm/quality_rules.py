@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 
 from settlekit.llm.arrow import map_text, per_text, word_codes
 
-# Per text length in bytes, up to the first number: least and greatest ratio accepted.
-# Short texts carry the frame's own bytes, long ones share more of their vocabulary.
-BANDS = ((64, 0.0, 2.0), (128, 0.5, 2.0), (256, 0.8, 2.2), (512, 1.0, 2.4), (1024, 1.2, 2.6),
-         (4096, 1.4, 3.0), (16384, 1.5, 3.5), (65536, 1.5, 4.0), (None, 1.5, 5.0))
+# Least ratio accepted, by text length in bytes and in a straight line between: over that of encoded
+# data, under that of prose. The two cannot be told apart in texts below about 128 bytes.
+LEAST = ((64, 0.8), (96, 0.9), (128, 0.98), (200, 1.14), (256, 1.19), (512, 1.3), (1024, 1.42), (2048, 1.47), (4096, 1.5))
+# Greatest ratio accepted, up to each length: long texts share more of their vocabulary.
+GREATEST = ((128, 2.0), (256, 2.2), (512, 2.4), (1024, 2.6), (4096, 3.0), (16384, 3.5), (65536, 4.0), (None, 5.0))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (1.4, 4.0)
+CHUNK_BAND = (1.5, 4.0)
 LEVEL = 3
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -51,16 +52,21 @@ def repeated_words(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[float, float, float, bool]:
-    """The whole text's ratio, the chunks' least and greatest, and whether all lie in their bands."""
+    """The whole text's ratio, the chunks' least and greatest, and whether all lie in their bands.
+
+    The last chunk ends with the text, so it may overlap the one before it.
+    """
     if not text:
         return 0.0, 0.0, 0.0, False
-    ratio = len(text) / len(compressor.compress(text))
-    least, most = next((a, b) for size, a, b in BANDS if size is None or len(text) <= size)
-    chunks = [CHUNK_BYTES / len(compressor.compress(text[i:i + CHUNK_BYTES]))
-              for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)] or [ratio]
-    fits = least <= ratio <= most and (len(text) < CHUNK_BYTES or (
+    size = len(text)
+    ratio = size / len(compressor.compress(text))
+    least = np.interp(size, *zip(*LEAST)) if size > LEAST[0][0] else 0.0
+    most = next(b for end, b in GREATEST if end is None or size <= end)
+    starts = [*range(0, size - CHUNK_BYTES, CHUNK_BYTES), size - CHUNK_BYTES] if size >= CHUNK_BYTES else []
+    chunks = [CHUNK_BYTES / len(compressor.compress(text[i:i + CHUNK_BYTES])) for i in starts] or [ratio]
+    fits = least <= ratio <= most and (size < CHUNK_BYTES or (
         CHUNK_BAND[0] <= min(chunks) and max(chunks) <= CHUNK_BAND[1]))
-    return ratio, min(chunks), max(chunks), fits
+    return ratio, min(chunks), max(chunks), bool(fits)
 
 
 def judge_quality(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
 from collections import Counter
 
 import pytest
+import zstandard
 from tokenizers import Tokenizer
 
 from settlekit.llm import bpe, language, licenses, packing, pseudonyms, quality_model, quality_rules
@@ -63,6 +65,18 @@ def test_compression_rejects_repetition_and_noise(spark, sf0001):
     assert [(r.base_failed, r.kept) for r in got] == [(False, False), (False, False), (False, True)]
 
 
+def test_encoded_text_is_rejected_at_any_length_and_at_the_end(spark, sf0001):
+    rng = random.Random(2)
+    prose = max(_texts(spark, sf0001, 200), key=len).encode()
+    # Made-up encoded data, in words of 16 letters.
+    encoded = b" ".join(base64.b64encode(rng.randbytes(12)) for _ in range(400))
+    compressor = zstandard.ZstdCompressor(level=quality_rules.LEVEL)
+    fits = lambda text: quality_rules.compression(text, compressor)[3]
+    for size in (200, 300, 512, 700, 1024, 2000, 4095, 4096):
+        assert fits(prose[:size]) and not fits(encoded[:size]), size
+    assert fits(prose[:8191]) and not fits(prose[:4096] + encoded[:4095])
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     held_out = language.remainder("doc_id", 5) == 0
