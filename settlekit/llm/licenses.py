@@ -4,13 +4,17 @@ The words of the licence templates form one suffix automaton. A document's
 words run through it once, which gives at each word the longest stretch that
 ends there and stands somewhere in a template. Long stretches are chained per
 template, in the order they have there, into spans; a licence is named when a
-chain covers enough of its template. Fixed phrases name a licence by
-themselves.
+chain covers enough of its template, and no other licence fits the same words
+as well. Each paragraph of a licence text is a template, so that parts of it
+are found too. Fixed phrases name a licence by themselves.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from settlekit.llm.arrow import map_text, per_text, word_codes
 # Phrases that name a licence wherever their words stand consecutively.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-# Notices and opening terms of public licences, by the label they stand for.
+# Notices of public licences, by the label they stand for. Whole texts are in license_texts.
 TEMPLATES = {
     "mit": (
         "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -38,6 +42,20 @@ TEMPLATES = {
         "general public license as published by the free software foundation either version 3 of the license "
         "or at your option any later version",
         "this work is licensed under the gnu general public license version 3"),
+    "gpl-2": ("this work is licensed under the gnu general public license version 2",),
+    "lgpl-3": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+        "lesser general public license as published by the free software foundation either version 3 of the "
+        "license or at your option any later version",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "lesser general public license as published by the free software foundation either version 3 of the "
+        "license or at your option any later version",
+        "this work is licensed under the gnu lesser general public license version 3"),
+    "agpl-3": (
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "affero general public license as published by the free software foundation either version 3 of the "
+        "license or at your option any later version",
+        "this work is licensed under the gnu affero general public license version 3"),
     "bsd": (
         "redistribution and use in source and binary forms with or without modification are permitted provided "
         "that the following conditions are met redistributions of source code must retain the above copyright "
@@ -50,7 +68,15 @@ TEMPLATES = {
     "cc-by-nc": (
         "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
         "licensed under cc by nc 4 0"),
+    "cc-by-sa": ("this work is licensed under a creative commons attribution sharealike 4 0 international license",),
+    "cc-by-nd": ("this work is licensed under a creative commons attribution noderivatives 4 0 international license",),
+    "cc-by-nc-sa": (
+        "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license",),
+    "cc-by-nc-nd": (
+        "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international "
+        "license",),
 }
+LEAST_PARAGRAPH = 12  # words; shorter ones are headings
 LEAST_MATCH = 4  # words in a stretch that counts
 LARGEST_GAP = 12  # words of the document between two stretches of a chain
 LEAST_COVER = 0.7  # share of a template's words
@@ -59,6 +85,16 @@ LEAST_COVER = 0.7  # share of a template's words
 _TO_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 
+@lru_cache(maxsize=1)
+def all_templates() -> dict[str, tuple[str, ...]]:
+    """The notices, and the paragraphs of the licence texts."""
+    found = dict(TEMPLATES)
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        parts = [p.translate(_TO_WORDS).decode().split() for p in re.split(rb"\n\s*\n", path.read_bytes())]
+        found[path.stem] = (*found.get(path.stem, ()), *(" ".join(p) for p in parts if len(p) >= LEAST_PARAGRAPH))
+    return found
+
+
 class Automaton:
     """Suffix automaton of several word sequences, with the places where each state's words end."""
 
@@ -134,7 +170,11 @@ class Scanner:
         self.phrases = [(label, [self.number[w] for w in words]) for label, words in self.phrases]
 
     def spans(self, numbers: np.ndarray) -> list[tuple[str, int, int, float]]:
-        """Chained matches as (label, first word, last word, covered share), best chain per template."""
+        """Chained matches as (label, first word, last word, covered share), best chain per template.
+
+        Where chains of several licences overlap, the one with most words matched, less those
+        of its template that are missing, counts; if two fit equally well, neither does.
+        """
         known = np.flatnonzero(np.diff(np.concatenate([[0], numbers >= 0, [0]])))
         open_chains: dict[int, tuple[int, int, int, int]] = {}
         best: dict[int, tuple[int, int, int]] = {}
@@ -154,8 +194,17 @@ class Scanner:
                     open_chains[template] = (first, start + length - 1, end, covered + new)
                     if covered + new > best.get(template, (0,))[0]:
                         best[template] = (covered + new, first, start + length - 1)
-        return [(self.labels[t], first, last, min(1.0, n / self.sizes[t]))
-                for t, (n, first, last) in sorted(best.items()) if n >= LEAST_COVER * self.sizes[t]]
+        found = [(self.labels[t], first, last, min(n, self.sizes[t]), self.sizes[t])
+                 for t, (n, first, last) in sorted(best.items()) if n >= LEAST_COVER * self.sizes[t]]
+        return [(label, first, last, n / size) for label, first, last, n, size in found
+                if not any(other != label and a <= last and first <= b and 2 * m - whole >= 2 * n - size
+                           for other, a, b, m, whole in found)]
+
+
+@lru_cache(maxsize=2)
+def _scanner(templates: tuple, phrases: tuple) -> Scanner:
+    """One scanner per Python worker, so that tasks share it."""
+    return Scanner(dict(templates), dict(phrases))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tuple[str, ...]] | None = None,
@@ -168,10 +217,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", templates: dict[str, tupl
     joined by commas; ``score``: 1 with a phrase, else the greatest covered
     share; ``spans``: the covered stretches. A null text counts as empty.
     """
-    templates, phrases = templates or TEMPLATES, phrases or PHRASES
+    templates, phrases = tuple((templates or all_templates()).items()), tuple((phrases or PHRASES).items())
 
     def make():
-        scanner = Scanner(templates, phrases)
+        scanner = _scanner(templates, phrases)
 
         def block(texts):
             codes, starts, distinct = word_codes([t and t.translate(_TO_WORDS) for t in texts])

@@ -148,6 +148,20 @@ def test_license_phrases_and_templates(spark):
     assert got[1].spans[0].first_word == 1
 
 
+def test_licenses_are_told_from_their_neighbours_and_by_later_parts(spark):
+    gpl = licenses.TEMPLATES["gpl-3"][0]
+    by = licenses.TEMPLATES["cc-by"][0]
+    texts = {
+        gpl: "gpl-3", gpl.replace("version 3", "version 2"): "gpl-2", by: "cc-by",
+        gpl.replace("general", "lesser general"): "lgpl-3",
+        by.replace("attribution", "attribution sharealike"): "cc-by-sa",
+        by.replace("attribution", "attribution noncommercial"): "cc-by-nc",
+        licenses.all_templates()["mit"][-1]: "mit",
+        **{" ".join(licenses.all_templates()[x][-40:]): x for x in ("apache-2", "mpl-2")}}
+    got = licenses.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(texts.values())
+
+
 def test_matching_statistics_of_the_automaton():
     rng = random.Random(2)
     for _ in range(200):
