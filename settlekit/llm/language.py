@@ -79,18 +79,19 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", rows: int =
 
     Of each language about ``rows`` texts are read, those with the smallest
     hashes of their text, so that the choice does not depend on file order.
-    Rare languages are read whole. An empty input gives a model without
+    Rare languages are read whole. Copies of a text count once. An empty input gives a model without
     languages, which predicts ``und`` only.
     """
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(
         F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
-    sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    distinct = labelled.select("label", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["label"]: r["n"] for r in distinct.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes:
         return LanguageModel((), np.zeros((0, 1 << BUCKET_BITS), np.float32), np.zeros(0))
     languages = tuple(sorted(sizes))
     number = {lang: i for i, lang in enumerate(languages)}
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, rows / sizes[lang]))])
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("label")] * (1 << 20))
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("label")] * (1 << 20)).distinct()
 
     def count(batches):
         grams, totals = Grams(), np.zeros((len(languages), 1 << BUCKET_BITS), np.int64)

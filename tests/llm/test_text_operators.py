@@ -86,6 +86,14 @@ def test_language_of_held_out_documents(spark, sf001):
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    texts = {"en": ["the river ran under old bridges", "people sang about winter"], "fr": ["le pain et la rue", "une nuit"]}
+    once = [(t, lang) for lang, ts in texts.items() for t in ts]
+    many = [*once, *[once[0]] * 300, *[once[2]] * 400]
+    one, two = (language.train(documents(spark, *map(list, zip(*rows))), rows=2) for rows in (once, many))
+    assert (one.weights == two.weights).all() and (one.priors == two.priors).all()
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     held_out = language.remainder("doc_id", 4) == 2
