@@ -31,7 +31,7 @@ _REPEAT = np.uint64(0x9E3779B97F4A7C15)
 
 def shape(word: str) -> str:
     """``Hello,`` and ``Then,`` are ``Aa,``; a mark is itself, and a run of one kind one sign."""
-    signs = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word[:64])
+    signs = ("A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c for c in word)
     return "".join(sign for sign, _ in groupby(signs))
 
 

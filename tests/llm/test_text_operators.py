@@ -94,6 +94,10 @@ def test_copies_of_a_text_count_once_in_training(spark):
     assert (one.weights == two.weights).all() and (one.priors == two.priors).all()
 
 
+def test_the_shape_covers_the_whole_word():
+    assert quality_model.shape("漢" * 70 + "12!") == "a0!"
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     docs, labels = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
     held_out = language.remainder("doc_id", 4) == 2
