@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from settlekit.llm import (bpe, embeddings, language, licenses, packing, pseudonyms, quality_model, quality_rules,
-                           repeats, simhash)
+from settlekit.llm import (bpe, decontamination, embeddings, language, licenses, packing, pseudonyms, quality_model,
+                           quality_rules, repeats, simhash)
 from settlekit.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -97,3 +97,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and licence texts per document."""
     return licenses.scan_licenses(_documents(spark, root)).drop("text")
+
+
+def documents_without_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document shares with benchmark items, and which items those are."""
+    found = decontamination.decontaminate(_documents(spark, root), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
