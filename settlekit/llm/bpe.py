@@ -19,6 +19,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -97,6 +98,7 @@ class WordBpe:
         self._finder.make_automaton()
         self._pairs: dict[int, bool] = {}
         self._cache: dict[str, bytes] = {}
+        self._again: set[str] = set()
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces at one side of a token while it is built, each with the merge that ends it."""
@@ -178,11 +180,18 @@ class WordBpe:
         return out
 
     def _learn(self, stretches: list[str]) -> dict[str, bytes]:
-        """A table of packed ids that covers the given stretches of text between white space."""
-        cache = self._cache
+        """A table of packed ids that covers the given stretches of text between white space.
+
+        When the table is full, those that came back since it was last cut stay. Most
+        others occur once in a corpus.
+        """
+        cache, again = self._cache, self._again
         new = [c for c in stretches if c not in cache]
+        if len(new) < len(stretches):
+            again.update(c for c in stretches if len(c) <= _LONG_WORD and c in cache)
         if len(cache) + len(new) > _CACHE_WORDS:
-            self._cache = cache = {c: cache[c] for c in stretches if c in cache and len(c) <= _LONG_WORD}
+            self._cache = cache = {c: cache[c] for c in islice(again, _CACHE_WORDS * 2 // 3)}
+            again.clear()
             new = [c for c in stretches if c not in cache]
         parts = {c: [c] if c.isalpha() else self._words_in(c) for c in new}
         cache.update(self.encode_words({w for found in parts.values() for w in found}.difference(cache)))
