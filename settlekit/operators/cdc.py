@@ -43,6 +43,15 @@ def _ordered_window(keys: Sequence[str], order: Sequence[str]) -> Window:
     return Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
+def _changed(rows: DataFrame, w: Window, tracked: Sequence[str]) -> DataFrame:
+    """Rows that differ from their predecessor in the window on a tracked column, and first rows."""
+    same = F.lit(True)
+    for c in tracked:
+        same = same & F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
+    first = F.lag(F.lit(1)).over(w).isNull()
+    return rows.withColumn("_new_version", first | ~same).where("_new_version").drop("_new_version")
+
+
 def history(changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str],
             tracked: Sequence[str], extra: Sequence[str] = (),
             valid_from: str | None = None, chunk: Column | None = None) -> DataFrame:
@@ -58,69 +67,21 @@ def history(changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str],
     Both windows share one partitioning and ordering, so the plan has a
     single shuffle by key and a single sort.
 
-    With ``chunk`` (a column that never decreases along the change order,
-    such as the landing day), a key's rows are split into chunks so a key
-    with very many changes is spread over many tasks; see
-    :func:`chunked_history`.
+    With ``chunk`` (a column that never decreases along the change order, such
+    as the landing day), rows that repeat their predecessor are first dropped
+    within each key and chunk, which spreads a key with very many rows over many
+    tasks. The final window then holds a key's changes and one row per chunk.
     """
-    if chunk is not None:
-        return chunked_history(changes, keys, sequence_by, tracked, extra, valid_from, chunk)
     seq = valid_from or sequence_by[0]
     order = change_order(changes, keys, sequence_by)
     w = _ordered_window(keys, order)
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(F.col(c)).over(w))
-    first = F.lag(F.lit(1)).over(w).isNull()
-    versions = changes.withColumn("_new_version", first | ~same).where("_new_version")
+    if chunk is not None:
+        changes = _changed(changes.withColumn("_chunk", chunk), _ordered_window([*keys, "_chunk"], order), tracked)
+    versions = _changed(changes, w, tracked)
     out = versions.withColumn("valid_to", F.lead(F.col(seq)).over(w))
     return out.select(*keys, *tracked, *extra, F.col(seq).alias("valid_from"), "valid_to")
 
 
-def chunked_history(changes: DataFrame, keys: Sequence[str], sequence_by: Sequence[str],
-                    tracked: Sequence[str], extra: Sequence[str], valid_from: str | None,
-                    chunk: Column) -> DataFrame:
-    """Type 2 history computed per (key, chunk), with chunk boundaries stitched.
-
-    Within a chunk, rows are compared with their predecessor by a window; the
-    first row of a chunk is compared with the last row of the key's previous
-    chunk, taken from a per-chunk summary (``min``/``max`` of the ordered
-    struct, combined map-side). Likewise a chunk's last version ends where
-    the next chunk holding a version starts. The windows over summaries have
-    one row per chunk, so no window holds all rows of a hot key. The result
-    equals :func:`history` when ``chunk`` never decreases along the order.
-    """
-    seq = valid_from or sequence_by[0]
-    order = change_order(changes, keys, sequence_by)
-    kc = [*keys, "_chunk"]
-    rows = changes.withColumn("_chunk", chunk)
-    packed = F.struct(*[F.col(c) for c in order])
-    summary = rows.groupBy(*kc).agg(F.max(packed).alias("_last"))
-    by_chunk = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc_nulls_first())
-    boundary = summary.select(*kc, F.lag("_last").over(by_chunk).alias("_prev"))
-
-    w = _ordered_window(kc, order)
-    first_in_chunk = F.lag(F.lit(1)).over(w).isNull()
-    marked = rows.select("*", first_in_chunk.alias("_first"),
-                         *[F.lag(F.col(c)).over(w).alias(f"_lag_{c}") for c in tracked])
-    j = marked.join(boundary, kc)
-    same = F.lit(True)
-    for c in tracked:
-        prev = F.when(F.col("_first"), F.col(f"_prev.{c}")).otherwise(F.col(f"_lag_{c}"))
-        same = same & F.col(c).eqNullSafe(prev)
-    starts_key = F.col("_first") & F.col("_prev").isNull()
-    versions = j.where(starts_key | ~same).select(*keys, "_chunk", *tracked, *extra, seq,
-                                                  *[c for c in order if c not in
-                                                    (*tracked, *extra, seq)])
-
-    starts = versions.groupBy(*kc).agg(F.min(seq).alias("_start"))
-    nxt = starts.select(*kc, F.lead("_start").over(by_chunk).alias("_next_start"))
-    wv = _ordered_window(kc, order)
-    out = (versions.withColumn("_lead", F.lead(F.col(seq)).over(wv)).join(nxt, kc)
-           .withColumn("valid_to", F.coalesce("_lead", "_next_start")))
-    return out.select(*keys, *tracked, *extra, F.col(seq).alias("valid_from"), "valid_to")
-
-
 def open_versions(hist: DataFrame) -> DataFrame:
     """The current version of each key of a type 2 history."""
     return hist.where(F.col("valid_to").isNull())

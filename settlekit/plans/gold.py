@@ -19,9 +19,8 @@ MERCHANT_TRACKED = ("merchant_name", "category", "created_date")
 
 
 def landing_day() -> Column:
-    """Chunk of a type 2 history: the landing day. When a key has too many
-    changes for one task, its history is computed per landing day and
-    stitched, so the key is spread over many tasks."""
+    """Chunk of a type 2 history: the landing day. Copies of a row are dropped per
+    key and landing day first, so a key with very many rows is spread over many tasks."""
     return F.to_date("landed_at")
 
 
