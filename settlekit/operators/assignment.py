@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -20,24 +21,43 @@ def _subset_within(cents: list[int], target: int, tol: int) -> tuple[int, ...] |
     ``target``: all parts if they fit, else the fitting subset with most
     parts, ties to the smallest difference, then the earliest indices.
 
-    For every sum of the first parts only the best subset is kept: the one with
-    most parts, then the earliest indices. Adding a part to the best subset of
-    a sum gives the best one of the new sum, so the result is exact.
+    Sums are taken from the last part back. For each sum that can still lead to
+    the target, the most parts that give it are kept, and one bit a part says
+    whether that takes the part. Time grows with parts times cents, not with the
+    number of subsets.
     """
-    n = len(cents)
-    if n < 2:
+    if len(cents) < 2:
         return None
     if abs(sum(cents) - target) <= tol:
-        return tuple(range(n))
-    best: dict[int, tuple[int, ...]] = {0: ()}
-    for i, c in enumerate(cents):
-        for total, idx in list(best.items()):
-            new, old = (*idx, i), best.get(total + c)
-            if old is None or (-len(new), new) < (-len(old), old):
-                best[total + c] = new
-    fits = [(-len(idx), abs(total - target), idx) for total, idx in best.items()
-            if abs(total - target) <= tol and len(idx) >= 2]
-    return min(fits)[2] if fits else None
+        return tuple(range(len(cents)))
+    lowest = sum(c for c in cents if c < 0)
+    size = min(sum(c for c in cents if c > 0), target + tol - lowest) - lowest + 1
+    if lowest > target + tol or lowest + size <= target - tol:
+        return None
+    most = np.full(size, -1, np.int32)  # the place of a sum is its distance from the lowest one
+    most[-lowest] = 0
+    takes = []
+    for c in reversed(cents):
+        taken = np.full(size, -1, np.int32)
+        if abs(c) < size:
+            taken[max(c, 0):size + min(c, 0)] = most[max(-c, 0):size - max(c, 0)]
+        taken[taken >= 0] += 1
+        better = (taken >= 0) & (taken >= most)
+        most = np.where(better, taken, most)
+        takes.append(np.packbits(better))
+    fits = [(-int(most[s - lowest]), abs(s - target), s) for s in range(target - tol, target + tol + 1)
+            if 0 <= s - lowest < size and most[s - lowest] >= 2]
+    found = []
+    for count, difference, left in fits:
+        if (count, difference) == min(fits)[:2]:
+            chosen = []
+            for i, (c, bits) in enumerate(zip(cents, reversed(takes))):
+                place = left - lowest
+                if bits[place >> 3] >> (7 - (place & 7)) & 1:
+                    chosen.append(i)
+                    left -= c
+            found.append(tuple(chosen))
+    return min(found, default=None)
 
 
 def assign_parts(parts: pd.DataFrame, tolerance: Decimal) -> pd.DataFrame:

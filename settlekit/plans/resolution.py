@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (DecimalType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+from settlekit.functions.arithmetic import dec
 from settlekit.functions.temporal import MICROS_PER_HOUR, exact_hours_between
 from settlekit.operators import matching as m
 from settlekit.operators.assignment import assign_parts, closest_pairs
@@ -87,8 +88,8 @@ def split_settlement_assignment(spark: SparkSession, root: str) -> DataFrame:
     For every unmatched confirmed transaction (open dimension versions), its
     settled parts that were not paired on their own are searched for a subset
     of two or more whose amounts sum to the transaction amount within the
-    tolerance. One row per assigned part. Each transaction's parts form an
-    independent group, keyed by transaction_id.
+    tolerance. One row per assigned part. Sums per transaction settle the cases
+    where all parts fit, or none can; only the others are searched.
     """
     g = GoldInputs.from_feeds(spark, root)
     open_txns = current_analysis_of(g).where(
@@ -99,10 +100,20 @@ def split_settlement_assignment(spark: SparkSession, root: str) -> DataFrame:
         F.col("amount").isNotNull()).select(
         "transaction_id", "settlement_id", F.col("amount").alias("part_amount"), "settled_time")
     cands = open_txns.join(parts, "transaction_id")
-    tol = DEFAULT_RULES.tolerance
+    tol, part = DEFAULT_RULES.tolerance, F.col("part_amount")
+    sums = cands.groupBy("transaction_id", "amount").agg(
+        F.count("*").alias("parts"), F.sum("part_amount").alias("parts_total"),
+        F.sum(F.when(part > 0, part).otherwise(0)).alias("_most"), F.sum(F.when(part < 0, part).otherwise(0)).alias("_least"))
+    difference = F.col("parts_total") - F.col("amount")
+    fit = F.abs(difference) <= dec(tol)
+    known = cands.join(sums.drop("amount"), "transaction_id").where("parts > 1")
+    whole = known.where(fit).withColumn("difference", difference).select(
+        *[F.col(f.name).cast(f.dataType) for f in _SPLIT_SCHEMA.fields])
+    unclear = known.where(~fit & (F.col("parts") > 2) & (F.col("_most") >= F.col("amount") - dec(tol))
+                          & (F.col("_least") <= F.col("amount") + dec(tol))).select(*cands.columns)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = assign_parts(pdf, Decimal(tol))
         return out[[f.name for f in _SPLIT_SCHEMA.fields]]
 
-    return cands.groupBy("transaction_id").applyInPandas(solve, _SPLIT_SCHEMA)
+    return whole.unionByName(unclear.groupBy("transaction_id").applyInPandas(solve, _SPLIT_SCHEMA))

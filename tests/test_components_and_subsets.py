@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
+from itertools import combinations
 
 from settlekit.operators.assignment import _subset_within, closest_pairs
 from settlekit.operators.graph import connected_components
@@ -25,6 +27,27 @@ def test_the_same_tie_wins_with_any_number_of_parts():
         assert _subset_within(parts + [900] * more, 50, 5) == (1, 3)
 
 
+def test_subsets_equal_trying_every_one():
+    rng = random.Random(11)
+    for _ in range(400):
+        parts = [rng.randrange(-3, 12) for _ in range(rng.randrange(2, 9))]
+        target, tol = rng.randrange(-2, 40), rng.randrange(3)
+        fits = [(-len(s), abs(sum(parts[i] for i in s) - target), s) for n in range(2, len(parts) + 1)
+                for s in combinations(range(len(parts)), n) if abs(sum(parts[i] for i in s) - target) <= tol]
+        whole = abs(sum(parts) - target) <= tol
+        want = tuple(range(len(parts))) if whole else min(fits)[2] if fits else None
+        assert _subset_within(parts, target, tol) == want
+
+
+def test_sixty_parts_take_no_time():
+    rng = random.Random(3)
+    parts = [rng.randrange(100, 40_000) for _ in range(60)]
+    start = time.perf_counter()
+    found = _subset_within(parts, sum(parts[::2]), 5)
+    assert time.perf_counter() - start < 1
+    assert len(found) >= 30 and abs(sum(parts[i] for i in found) - sum(parts[::2])) <= 5
+
+
 def test_closest_pairs_equal_taking_pairs_in_order(spark):
     # Made-up times of few values in two groups, so that many pairs are equally close.
     rng = random.Random(5)
