@@ -57,8 +57,8 @@ def quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, failed)
 
 
-def missed_rows(rows: DataFrame, cursor: str, content: tuple[str, ...]) -> DataFrame:
-    """Contents of which no copy is taken by a load after each day that reads past the mark.
+def with_taken(rows: DataFrame, cursor: str) -> DataFrame:
+    """Adds ``_taken``: whether a load after each landing day, which reads past the mark, takes the row.
 
     The mark is the greatest cursor of all earlier landing days: one small row
     per day, so it is joined to the rows without a shuffle of them.
@@ -68,9 +68,13 @@ def missed_rows(rows: DataFrame, cursor: str, content: tuple[str, ...]) -> DataF
     marks = (rows.groupBy(day.alias("_day")).agg(F.max(cursor).alias("_top"))
              .select("_day", F.max("_top").over(earlier).alias("_mark")))
     taken = F.col(cursor).isNotNull() & (F.col("_mark").isNull() | (F.col(cursor) > F.col("_mark")))
+    return rows.withColumn("_day", day).join(F.broadcast(marks), "_day").withColumn("_taken", taken).drop("_day", "_mark")
+
+
+def missed_rows(rows: DataFrame, cursor: str, content: tuple[str, ...]) -> DataFrame:
+    """Contents of which no copy is taken by any daily load, with the reason."""
     reason = F.when(F.col(cursor).isNull(), "NULL_CURSOR").otherwise("BEHIND_MARK")
-    return (rows.withColumn("_day", day).join(F.broadcast(marks), "_day")
-            .groupBy(*content).agg(F.bool_or(taken).alias("_taken")).where(~F.col("_taken"))
+    return (with_taken(rows, cursor).groupBy(*content).agg(F.bool_or("_taken").alias("_taken")).where(~F.col("_taken"))
             .select(*content, reason.alias("reason")))
 
 

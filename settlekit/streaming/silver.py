@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from settlekit.sources.tables import read_if_stored
+from settlekit.streaming.columns import ColumnRegister
 
 
 def landed_schema(spark: SparkSession, landing_path: str) -> StructType:
@@ -76,12 +77,15 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 def to_silver(spark: SparkSession, landing_path: str, silver_path: str, checkpoint: str,
               transform: Callable[[DataFrame], DataFrame] | None = None,
               table: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, register: ColumnRegister | None = None) -> DataFrame:
     """Drains newly landed files into the silver folder; returns the silver rows.
 
-    ``transform`` adds derived columns (such as a hash key) on the way.
+    ``transform`` adds derived columns (such as a hash key) on the way. With a
+    ``register``, the stream's schema comes from there, and only files that it
+    does not know yet are looked at.
     """
-    schema = remembered_schema(landed_schema(spark, landing_path), read_if_stored(spark, silver_path))
+    schema = register.update(landing_path) if register else remembered_schema(
+        landed_schema(spark, landing_path), read_if_stored(spark, silver_path))
     stream = read_file_stream(spark, landing_path, schema, max_files_per_trigger)
     drain(transform(stream) if transform else stream, silver_path, checkpoint)
     if table:
