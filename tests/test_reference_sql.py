@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import activity, audits, gold, ledger, reconciliation as rec, reports, screening, steps
+from settlekit.plans import (activity, audits, gold, investigation, ledger, reconciliation as rec, reports, screening,
+                             steps)
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -68,6 +69,8 @@ CASES = [
     (ledger.reconciliation_cube, ledger.RECONCILIATION_CUBE_SQL, False),
     (screening.quality_quarantine, screening.QUALITY_QUARANTINE_SQL, False),
     (screening.missed_rows_backfill, screening.MISSED_ROWS_BACKFILL_SQL, False),
+    (investigation.orphan_payout_investigation, investigation.ORPHAN_PAYOUT_INVESTIGATION_SQL, False),
+    (investigation.failure_patterns, investigation.FAILURE_PATTERNS_SQL, False),
 ]
 
 
