@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from settlekit.functions.temporal import MICROS_PER_HOUR, ntz
 
 
-def _without_a_letter(text: Column) -> Column:
+def shortened_forms(text: Column) -> Column:
     """The text, and the text with each of its characters left out, as hashes."""
     shorter = F.transform(F.sequence(F.lit(1), F.length(text)),
                           lambda i: F.concat(F.substring(text, 1, i - 1), F.substring(text, i + 1, F.length(text))))
@@ -29,7 +29,7 @@ def nearly_equal_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
     so both are looked up by all their shortened forms. Ids that share no form with
     a text are never compared with it. NULLs pair with nothing.
     """
-    t, i = (df.where(F.col(c).isNotNull()).select(c).distinct().withColumn("form", F.explode(_without_a_letter(F.col(c))))
+    t, i = (df.where(F.col(c).isNotNull()).select(c).distinct().withColumn("form", F.explode(shortened_forms(F.col(c))))
             for df, c in ((texts, "text"), (ids, "id")))
     return t.join(i, "form").where(F.levenshtein("text", "id") <= 1).select("text", "id").distinct()
 

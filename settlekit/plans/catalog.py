@@ -34,8 +34,7 @@ _BUILDERS = {
 def publish(spark: SparkSession, layout: PipelineLayout, states: dict[str, FlowState]) -> list[str]:
     """Names all tables and views of the pipeline; returns the names that hold rows at rest.
 
-    A gold table is merged from its change log and written once per call, so
-    that its readers need not merge it again. The staging views
+    Gold tables are those that the last refresh wrote. The staging views
     (``dim_users_stg`` and so on) are streams and not among the returned names.
     """
     names, folder = [], f"{layout.root}/published/{uuid.uuid4().hex}"
@@ -45,11 +44,11 @@ def publish(spark: SparkSession, layout: PipelineLayout, states: dict[str, FlowS
         names.append(f"silver.{name}")
         staged_changes(spark, FLOWS[entity], path).createOrReplaceTempView(f"{name}_stg")
         for target in (FLOWS[entity].side_table, FLOWS[entity].gold_table):
-            rows = states[entity].read(target)
-            if rows is None:  # nothing captured yet: an empty table with the right columns
-                rows = _BUILDERS[target](silver.read_table_files(spark, path).limit(0))
-            rows.write.parquet(f"{folder}/{target}")
-            silver.register_table(spark, f"gold.{target}", f"{folder}/{target}")
+            stored = states[entity].stored_path(target)
+            if stored is None:  # nothing captured yet: an empty table with the right columns
+                stored = f"{folder}/{target}"
+                _BUILDERS[target](silver.read_table_files(spark, path).limit(0)).write.parquet(stored)
+            silver.register_table(spark, f"gold.{target}", stored)
             names.append(f"gold.{target}")
     analysis = publish_views(GoldInputs(*[spark.table(f"gold.{t}") for t in (
         "fact_transactions", "fact_settlements", "dim_users", "dim_merchants")]))

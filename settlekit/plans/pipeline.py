@@ -103,17 +103,20 @@ def flow_states(spark: SparkSession, layout: PipelineLayout) -> dict[str, FlowSt
 
 
 def gold_table(spark: SparkSession, layout: PipelineLayout, entity: str,
-               states: dict[str, FlowState] | None = None) -> DataFrame:
-    """The current gold table of ``entity`` (empty with its schema if none yet)."""
+               states: dict[str, FlowState] | None = None, stored: bool = False) -> DataFrame:
+    """The current gold table of ``entity`` (empty with its schema if none yet).
+
+    With ``stored``, it is read as the last refresh wrote it, not merged from the log.
+    """
     state = (states or flow_states(spark, layout))[entity]
-    df = state.read(FLOWS[entity].gold_table)
+    df = state.stored(FLOWS[entity].gold_table) if stored else state.read(FLOWS[entity].gold_table)
     return df if df is not None else _empty_gold(spark, layout, entity)
 
 
 def gold_inputs(spark: SparkSession, layout: PipelineLayout,
-                states: dict[str, FlowState] | None = None) -> GoldInputs:
+                states: dict[str, FlowState] | None = None, stored: bool = False) -> GoldInputs:
     states = states or flow_states(spark, layout)
-    return GoldInputs(*[gold_table(spark, layout, e, states)
+    return GoldInputs(*[gold_table(spark, layout, e, states, stored)
                         for e in ("transactions", "settlements", "users", "merchants")])
 
 
@@ -123,7 +126,7 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
 
     With ``results``, the reconciliation results are refreshed for the
     touched transactions after every applied micro-batch. Afterwards the
-    eight targets can be read by name, such as ``dim_users``.
+    eight targets are written, and can be read by name, such as ``dim_users``.
     """
     states = flow_states(spark, layout)
 
@@ -138,18 +141,18 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
     # Flows are independent of each other, but refreshes of the results take turns.
     with ThreadPoolExecutor(1 if results is not None else len(states)) as pool:
         list(pool.map(run, states))
-    for state in states.values():
-        state.register()
+    with ThreadPoolExecutor(len(states)) as pool:
+        list(pool.map(FlowState.store, states.values()))
     return states
 
 
 def gold_row_counts(spark: SparkSession, states: dict[str, FlowState]) -> DataFrame:
-    """Rows held by each of the eight targets after the last committed batch."""
+    """Rows that each of the eight target tables holds after the last refresh."""
     rows = []
     for entity, _ in ENTITY_TABLES:
         st = states[entity]
         for target in (st.flow.side_table, st.flow.gold_table):
-            df = st.read(target)
+            df = st.stored(target)
             rows.append((target, 0 if df is None else df.count()))
     return spark.createDataFrame(rows, COUNTS_SCHEMA)
 
@@ -174,7 +177,7 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame],
         if _has_landed(spark, layout, table):
             stream_to_silver(spark, layout, table)
     stamp = _stamp(at)
-    g = gold_inputs(spark, layout, refresh_gold(spark, layout))
+    g = gold_inputs(spark, layout, refresh_gold(spark, layout), stored=True)
     publish_views(g).write.mode("overwrite").parquet(f"{layout.root}/analysis/{stamp}")
     analysis = spark.read.parquet(f"{layout.root}/analysis/{stamp}")
     analysis.createOrReplaceTempView(ANALYSIS_VIEW)

@@ -17,7 +17,8 @@ a replayed batch replaces its own folder and changes nothing.
 
 Every ``COMPACT_EVERY`` batches the log so far is merged into one base, and
 readers take the newest base and the changes after it. Older folders are left
-to whoever manages the storage.
+to whoever manages the storage. Once a drain is over, both targets are merged
+from the log and written as tables of their own.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from settlekit.functions.temporal import with_processing_time
 from settlekit.operators.cdc import latest_state, history
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
 from settlekit.sources.tables import read_if_stored
-from settlekit.streaming.versions import read_version, write_version
+from settlekit.streaming.silver import register_table
+from settlekit.streaming.versions import committed_versions, read_version, version_path, write_version
 
 COMPACT_EVERY = 100
 PROCESSED = "processed_timestamp"
@@ -125,12 +127,29 @@ class FlowState:
         rows = read_if_stored(self.spark, f"{self.root}/set_aside")
         return None if rows is None else rows.drop("v")
 
-    def register(self) -> None:
-        """Makes both targets readable by name."""
-        for target in (self.flow.side_table, self.flow.gold_table):
-            rows = self.read(target)
-            if rows is not None:
-                rows.createOrReplaceTempView(target)
+    def store(self) -> None:
+        """Writes both targets as they are after the newest batch, and names them.
+
+        A target that is already stored as of that batch stays as it is, and older
+        ones are left to their readers.
+        """
+        batches = committed_versions(self.spark, f"{self.root}/changes")
+        for target in (self.flow.side_table, self.flow.gold_table) if batches else ():
+            path = f"{self.root}/{target}"
+            if batches[-1] not in committed_versions(self.spark, path):
+                write_version(self.read(target), path, batches[-1])
+            register_table(self.spark, f"gold_{target}", version_path(path, batches[-1]))
+            self.stored(target).createOrReplaceTempView(target)
+
+    def stored_path(self, target: str) -> str | None:
+        """Where the newest stored copy of a target is; None if there is none."""
+        versions = committed_versions(self.spark, f"{self.root}/{target}")
+        return version_path(f"{self.root}/{target}", versions[-1]) if versions else None
+
+    def stored(self, target: str) -> DataFrame | None:
+        """The side table or the gold table as of the last refresh; None before the first one."""
+        path = self.stored_path(target)
+        return None if path is None else self.spark.read.parquet(path)
 
 
 def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame | None:
