@@ -69,10 +69,12 @@ def map_text(df: DataFrame, text_col: str, added: str,
     ``make`` runs once per task and returns the function of one block of
     texts; ``added`` is the DDL of the new columns, in the order they are
     returned. ``keep`` names the input columns to carry (default: all but the
-    new names). A column of the input that bears a new name is replaced.
+    new names). A column of the input that bears a new name, in whatever case, is
+    replaced.
     """
     names = StructType.fromDDL(added).fieldNames()
-    keep = [c for c in (df.columns if keep is None else keep) if c not in names]
+    taken = {n.lower() for n in names}
+    keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
     source = df.select(*[F.col(f"`{c}`") for c in keep],
                        F.col(f"`{text_col}`").cast("binary").alias(free_name(keep, "_bytes")))
     schema = StructType([*source.schema[:-1], *StructType.fromDDL(added)])

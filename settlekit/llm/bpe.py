@@ -253,7 +253,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Adds ``decoded``: the text of each row's ``ids``; null ids decode to an empty text."""
-    kept = [c for c in encoded.columns if c != "decoded"]
+    kept = [c for c in encoded.columns if c.lower() != "decoded"]
     at = kept.index("ids")
 
     def run(batches):

@@ -7,6 +7,7 @@ Vocabulary files come from the folder in the environment variable
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -17,14 +18,19 @@ from settlekit.sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 GOOD_SCORE = 0.7
-# Stands in for a secret that a deployment passes to hide_personal_data itself.
-EXAMPLE_KEY = "example key, replace it"
+# Setting that holds the secret of the pseudonyms; Spark hides the values of settings so named.
+SECRET_SETTING = "spark.settlekit.pseudonyms.secret"
 
 
 def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The secret from the session's settings; without one, a new random one, so that runs are not linked."""
+    return spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
+
+
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents").select("doc_id", "text")
 
@@ -77,7 +83,7 @@ def documents_by_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Each text with pseudonyms for its personal values, and how many of each kind."""
-    hidden = pseudonyms.hide_personal_data(_documents(spark, root), EXAMPLE_KEY)
+    hidden = pseudonyms.hide_personal_data(_documents(spark, root), pseudonym_secret(spark))
     return hidden.withColumn("n_values", F.size("pii_kinds").cast("long"))
 
 

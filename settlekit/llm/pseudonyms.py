@@ -30,12 +30,13 @@ _PATTERNS = {
               r"[A-Za-z0-9+/_-]{16,}",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "national phone": r"(?<![\w+(.-])(?:\([2-9]\d\d\) ?[2-9]\d\d-|[2-9]\d\d-[2-9]\d\d-|[2-9]\d\d\.[2-9]\d\d\.)\d{4}(?![\w-]|\.\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\d/-]|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]|\.\d)",
 }
-_FIND = re.compile("|".join(f"(?P<{kind}>{p})" for kind, p in _PATTERNS.items()), re.ASCII)
+_FIND = re.compile("|".join(f"(?P<{kind.replace(' ', '_')}>{p})" for kind, p in _PATTERNS.items()), re.ASCII)
 # Characters of an account number, by country.
 _IBAN_SIZES = {x[:2]: int(x[2:]) for x in (
     "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
@@ -50,6 +51,9 @@ _PHONE_SIZES = {
     "47": (8, 8), "48": (9, 9), "49": (7, 11), "52": (10, 10), "54": (10, 11), "55": (10, 11), "56": (9, 9),
     "61": (9, 9), "65": (8, 8), "81": (9, 10), "82": (8, 10), "86": (10, 11), "90": (10, 10), "91": (10, 10),
     "351": (9, 9), "353": (7, 9), "380": (9, 9), "420": (9, 9), "421": (9, 9)}
+# Country codes of one and two digits; all others have three.
+_SHORT_CODES = set("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 "
+                   "84 86 90 91 92 93 94 95 98".split())
 # Usual number of digits of cards that begin so.
 _CARD_SIZES = ((re.compile("4|5[1-5]|2[2-7]|35|6011|65"), 16), (re.compile("3[47]"), 15), (re.compile("3[068]"), 14))
 _RUN = re.compile(r"\W*\w+", re.ASCII)
@@ -110,11 +114,21 @@ def _iban(text: str, move: Permutation) -> str | None:
     return _fill(text, f"{98 - rest(body):02d}{moved}")
 
 
+def _country(digits: str) -> str:
+    """The country code that a number begins with, however it is grouped."""
+    return next((digits[:n] for n in (1, 2) if digits[:n] in _SHORT_CODES), digits[:3])
+
+
 def _phone(text: str, move: Permutation) -> str | None:
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)[0]
-    number = text[len(country):]
-    digits = _digits(number)
-    return country + _fill(number, f"{move(int(digits), 10 ** len(digits), 'phone' + country):0{len(digits)}d}")
+    """Moves what follows the country code; a number without one, in North American form, is that of code 1."""
+    digits = _digits(text)
+    country = _country(digits) if text.startswith("+") else ""
+    number, kind = digits[len(country):], f"phone+{country or 1}"
+    full = lambda n: len(n) == 10 and n[0] > "1" and n[3] > "1"
+    new = f"{move(int(number), 10 ** len(number), kind):0{len(number)}d}"
+    while kind == "phone+1" and full(number) and not full(new):
+        new = f"{move(int(new), 10 ** len(new), kind):010d}"
+    return _fill(text, country + new)
 
 
 def _ssn(text: str, move: Permutation) -> str | None:
@@ -188,7 +202,7 @@ def _secret(text: str, move: Permutation) -> str:
 
 
 _CHANGE: dict[str, Callable[[str, Permutation], str | None]] = {
-    "email": _email, "secret": _secret, "iban": _iban, "phone": _phone, "date": _date, "ssn": _ssn, "ip": _ip,
+    "email": _email, "secret": _secret, "iban": _iban, "phone": _phone, "national phone": _phone, "date": _date, "ssn": _ssn, "ip": _ip,
     "card": _card}
 
 
@@ -207,7 +221,7 @@ def _ends(kind: str, text: str) -> list[int]:
         return [e for e in ends if size in (None, e - text.count(" ", 0, e))]
     digits = _digits(text)
     if kind == "phone":
-        code = next((digits[:n] for n in (1, 2, 3) if digits[:n] in _PHONE_SIZES), "")
+        code = _country(digits)
         least, most = _PHONE_SIZES.get(code, (8, 15))
         before = len(code) + digits.startswith("0", len(code))
         return [e for e in ends if least <= len(_digits(text[:e])) - before <= most][:1] or ends[:1]
@@ -230,7 +244,7 @@ def pseudonymise(text: str, move: Permutation) -> tuple[str, list[str]]:
     """The text with each personal value replaced, and the kinds of the values in order."""
     kinds, out, at = [], [], 0
     while found := _FIND.search(text, at):
-        start, kind = found.start(), found.lastgroup
+        start, kind = found.start(), found.lastgroup.replace("_", " ")
         new = _change(kind, found[0], move)
         if new is None:
             # Not valid as this kind: another kind may match from here or further on.
@@ -243,7 +257,7 @@ def pseudonymise(text: str, move: Permutation) -> tuple[str, list[str]]:
         end = start + new[0] if new is not None else _RUN.match(text, start).end()
         out += [text[at:start], text[start:end] if new is None else new[1]]
         if new is not None:
-            kinds.append(kind)
+            kinds.append(kind.removeprefix("national "))
         at = end
     return "".join([*out, text[at:]]), kinds
 
@@ -272,4 +286,4 @@ def hide_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFra
 
     changed = map_text(docs, text, f"`{text}` string, pii_kinds array<string>", make)
     return changed.select(
-        *[f"`{c}`" for c in docs.columns if c != "pii_kinds"], "pii_kinds")
+        *[f"`{c}`" for c in docs.columns if c.lower() != "pii_kinds"], "pii_kinds")

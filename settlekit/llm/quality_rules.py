@@ -19,10 +19,12 @@ from settlekit.llm.arrow import map_text, per_text, word_codes
 # Least ratio accepted, by text length in bytes and in a straight line between: over that of encoded
 # data, under that of prose. The two cannot be told apart in texts below about 128 bytes.
 LEAST = ((64, 0.8), (96, 0.9), (128, 0.98), (200, 1.14), (256, 1.19), (512, 1.3), (1024, 1.42), (2048, 1.47), (4096, 1.5))
-# Greatest ratio accepted, up to each length: long texts share more of their vocabulary.
-GREATEST = ((128, 2.0), (256, 2.2), (512, 2.4), (1024, 2.6), (4096, 3.0), (16384, 3.5), (65536, 4.0), (None, 5.0))
+# Greatest ratio accepted, in the same way: long texts share more of their vocabulary. Prose stays below,
+# as do texts of one subject; lists, templates and texts that go round in circles lie above.
+GREATEST = ((128, 1.5), (256, 1.75), (512, 1.9), (1024, 2.05), (2048, 2.2), (4096, 2.3), (8192, 2.45), (16384, 2.6),
+            (65536, 2.9), (1 << 20, 3.2), (1 << 24, 3.5))
 CHUNK_BYTES = 4096
-CHUNK_BAND = (1.5, 4.0)
+CHUNK_BAND = (1.5, 2.8)
 LEVEL = 3
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -61,7 +63,7 @@ def compression(text: bytes, compressor: zstandard.ZstdCompressor) -> tuple[floa
     size = len(text)
     ratio = size / len(compressor.compress(text))
     least = np.interp(size, *zip(*LEAST)) if size > LEAST[0][0] else 0.0
-    most = next(b for end, b in GREATEST if end is None or size <= end)
+    most = np.interp(np.log2(size), *zip(*[(np.log2(n), limit) for n, limit in GREATEST]))
     starts = [*range(0, size - CHUNK_BYTES, CHUNK_BYTES), size - CHUNK_BYTES] if size >= CHUNK_BYTES else []
     chunks = [CHUNK_BYTES / len(compressor.compress(text[i:i + CHUNK_BYTES])) for i in starts] or [ratio]
     fits = least <= ratio <= most and (size < CHUNK_BYTES or (

@@ -350,7 +350,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     spans = (repeated_spans(docs, key, text, length).groupBy(F.col("doc").alias(key))
              .agg(F.collect_list(F.struct("start", "end")).alias(found)))
     joined = docs.join(spans, key, "left").select(
-        *[f"`{c}`" for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")],
+        *[f"`{c}`" for c in docs.columns if c.lower() not in ("kept", "n_bytes", "n_removed", "n_spans")],
         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias(content), found)
     carried = joined.columns[:-2]
     n = len(carried)

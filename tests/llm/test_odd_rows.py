@@ -7,8 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from settlekit.llm import (bpe, language, licenses, packing, pseudonyms, quality_model, quality_rules, repeats,
-                           simhash)
+from settlekit.llm import (bpe, decontamination, language, licenses, packing, pseudonyms, quality_model, quality_rules,
+                           repeats, simhash)
 from tests.llm.rows import ODD_TEXTS, documents, with_clashing_columns
 
 
@@ -30,6 +30,7 @@ OPERATORS = {
     "quality model": _scored,
     "repeats": repeats.remove_repeats,
     "near duplicates": simhash.near_duplicates,
+    "benchmark items": lambda d: decontamination.decontaminate(d, d.selectExpr("doc_id AS item_id", "text")),
 }
 
 
@@ -40,6 +41,14 @@ def test_one_row_per_document(spark, name):
     assert sorted(r.doc_id for r in got) == list(range(len(ODD_TEXTS)))
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_columns_that_differ_in_case_can_be_read_afterwards(spark, name):
+    docs = documents(spark, ["Some text.", "More text, of ten words or so."])
+    new = [c for c in OPERATORS[name](docs).columns if c not in docs.columns]
+    clashing = docs.select("*", *[F.lit("x").alias(c.upper()) for c in new])
+    assert len(OPERATORS[name](clashing).select("doc_id", *new).collect()) == 2
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_an_empty_result(spark, name):
     assert OPERATORS[name](documents(spark, ["x"]).where("false")).count() == 0

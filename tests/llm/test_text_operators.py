@@ -137,6 +137,18 @@ def test_what_stands_behind_a_value_does_not_change_its_pseudonym(value, behind)
     assert pseudonymised(f"{value} {behind}", move) == (f"{alone} {behind}", kinds)
 
 
+@pytest.mark.parametrize("forms", [
+    ("+49 151 2345 6789", "+4915123456789", "+49-151-2345-6789"), ("+1 (614) 555-8001", "+16145558001", "(614) 555-8001",
+    "614-555-8001", "614.555.8001"), ("+353 86 123 4567", "+353861234567")])  # made-up numbers
+def test_a_phone_number_has_one_pseudonym_in_every_format(forms):
+    move = pseudonyms.Permutation(b"test")
+    found = [pseudonymised(f"call {f}, please", move) for f in forms]
+    assert all(kinds == ["phone"] for _, kinds in found)
+    digits = [re.sub("[^0-9]", "", text) for text, _ in found]
+    assert len({d[-10:] for d in digits}) == 1 and digits[0] != re.sub("[^0-9]", "", forms[0])
+    assert found[0][0][5:].startswith(forms[0].split()[0])
+
+
 def test_permutations_are_one_to_one():
     for size in (1, 2, 10, 97, 1000):
         move = pseudonyms.Permutation(b"test")
