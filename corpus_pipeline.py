@@ -60,13 +60,13 @@ def no_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Puts pseudonyms in the place of personal values."""
-    hidden = pseudonyms.hide_personal_data(docs, jobs.EXAMPLE_KEY)
+    """Puts pseudonyms in the place of personal values; a null text stays null."""
+    hidden = pseudonyms.hide_personal_data(docs, jobs.pseudonym_secret(spark))
     return hidden.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Places every document's tokens in training sequences."""
+    """Places every document's tokens in training sequences; a null text counts as empty."""
     return jobs.pack_documents(docs)
 
 
