@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import (activity, audits, gold, investigation, ledger, reconciliation as rec, reports, screening,
+from settlekit.plans import (activity, audits, closing, gold, investigation, ledger, reconciliation as rec, reports, screening,
                              steps)
 from tests.compare import assert_same_rows
 
@@ -70,6 +70,7 @@ CASES = [
     (screening.quality_quarantine, screening.QUALITY_QUARANTINE_SQL, False),
     (screening.missed_rows_backfill, screening.MISSED_ROWS_BACKFILL_SQL, False),
     (investigation.orphan_payout_investigation, investigation.ORPHAN_PAYOUT_INVESTIGATION_SQL, False),
+    (closing.month_end_close, closing.MONTH_END_CLOSE_SQL, False),
     (investigation.failure_patterns, investigation.FAILURE_PATTERNS_SQL, False),
 ]
 
