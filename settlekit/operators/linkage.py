@@ -114,7 +114,8 @@ def link_users(users: DataFrame, least: float) -> DataFrame:
         (F.col("f.id") < F.col("t.id")) & F.coalesce("t.user_name", "t.email").isNotNull()).select(
         F.struct("f.id", *[f"f.{n}" for n in names]).alias("a"), F.struct("t.id", *[f"t.{n}" for n in names]).alias("b"))
     name, email = F.col("record.user_name"), without_digits(F.col("record.email"))
-    keys = F.array_union(F.transform(F.coalesce(shortened_forms(name), F.array().cast("array<bigint>")), lambda form: F.xxhash64(form, F.lit("name"))),
+    forms = F.coalesce(shortened_forms(name), F.array().cast("array<bigint>"))
+    keys = F.array_union(F.transform(forms, lambda form: F.xxhash64(form, F.lit("name"))),
                          F.array_compact(F.array(F.when(email.isNotNull(), F.xxhash64(email, F.lit("email"))))))
     blocks = records.select("record", F.explode(keys).alias("key"), "date").select("record", F.struct("date", "key").alias("block"))
     pairs = _levels(_pairs(blocks).unionByName(copies), fields).checkpoint()
