@@ -26,7 +26,7 @@ def range_bits(rows: int) -> int:
     return next(b for b in range(STEP_BITS, MOST_BITS + 1, STEP_BITS) if 1 << b >= ranges or b == MOST_BITS)
 
 
-def _row_hash(columns: list[str]) -> Column:
+def row_hash(columns: list[str]) -> Column:
     """A hash of the values; NULLs add nothing to one, so their places are hashed too."""
     return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
 
@@ -37,7 +37,7 @@ def store_ranged(rows: DataFrame, key: str, path: str, bits: int) -> None:
     ranged = rows.withColumn("key_range", of_key)
     ranged.repartition("key_range").write.partitionBy("key_range").parquet(f"{path}/rows")
     stored = rows.sparkSession.read.schema(ranged.schema).parquet(f"{path}/rows")
-    leaves = stored.groupBy("key_range").agg(F.count("*").alias("n"), F.sum(_row_hash(rows.columns)).alias("hashes"))
+    leaves = stored.groupBy("key_range").agg(F.count("*").alias("n"), F.sum(row_hash(rows.columns)).alias("hashes"))
     depths = F.explode(F.array(*[F.struct(F.lit(b).alias("bits"), F.shiftright("key_range", bits - b).alias("node"))
                                  for b in range(0, bits + 1, STEP_BITS)])).alias("at")
     (leaves.select(depths, "n", "hashes").groupBy("at.bits", "at.node")
