@@ -34,9 +34,8 @@ from settlekit.operators.cdc import latest_state, history
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
 from settlekit.sources.tables import read_if_stored
 from settlekit.streaming.silver import register_table
-from settlekit.streaming.versions import committed_versions, read_version, version_path, write_version
+from settlekit.streaming.versions import COMPACT_EVERY, MergedLog, committed_versions, version_path, write_version
 
-COMPACT_EVERY = 100
 PROCESSED = "processed_timestamp"
 
 
@@ -76,6 +75,7 @@ class FlowState:
 
     def __init__(self, spark: SparkSession, flow: EntityFlow, root: str):
         self.spark, self.flow, self.root = spark, flow, root.rstrip("/")
+        self.log = MergedLog(spark, self.root, self.merged)
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """The changes that still matter: the latest per key, or every distinct one for a history."""
@@ -83,37 +83,9 @@ class FlowState:
             return rows.distinct()
         return latest_state(rows, list(self.flow.keys), list(self.flow.sequence_by))
 
-    def changes(self, before_base: int | None = None) -> DataFrame | None:
-        """The newest base and all changes after it; None if there are none yet.
-
-        With ``before_base``, bases from that batch on are left out.
-        """
-        log = read_if_stored(self.spark, f"{self.root}/changes")
-        if log is None:
-            return None
-        marks = read_if_stored(self.spark, f"{self.root}/bases")
-        if marks is not None and before_base is not None:
-            marks = marks.where(F.col("batch") < before_base)
-        base = None if marks is None else marks.agg(F.max("batch")).first()[0]
-        if base is None:
-            return log.drop("v")
-        return read_version(self.spark, f"{self.root}/base", base).unionByName(
-            log.where(F.col("v") > base).drop("v"), allowMissingColumns=True)
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Stores one batch's changes, replacing those of an earlier try; returns them."""
-        write_version(self.merged(rows), f"{self.root}/changes", batch_id)
-        return read_version(self.spark, f"{self.root}/changes", batch_id)
-
-    def compact(self, batch_id: int) -> None:
-        """Merges everything up to the current batch into one base."""
-        write_version(self.merged(self.changes(before_base=batch_id)), f"{self.root}/base", batch_id)
-        self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")).write.mode(
-            "append").parquet(f"{self.root}/bases")
-
     def read(self, target: str) -> DataFrame | None:
         """The side table or the gold table as of now; None before the first change."""
-        f, changes = self.flow, self.changes()
+        f, changes = self.flow, self.log.read()
         if changes is None:
             return None
         keys, order = list(f.keys), list(f.sequence_by)
@@ -167,11 +139,11 @@ def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame
             write_version(apart, f"{state.root}/set_aside", batch_id)
         if rows.isEmpty():
             return None
-        added = state.add(rows, batch_id)
+        added = state.log.add(rows, batch_id)
     finally:
         batch.unpersist()
     if (batch_id + 1) % COMPACT_EVERY == 0:
-        state.compact(batch_id)
+        state.log.compact(batch_id)
     return added.select(*keys).distinct()
 
 

@@ -5,7 +5,8 @@ projected to ``kind, settlement_id, transaction_id, landed_at``). Per
 micro-batch, the first landing of each settlement key and of each transaction
 id is stored, and readers merge the batches with ``min``. ``min`` is
 associative and idempotent, so a replayed batch changes nothing and rows
-landing out of order are absorbed. A batch writes its own rows only. The event-time watermark is the latest landing seen;
+landing out of order are absorbed. A batch writes its own rows only, and from
+time to time all batches so far are merged into one base. The event-time watermark is the latest landing seen;
 a settlement key whose first landing plus the deadline has passed it, with
 no transaction landed by then, is emitted once to the alerts table.
 """
@@ -17,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from settlekit.sources.tables import read_if_stored
-from settlekit.streaming.versions import write_version
+from settlekit.streaming.versions import COMPACT_EVERY, MergedLog, write_version
 
 # How long a transaction may land after its settlement before the settlement is flagged.
 DEADLINE = dt.timedelta(hours=72)
@@ -44,11 +45,21 @@ def overdue(settlement_first: DataFrame, txn_first: DataFrame) -> DataFrame:
                                 "txn_first_landed_at")
 
 
+def _first_settlements(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("settlement_id", "transaction_id").agg(F.min("first_landed_at").alias("first_landed_at"))
+
+
+def _first_transactions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("transaction_id").agg(F.min("txn_first_landed_at").alias("txn_first_landed_at"))
+
+
 class OrphanWatch:
     """Keyed first-landing state and emitted alerts under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.settlements = MergedLog(spark, f"{self.root}/settlements", _first_settlements)
+        self.transactions = MergedLog(spark, f"{self.root}/transactions", _first_transactions)
 
     def _stored(self, name: str, before: int | None = None) -> DataFrame | None:
         rows = read_if_stored(self.spark, f"{self.root}/{name}")
@@ -57,24 +68,19 @@ class OrphanWatch:
         return (rows if before is None else rows.where(F.col("v") < before)).drop("v")
 
     def _overdue(self) -> DataFrame | None:
-        settlements, transactions = self._stored("settlements"), self._stored("transactions")
+        settlements, transactions = self.settlements.read(), self.transactions.read()
         if settlements is None:
             return None
-        return overdue(
-            settlements.groupBy("settlement_id", "transaction_id").agg(
-                F.min("first_landed_at").alias("first_landed_at")),
-            transactions.groupBy("transaction_id").agg(
-                F.min("txn_first_landed_at").alias("txn_first_landed_at")))
+        return overdue(_first_settlements(settlements), _first_transactions(transactions))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Stores one micro-batch and the alerts that fall due with it."""
-        s = batch.where(F.col("kind") == "S").groupBy("settlement_id", "transaction_id").agg(
-            F.min("landed_at").alias("first_landed_at"))
-        t = batch.where(F.col("kind") == "T").groupBy("transaction_id").agg(
-            F.min("landed_at").alias("txn_first_landed_at"))
-        for name, rows in (("settlements", s), ("transactions", t),
-                           ("watermark", batch.agg(F.max("landed_at").alias("watermark")))):
-            write_version(rows, f"{self.root}/{name}", batch_id)
+        self.settlements.add(batch.where(F.col("kind") == "S").withColumnRenamed("landed_at", "first_landed_at"), batch_id)
+        self.transactions.add(batch.where(F.col("kind") == "T").withColumnRenamed("landed_at", "txn_first_landed_at"), batch_id)
+        write_version(batch.agg(F.max("landed_at").alias("watermark")), f"{self.root}/watermark", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            self.settlements.compact(batch_id)
+            self.transactions.compact(batch_id)
         mark = self._stored("watermark").select(F.max("watermark")).scalar()
         new = self._overdue().where(_deadline(F.col("first_landed_at")) < mark)
         emitted = self._stored("alerts", before=batch_id)

@@ -5,7 +5,9 @@ id, a settlement row the id it pays, a user or merchant change every
 transaction of that user or merchant. Each refresh recomputes the analysis
 for the touched ids alone (the facts are semi-joined to them before the
 tolerance join) and writes only their rows, with the ids. A transaction's
-current rows are those of the last refresh that touched it. The daily trend and the headline figures are kept as
+current rows are those of the last refresh that touched it; from time to time the
+current rows of all transactions are stored as one base, and older refreshes are
+not read any more. The daily trend and the headline figures are kept as
 additive state: the touched ids' old rows are subtracted and their new rows
 added, so only the affected days change and nothing is counted twice.
 """
@@ -19,7 +21,8 @@ from settlekit.functions.temporal import calendar_date
 from settlekit.operators import matching as m
 from settlekit.plans.reconciliation import GoldInputs, analysis_of
 from settlekit.rules import DEFAULT_RULES, MatchRules
-from settlekit.streaming.versions import committed_versions, read_version, write_version
+from settlekit.streaming.versions import (COMPACT_EVERY, committed_versions, newest_base, read_version, read_versions_after,
+                                          write_base, write_version)
 
 
 def touched_transactions(entity: str, touched: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -135,12 +138,23 @@ class ResultsState:
         last = self.last()
         if last is None:
             return None
-        touched, rows = (self.spark.read.parquet(f"{self.root}/{name}").where(F.col("v") <= last)
+        base = newest_base(self.spark, self.root)
+        stored = None if base is None else read_version(self.spark, f"{self.root}/base", base)
+        if ids is not None and stored is not None:
+            stored = stored.join(ids, F.col("txn_id") == ids["transaction_id"], "left_semi")
+        if base == last:
+            return stored
+        touched, rows = (read_versions_after(self.spark, f"{self.root}/{name}", base).where(F.col("v") <= last)
                          for name in ("touched", "results"))
         if ids is not None:
             touched = touched.join(ids, "transaction_id", "left_semi")
         newest = touched.groupBy(F.col("transaction_id").alias("txn_id")).agg(F.max("v").alias("v"))
-        return rows.join(newest, ["txn_id", "v"]).select(*[c for c in rows.columns if c != "v"])
+        current = rows.join(newest, ["txn_id", "v"]).select(*[c for c in rows.columns if c != "v"])
+        return current if stored is None else current.unionByName(stored.join(newest, "txn_id", "left_anti"))
+
+    def compact(self) -> None:
+        """Stores the current results as one base; refreshes up to now are not read any more."""
+        write_base(self.results(), self.root, self.last())
 
     def refresh(self, g: GoldInputs, ids: DataFrame) -> None:
         """Recomputes the transactions in ``ids`` and takes their changes into the reports."""
@@ -157,6 +171,8 @@ class ResultsState:
             state = None if last is None else read_version(self.spark, f"{self.root}/{name}", last)
             write_version(update(state, removed, fresh), f"{self.root}/{name}", version)
         self._last = version
+        if (version + 1) % COMPACT_EVERY == 0:
+            self.compact()
 
     def current(self, target: str) -> DataFrame | None:
         """``results``, ``daily`` or ``kpis`` after the last refresh."""

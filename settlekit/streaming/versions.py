@@ -9,11 +9,14 @@ uses the file index of a batch read (``inputFiles``), so it runs no job.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from settlekit.sources.tables import nothing_stored
+from settlekit.sources.tables import nothing_stored, read_if_stored
+
+COMPACT_EVERY = 100
 
 _VERSION = re.compile(r"/v=(\d+)/")
 
@@ -40,3 +43,56 @@ def write_version(df: DataFrame, root: str, n: int) -> None:
 
 def read_version(spark: SparkSession, root: str, n: int) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(version_path(root, n))
+
+
+def read_versions_after(spark: SparkSession, root: str, n: int | None) -> DataFrame | None:
+    """The rows of all versions above ``n`` (None: of all), each with its version ``v``; other folders stay closed."""
+    paths = [version_path(root, v) for v in committed_versions(spark, root) if n is None or v > n]
+    return spark.read.option("mergeSchema", "true").option("basePath", root).parquet(*paths) if paths else None
+
+
+def write_base(rows: DataFrame, root: str, n: int) -> None:
+    """Stores ``rows`` as what everything up to version ``n`` comes to; it counts once its mark is written, last."""
+    write_version(rows, f"{root}/base", n)
+    rows.sparkSession.range(1).select(F.lit(n).cast("long").alias("batch")).write.mode("append").parquet(f"{root}/bases")
+
+
+def newest_base(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The version of the newest base, of those below ``before`` if given."""
+    marks = read_if_stored(spark, f"{root}/bases")
+    if marks is None:
+        return None
+    return marks.where(F.lit(True) if before is None else F.col("batch") < before).agg(F.max("batch")).first()[0]
+
+
+class MergedLog:
+    """Rows added batch by batch under ``root``, and merged into one base from time to time.
+
+    Readers take the newest base and the batches after it. ``merge`` reduces rows to
+    those that still matter; how often and in what order rows pass it must not matter.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.merge = spark, root, merge
+
+    def read(self, before_base: int | None = None) -> DataFrame | None:
+        """The newest base and all rows added after it; None if there are none yet.
+
+        With ``before_base``, bases from that batch on are left out.
+        """
+        base = newest_base(self.spark, self.root, before_base)
+        added = read_versions_after(self.spark, f"{self.root}/changes", base)
+        added = None if added is None else added.drop("v")
+        if base is None:
+            return added
+        stored = read_version(self.spark, f"{self.root}/base", base)
+        return stored if added is None else stored.unionByName(added, allowMissingColumns=True)
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Stores one batch's rows, merged, in place of those of an earlier try; returns them."""
+        write_version(self.merge(rows), f"{self.root}/changes", batch_id)
+        return read_version(self.spark, f"{self.root}/changes", batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Merges everything up to the current batch into one base."""
+        write_base(self.merge(self.read(before_base=batch_id)), self.root, batch_id)

@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from settlekit.streaming import orphan_watch, silver
+from settlekit.plans.reconciliation import GoldInputs, analysis_of
+from settlekit.streaming import orphan_watch, results, silver
 from settlekit.streaming.gold import FLOWS, FlowState, apply_batch
 
 T0 = dt.datetime(2024, 1, 1)
@@ -68,7 +69,7 @@ def test_change_capture_batches_late_rows_and_replay(spark):
                   if r.user_id)
     assert side == [("usr1", "A"), ("usr2", None)]
     # A base in the place of the log changes nothing, nor do batches after it.
-    state.compact(2)
+    state.log.compact(2)
     apply_batch(state, _batch(spark, [("usr3", "Z", 5)]), 3)
     after = sorted((r.user_id, r.user_name, hours(r.valid_from), hours(r.valid_to))
                    for r in state.read("dim_users").where("user_id <> 'usr3'").collect() if r.user_name)
@@ -113,7 +114,8 @@ def test_null_key_parts_are_set_aside(spark):
     assert [r.settlement_id for r in state.set_aside().collect()] == ["s1"]
 
 
-def test_orphan_watch_flags_late_transactions(spark):
+@pytest.mark.parametrize("compacted", [False, True])
+def test_orphan_watch_flags_late_transactions(spark, compacted):
     watch = orphan_watch.OrphanWatch(spark, tempfile.mkdtemp(prefix="watch-"))
     h = dt.timedelta(hours=1)
     events = spark.createDataFrame([
@@ -122,8 +124,29 @@ def test_orphan_watch_flags_late_transactions(spark):
         ("S", "s4", "t4", T0 + 100 * h)],
         "kind string, settlement_id string, transaction_id string, landed_at timestamp_ntz")
     watch.apply(events.where(F.col("landed_at") <= T0 + 10 * h), 0)
+    if compacted:
+        watch.settlements.compact(0)
+        watch.transactions.compact(0)
     watch.apply(events.where(F.col("landed_at") > T0 + 10 * h), 1)
     final = {(r.settlement_id, r.txn_first_landed_at) for r in watch.final().collect()}
     assert final == {("s2", T0 + 80 * h), ("s3", None), ("s4", None)}
     alerted = {r.settlement_id for r in watch.alerts().collect()}
     assert alerted == {"s2", "s3"}
+
+
+def test_results_read_from_bases_equal_a_full_analysis(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(results, "COMPACT_EVERY", 2)
+    g, state = GoldInputs.from_feeds(spark, sf0001), results.ResultsState(spark, tempfile.mkdtemp(prefix="results-"))
+    ids = g.transactions.select("transaction_id")
+    # Before its settlements landed, every transaction is without a payout.
+    unpaid = GoldInputs(g.transactions, g.settlements.limit(0), g.users, g.merchants)
+    state.refresh(unpaid, ids)
+    state.refresh(unpaid, ids.where("transaction_id < 'txn_8'"))
+    assert results.newest_base(spark, state.root) == 1
+    want = analysis_of(unpaid).count()
+    assert state.results().count() == want and state.current("kpis").first().n == want
+    state.refresh(g, ids.where("transaction_id >= 'txn_4'"))
+    mixed = sorted(map(tuple, state.results().collect()), key=str)
+    low, high = F.col("txn_id") < "txn_4", F.col("txn_id") >= "txn_4"
+    assert mixed == sorted(map(tuple, [*analysis_of(unpaid).where(low).collect(), *analysis_of(g).where(high).collect()]), key=str)
+    assert state.current("kpis").first().n == len(mixed)
