@@ -25,6 +25,7 @@ from settlekit.operators import matching as m
 from settlekit.plans.reconciliation import GoldInputs
 from settlekit.plans.reports import current_with_merchant
 from settlekit.rules import DEFAULT_RULES
+from settlekit.workspace import checkpoint_root
 
 # Smoothing weight (in pseudo-rows) of a merchant's outcome rate toward the overall rate.
 RATE_PRIOR_ROWS = 20.0
@@ -107,7 +108,8 @@ def score(model, rates: DataFrame, prior: float, rows: DataFrame) -> DataFrame:
 
 def late_settlement_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Each unmatched confirmed transaction with its probability of a bad payout."""
-    rows = current_with_merchant(GoldInputs.from_feeds(spark, root)).cache()
+    checkpoint_root(spark)
+    rows = current_with_merchant(GoldInputs.from_feeds(spark, root)).checkpoint()  # read once a training step
     model, rates, prior = fit_risk_model(labelled_outcomes(rows))
     open_rows = rows.where(F.col("reconciliation_status") == m.NO_MATCH)
     out = score(model, rates, prior, open_rows).select(
@@ -207,5 +209,6 @@ def last_busy_day(daily: DataFrame) -> dt.date | None:
 
 def settlement_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Each merchant's settled amount for the fourteen days after normal volume ends."""
-    daily = daily_settled_by_merchant(GoldInputs.from_feeds(spark, root)).cache()
+    checkpoint_root(spark)
+    daily = daily_settled_by_merchant(GoldInputs.from_feeds(spark, root)).checkpoint()
     return forecast_from(daily, last_busy_day(daily))
