@@ -27,11 +27,12 @@ def nearly_equal_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
 
     Two such strings become equal when at most one character is left out of each,
     so both are looked up by all their shortened forms. Ids that share no form with
-    a text are never compared with it. NULLs pair with nothing.
+    a text are never compared with it. NULLs pair with nothing. Both sides are many
+    times larger than the ids they come from, so neither is sent whole to every task.
     """
     t, i = (df.where(F.col(c).isNotNull()).select(c).distinct().withColumn("form", F.explode(shortened_forms(F.col(c))))
             for df, c in ((texts, "text"), (ids, "id")))
-    return t.join(i, "form").where(F.levenshtein("text", "id") <= 1).select("text", "id").distinct()
+    return t.join(i.hint("merge"), "form").where(F.levenshtein("text", "id") <= 1).select("text", "id").distinct()
 
 
 def nearest_amounts(probes: DataFrame, rows: DataFrame, tolerance: Decimal, hours: int) -> DataFrame:

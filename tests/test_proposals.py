@@ -46,3 +46,11 @@ def test_nearest_amounts_equal_comparing_every_pair(spark):
     schema = "id string, amount decimal(28,2), at timestamp_ntz"
     got = nearest_amounts(spark.createDataFrame(probes, schema), spark.createDataFrame(rows, schema), Decimal("0.05"), 7)
     assert {r.id: (r.candidates, r.best) for r in got.collect()} == want
+
+
+def test_forms_of_ids_are_not_broadcast(spark):
+    few = spark.createDataFrame([("txn1",), ("txn2",)], "text string")
+    pairs = nearly_equal_ids(few, few.withColumnRenamed("text", "id"))
+    assert len(pairs.collect()) == 4
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
