@@ -125,8 +125,9 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
     """Runs the four change-capture flows from the silver tables.
 
     With ``results``, the reconciliation results are refreshed for the
-    touched transactions after every applied micro-batch. Afterwards the
-    eight targets are written, and can be read by name, such as ``dim_users``.
+    touched transactions after every applied micro-batch. The two targets of
+    a flow are written once it is drained, so that later flows need not merge its
+    log, and can be read by name, such as ``dim_users``.
     """
     states = flow_states(spark, layout)
 
@@ -137,12 +138,11 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
 
         run_flow(spark, FLOWS[entity], layout.silver(dict(ENTITY_TABLES)[entity]), layout.gold(entity),
                  layout.gold_checkpoint(entity), refresh if results is not None else None, states[entity])
+        states[entity].store()
 
     # Flows are independent of each other, but refreshes of the results take turns.
     with ThreadPoolExecutor(1 if results is not None else len(states)) as pool:
         list(pool.map(run, states))
-    with ThreadPoolExecutor(len(states)) as pool:
-        list(pool.map(FlowState.store, states.values()))
     return states
 
 

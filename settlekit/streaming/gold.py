@@ -84,15 +84,23 @@ class FlowState:
         return latest_state(rows, list(self.flow.keys), list(self.flow.sequence_by))
 
     def read(self, target: str) -> DataFrame | None:
-        """The side table or the gold table as of now; None before the first change."""
-        f, changes = self.flow, self.log.read()
-        if changes is None:
+        """The side table or the gold table as of now; None before the first change.
+
+        A table that is stored as of the newest batch is read as it is; only
+        otherwise is the log merged.
+        """
+        f, batches = self.flow, committed_versions(self.spark, f"{self.root}/changes")
+        if not batches:
             return None
-        keys, order = list(f.keys), list(f.sequence_by)
-        if target == f.gold_table and f.is_history:
+        if batches[-1] in committed_versions(self.spark, f"{self.root}/{target}"):
+            return self.spark.read.parquet(version_path(f"{self.root}/{target}", batches[-1]))
+        if not f.is_history:
+            # The gold table of a type 1 flow is its side table without the stamps.
+            return self.log.current() if target == f.side_table else self.read(f.side_table).drop(*STAMPS)
+        keys, order, changes = list(f.keys), list(f.sequence_by), self.log.read()
+        if target == f.gold_table:
             return history(changes, keys, order, list(f.tracked), list(f.extra), chunk=landing_day())
-        latest = latest_state(changes, keys, order)
-        return latest.drop(*STAMPS) if target == f.gold_table else latest
+        return latest_state(changes, keys, order)
 
     def set_aside(self) -> DataFrame | None:
         """Rows never applied because a part of their key is NULL; None if there are none."""
@@ -103,7 +111,8 @@ class FlowState:
         """Writes both targets as they are after the newest batch, and names them.
 
         A target that is already stored as of that batch stays as it is, and older
-        ones are left to their readers.
+        ones are left to their readers. The side table comes first, so that the gold
+        table of a type 1 flow is copied from it and the log is merged once.
         """
         batches = committed_versions(self.spark, f"{self.root}/changes")
         for target in (self.flow.side_table, self.flow.gold_table) if batches else ():
