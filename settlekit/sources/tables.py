@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 FEED_TABLES = ("user_feed", "merchant_feed", "txn_feed", "settlement_feed")
 CONTROL_TABLE = "load_specs"
 
+# Compression of the tables that the flow keeps: their ids and keys hardly shrink under Snappy.
+CODEC = "zstd"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

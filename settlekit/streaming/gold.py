@@ -8,17 +8,17 @@ one change log, which gives two targets:
 - the gold table: type 2 history for dimensions, or the type 1 fact without
   the stamps.
 
-A micro-batch adds only its own changes to the log: its latest row per key
-for a type 1 flow, its distinct rows for a type 2 flow, where a late row can
-split an older interval. What a batch writes does not depend on the size of
-the target. Readers merge the log by key in change order. That merge is a
+A micro-batch adds only its own rows to the log, as they are: readers merge
+the log by key in change order anyway. What a batch writes does not depend on
+the size of the target. That merge is a
 maximum, which is associative and idempotent, so late rows land in order, and
 a replayed batch replaces its own folder and changes nothing.
 
 Every ``COMPACT_EVERY`` batches the log so far is merged into one base, and
 readers take the newest base and the changes after it. Older folders are left
 to whoever manages the storage. Once a drain is over, both targets are merged
-from the log and written as tables of their own.
+from the log and written as tables of their own, which readers take until the
+next batch.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ from settlekit.operators.cdc import latest_state, history
 from settlekit.plans.gold import MERCHANT_TRACKED, STAMPS, USER_TRACKED, landing_day
 from settlekit.sources.tables import read_if_stored
 from settlekit.streaming.silver import register_table
-from settlekit.streaming.versions import COMPACT_EVERY, MergedLog, committed_versions, version_path, write_version
+from settlekit.streaming.versions import (COMPACT_EVERY, MergedLog, committed_versions, read_version, read_versions_after,
+                                          version_path, write_version)
 
 PROCESSED = "processed_timestamp"
 
@@ -94,9 +95,8 @@ class FlowState:
             return None
         if batches[-1] in committed_versions(self.spark, f"{self.root}/{target}"):
             return self.spark.read.parquet(version_path(f"{self.root}/{target}", batches[-1]))
-        if not f.is_history:
-            # The gold table of a type 1 flow is its side table without the stamps.
-            return self.log.current() if target == f.side_table else self.read(f.side_table).drop(*STAMPS)
+        if target == f.gold_table and not f.is_history:
+            return self.read(f.side_table).drop(*STAMPS)
         keys, order, changes = list(f.keys), list(f.sequence_by), self.log.read()
         if target == f.gold_table:
             return history(changes, keys, order, list(f.tracked), list(f.extra), chunk=landing_day())
@@ -122,6 +122,16 @@ class FlowState:
             register_table(self.spark, f"gold_{target}", version_path(path, batches[-1]))
             self.stored(target).createOrReplaceTempView(target)
 
+    def store_if_grown(self) -> None:
+        """Stores both targets if the log has gained half as many rows as the side table holds, or more.
+
+        So a reader of every batch seldom merges a long log, and small batches do not rewrite large tables.
+        """
+        last = max(committed_versions(self.spark, f"{self.root}/{self.flow.side_table}"), default=None)
+        added = read_versions_after(self.spark, f"{self.root}/changes", last)
+        if added is not None and (last is None or 2 * added.count() >= self.stored(self.flow.side_table).count()):
+            self.store()
+
     def stored_path(self, target: str) -> str | None:
         """Where the newest stored copy of a target is; None if there is none."""
         versions = committed_versions(self.spark, f"{self.root}/{target}")
@@ -148,12 +158,12 @@ def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame
             write_version(apart, f"{state.root}/set_aside", batch_id)
         if rows.isEmpty():
             return None
-        added = state.log.add(rows, batch_id)
+        write_version(rows, f"{state.root}/changes", batch_id)
     finally:
         batch.unpersist()
     if (batch_id + 1) % COMPACT_EVERY == 0:
         state.log.compact(batch_id)
-    return added.select(*keys).distinct()
+    return read_version(state.spark, f"{state.root}/changes", batch_id).select(*keys).distinct()
 
 
 def staged_changes(spark: SparkSession, flow: EntityFlow, silver_path: str) -> DataFrame:

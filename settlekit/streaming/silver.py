@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from settlekit.sources.tables import read_if_stored
+from settlekit.sources.tables import CODEC, read_if_stored
 from settlekit.streaming.columns import ColumnRegister
 
 
@@ -56,7 +56,7 @@ def read_table_files(spark: SparkSession, path: str) -> DataFrame:
 
 def drain(stream: DataFrame, sink_path: str, checkpoint: str) -> None:
     """Appends everything pending to the Parquet sink, then stops."""
-    q = (stream.writeStream.format("parquet").outputMode("append")
+    q = (stream.writeStream.format("parquet").outputMode("append").option("compression", CODEC)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True)
          .start(sink_path))
     q.awaitTermination()

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from settlekit.sources.tables import nothing_stored, read_if_stored
+from settlekit.sources.tables import CODEC, nothing_stored, read_if_stored
 
 COMPACT_EVERY = 100
 
@@ -38,7 +38,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 def write_version(df: DataFrame, root: str, n: int) -> None:
     """Writes ``df`` as version ``n``, replacing a half-written or replayed one."""
-    df.write.mode("overwrite").parquet(version_path(root, n))
+    df.write.mode("overwrite").option("compression", CODEC).parquet(version_path(root, n))
 
 
 def read_version(spark: SparkSession, root: str, n: int) -> DataFrame:
@@ -88,13 +88,6 @@ class MergedLog:
         stored = read_version(self.spark, f"{self.root}/base", base)
         return stored if added is None else stored.unionByName(added, allowMissingColumns=True)
 
-    def current(self) -> DataFrame | None:
-        """The rows that still matter. A single batch was merged when it was stored, and is not merged again."""
-        base = newest_base(self.spark, self.root)
-        rows, batches = self.read(), committed_versions(self.spark, f"{self.root}/changes")
-        pieces = (base is not None) + sum(base is None or v > base for v in batches)
-        return rows if pieces < 2 else self.merge(rows)
-
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Stores one batch's rows, merged, in place of those of an earlier try; returns them."""
         write_version(self.merge(rows), f"{self.root}/changes", batch_id)
