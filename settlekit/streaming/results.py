@@ -9,12 +9,13 @@ current rows are those of the last refresh that touched it; from time to time th
 current rows of all transactions are stored as one base, and older refreshes are
 not read any more. The daily trend and the headline figures are kept as
 additive state: the touched ids' old rows are subtracted and their new rows
-added, so only the affected days change and nothing is counted twice.
+added, so only the affected days change and nothing is counted twice. The headline
+figures are the sums of the days, so old rows are looked up once per refresh.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from settlekit.functions.arithmetic import percentage
 from settlekit.functions.temporal import calendar_date
@@ -46,28 +47,39 @@ def analysis_for(g: GoldInputs, ids: DataFrame, rules: MatchRules = DEFAULT_RULE
 
 # -- additive report state ----------------------------------------------------------------
 
-def _daily_parts(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
+def _parts(rows: DataFrame, sign: int) -> DataFrame:
+    """What each row adds to (or, with ``sign`` -1, takes from) the counters of its day."""
+    def flag(cond: Column) -> Column:
+        return F.when(cond, sign).otherwise(0).cast("long")
+
+    status, amount = F.col("reconciliation_status"), F.coalesce(F.col("Transaction_Amount"), F.lit(0))
+    paired_delay = F.col("settlement_id").isNotNull() & F.col("settle_delay_days").isNotNull()
     return rows.select(
         calendar_date("txn_time").alias("transaction_date"),
-        s.cast("long").alias("n"),
-        (F.when(F.col("reconciliation_status") == m.MATCHED, 1).otherwise(0) * s)
-        .cast("long").alias("matched"),
-        (F.coalesce(F.col("Transaction_Amount"), F.lit(0)) * s).cast("decimal(38,2)")
-        .alias("amount"),
-        (F.when(F.col("Transaction_Amount").isNotNull(), 1).otherwise(0) * s)
-        .cast("long").alias("amount_rows"))
+        F.lit(sign).cast("long").alias("n"), flag(status == m.MATCHED).alias("matched"),
+        (amount * sign).cast("decimal(38,2)").alias("amount"),
+        flag(F.col("Transaction_Amount").isNotNull()).alias("amount_rows"),
+        flag(status == m.DELAYED).alias("delayed"), flag(status == m.MISMATCH).alias("mismatched"),
+        (F.when(status == m.NO_MATCH, amount).otherwise(F.lit(0)) * sign).cast("decimal(38,2)").alias("unmatched_amount"),
+        (F.when(paired_delay, F.col("settle_delay_days")).otherwise(0) * sign).cast("long").alias("delay_sum"),
+        flag(paired_delay).alias("delay_rows"))
+
+
+def _sums(parts: DataFrame) -> list[Column]:
+    return [F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in parts.dtypes if c != "transaction_date"]
 
 
 def update_daily(state: DataFrame | None, removed: DataFrame, added: DataFrame) -> DataFrame:
     """Daily counters after taking ``removed`` rows out and putting ``added`` in."""
-    parts = _daily_parts(removed, -1).unionByName(_daily_parts(added, 1))
+    parts = _parts(removed, -1).unionByName(_parts(added, 1))
     if state is not None:
         parts = state.unionByName(parts)
-    return (parts.groupBy("transaction_date").agg(
-        F.sum("n").alias("n"), F.sum("matched").alias("matched"),
-        F.sum("amount").cast("decimal(38,2)").alias("amount"),
-        F.sum("amount_rows").alias("amount_rows")).where(F.col("n") != 0))
+    return parts.groupBy("transaction_date").agg(*_sums(parts)).where(F.col("n") != 0)
+
+
+def kpis_of_days(daily: DataFrame) -> DataFrame:
+    """The one-row counter state: the sums of all days."""
+    return daily.agg(*_sums(daily))
 
 
 def daily_trend_from(state: DataFrame) -> DataFrame:
@@ -79,34 +91,6 @@ def daily_trend_from(state: DataFrame) -> DataFrame:
     ).orderBy(F.col("transaction_date").desc_nulls_last())
 
 
-def _kpi_parts(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
-
-    def flag(status: str):
-        return (F.when(F.col("reconciliation_status") == status, 1).otherwise(0) * s).cast("long")
-
-    paired_delay = F.col("settlement_id").isNotNull() & F.col("settle_delay_days").isNotNull()
-    return rows.select(
-        s.cast("long").alias("n"), flag(m.MATCHED).alias("matched"),
-        flag(m.DELAYED).alias("delayed"), flag(m.MISMATCH).alias("mismatched"),
-        (F.when(F.col("reconciliation_status") == m.NO_MATCH,
-                F.coalesce(F.col("Transaction_Amount"), F.lit(0))).otherwise(F.lit(0)) * s)
-        .cast("decimal(38,2)").alias("unmatched_amount"),
-        (F.when(paired_delay, F.col("settle_delay_days")).otherwise(0) * s)
-        .cast("long").alias("delay_sum"),
-        (F.when(paired_delay, 1).otherwise(0) * s).cast("long").alias("delay_rows"))
-
-
-def update_kpis(state: DataFrame | None, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The one-row counter state after the change (a single global aggregate)."""
-    parts = _kpi_parts(removed, -1).unionByName(_kpi_parts(added, 1))
-    if state is not None:
-        parts = state.unionByName(parts)
-    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (
-        ("n", "long"), ("matched", "long"), ("delayed", "long"), ("mismatched", "long"),
-        ("unmatched_amount", "decimal(38,2)"), ("delay_sum", "long"), ("delay_rows", "long"))])
-
-
 def kpis_from(state: DataFrame) -> DataFrame:
     nonempty = F.col("n") > 0
     return state.select(
@@ -167,9 +151,9 @@ class ResultsState:
         write_version(analysis_for(g, ids), f"{self.root}/results", version)
         fresh = read_version(self.spark, f"{self.root}/results", version)
         removed = fresh.limit(0) if last is None else self.results(ids)
-        for name, update in (("daily", update_daily), ("kpis", update_kpis)):
-            state = None if last is None else read_version(self.spark, f"{self.root}/{name}", last)
-            write_version(update(state, removed, fresh), f"{self.root}/{name}", version)
+        state = None if last is None else read_version(self.spark, f"{self.root}/daily", last)
+        write_version(update_daily(state, removed, fresh), f"{self.root}/daily", version)
+        write_version(kpis_of_days(read_version(self.spark, f"{self.root}/daily", version)), f"{self.root}/kpis", version)
         self._last = version
         if (version + 1) % COMPACT_EVERY == 0:
             self.compact()
