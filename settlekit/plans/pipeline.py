@@ -25,6 +25,7 @@ from settlekit.plans.reconciliation import (ANALYSIS_TABLES_SQL, ANALYSIS_VIEW,
                                            publish_views)
 from settlekit.plans.results_table import save_results
 from settlekit.sources import landing
+from settlekit.sources.tables import CODEC
 from settlekit.streaming import silver
 from settlekit.streaming.gold import FLOWS, FlowState, run_flow
 from settlekit.streaming.results import ResultsState, touched_transactions
@@ -133,6 +134,7 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
 
     def run(entity: str) -> None:
         def refresh(batch, batch_id, touched):
+            states[entity].store_if_grown()
             g = gold_inputs(spark, layout, states)
             results.refresh(g, touched_transactions(entity, touched, g.transactions))
 
@@ -178,11 +180,11 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame],
             stream_to_silver(spark, layout, table)
     stamp = _stamp(at)
     g = gold_inputs(spark, layout, refresh_gold(spark, layout), stored=True)
-    publish_views(g).write.mode("overwrite").parquet(f"{layout.root}/analysis/{stamp}")
+    publish_views(g).write.mode("overwrite").option("compression", CODEC).parquet(f"{layout.root}/analysis/{stamp}")
     analysis = spark.read.parquet(f"{layout.root}/analysis/{stamp}")
     analysis.createOrReplaceTempView(ANALYSIS_VIEW)
     for name, report in reports_of(analysis).items():
-        report.write.mode("overwrite").parquet(f"{layout.root}/reports/{name}/{stamp}")
+        report.write.mode("overwrite").option("compression", CODEC).parquet(f"{layout.root}/reports/{name}/{stamp}")
     return save_results(spark, analysis, location=f"{layout.root}/results_table/{stamp}")
 
 

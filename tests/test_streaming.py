@@ -150,3 +150,25 @@ def test_results_read_from_bases_equal_a_full_analysis(spark, sf0001, monkeypatc
     low, high = F.col("txn_id") < "txn_4", F.col("txn_id") >= "txn_4"
     assert mixed == sorted(map(tuple, [*analysis_of(unpaid).where(low).collect(), *analysis_of(g).where(high).collect()]), key=str)
     assert state.current("kpis").first().n == len(mixed)
+
+
+def test_stored_targets_are_read_without_merging_the_log(spark):
+    state = FlowState(spark, FLOWS["transactions"], tempfile.mkdtemp(prefix="flow-"))
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, T0, T0, "r") for i in ids],
+                                     "transaction_id string, created_at timestamp_ntz, landed_at timestamp_ntz, run_label string")
+
+    def merges():
+        plan = state.read("fact_transactions")._jdf.queryExecution().optimizedPlan().toString()
+        return "Aggregate" in plan
+
+    apply_batch(state, rows("t1", "t2", "t3", "t4", "t4"), 0)
+    assert merges()
+    state.store_if_grown()
+    assert not merges() and state.read("fact_transactions").count() == 4
+    apply_batch(state, rows("t5"), 1)
+    state.store_if_grown()  # one row in four is too little to write the table again
+    assert merges() and state.read("fact_transactions").count() == 5
+    state.store()
+    assert not merges() and state.read("fact_transactions").count() == 5
