@@ -14,6 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from settlekit.sources.tables import CODEC
 from settlekit.streaming import silver
 from settlekit.streaming.gold import FLOWS, FlowState, run_flow
 from settlekit.streaming.results import ResultsState, touched_transactions
+from settlekit.streaming.versions import committed_versions, read_versions_after
 
 # Feed table of each entity, in the order the flows are drained.
 ENTITY_TABLES = (("users", "user_feed"), ("merchants", "merchant_feed"),
@@ -125,29 +127,44 @@ def refresh_gold(spark: SparkSession, layout: PipelineLayout,
                  results: ResultsState | None = None) -> dict[str, FlowState]:
     """Runs the four change-capture flows from the silver tables.
 
-    With ``results``, the reconciliation results are refreshed for the
-    touched transactions after every applied micro-batch. The two targets of
-    a flow are written once it is drained, so that later flows need not merge its
-    log, and can be read by name, such as ``dim_users``.
+    The flows are independent of each other. The two targets of a flow are
+    written once it is drained, so that readers need not merge its log, and can
+    be read by name, such as ``dim_users``. With ``results``, the reconciliation
+    results are refreshed once all four are written.
     """
     states = flow_states(spark, layout)
 
     def run(entity: str) -> None:
-        def refresh(batch, batch_id, touched):
-            states[entity].store_if_grown()
-            g = gold_inputs(spark, layout, states)
-            results.refresh(g, touched_transactions(entity, touched, g.transactions))
-
         run_flow(spark, FLOWS[entity], layout.silver(dict(ENTITY_TABLES)[entity]), layout.gold(entity),
-                 layout.gold_checkpoint(entity), refresh if results is not None else None, states[entity])
+                 layout.gold_checkpoint(entity), state=states[entity])
         states[entity].store()
 
-    # Flows are independent of each other, but refreshes of the results take turns.
-    with ThreadPoolExecutor(1 if results is not None else len(states)) as pool:
+    with ThreadPoolExecutor(len(states)) as pool:
         list(pool.map(run, states))
+    if results is not None:
+        refresh_results(spark, layout, states, results)
     return states
 
 
+def refresh_results(spark: SparkSession, layout: PipelineLayout, states: dict[str, FlowState],
+                    results: ResultsState) -> None:
+    """Takes every change that the results do not cover yet into them.
+
+    Which batches they cover is stored with them, so changes that were captured
+    before a stop are taken in by the next refresh. The first one covers all
+    transactions.
+    """
+    g, taken, ids = gold_inputs(spark, layout, states, stored=True), results.taken(), []
+    for entity, state in states.items():
+        changes = read_versions_after(spark, f"{state.root}/changes", taken.get(entity))
+        if changes is not None:
+            ids.append(touched_transactions(entity, changes, g.transactions))
+            taken[entity] = committed_versions(spark, f"{state.root}/changes")[-1]
+    if ids:
+        first = results.last() is None
+        results.refresh(g, g.transactions.select("transaction_id") if first else reduce(DataFrame.union, ids), taken)
+
+
 def gold_row_counts(spark: SparkSession, states: dict[str, FlowState]) -> DataFrame:
     """Rows that each of the eight target tables holds after the last refresh."""
     rows = []
@@ -223,7 +240,7 @@ def end_to_end_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_reconciliation(spark: SparkSession, layout: PipelineLayout) -> ResultsState:
-    """Change capture with results, daily trend and KPIs refreshed per micro-batch."""
+    """Change capture, then results, daily trend and KPIs refreshed for what it changed."""
     results = ResultsState(spark, layout.results)
     refresh_gold(spark, layout, results)
     return results

@@ -2,8 +2,9 @@
 
 A change touches the transactions it can alter: a transaction row its own
 id, a settlement row the id it pays, a user or merchant change every
-transaction of that user or merchant. Each refresh recomputes the analysis
-for the touched ids alone (the facts are semi-joined to them before the
+transaction of that user or merchant. A refresh takes in the changes of all
+four flows since the last one, so a transaction that several of them touch is
+reconciled once. It recomputes the analysis for the touched ids alone (the facts are semi-joined to them before the
 tolerance join) and writes only their rows, with the ids. A transaction's
 current rows are those of the last refresh that touched it; from time to time the
 current rows of all transactions are stored as one base, and older refreshes are
@@ -22,8 +23,9 @@ from settlekit.functions.temporal import calendar_date
 from settlekit.operators import matching as m
 from settlekit.plans.reconciliation import GoldInputs, analysis_of
 from settlekit.rules import DEFAULT_RULES, MatchRules
+from settlekit.sources.tables import read_if_stored
 from settlekit.streaming.versions import (COMPACT_EVERY, committed_versions, newest_base, read_version, read_versions_after,
-                                          write_base, write_version)
+                                          version_path, write_base, write_version)
 
 
 def touched_transactions(entity: str, touched: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -140,8 +142,17 @@ class ResultsState:
         """Stores the current results as one base; refreshes up to now are not read any more."""
         write_base(self.results(), self.root, self.last())
 
-    def refresh(self, g: GoldInputs, ids: DataFrame) -> None:
-        """Recomputes the transactions in ``ids`` and takes their changes into the reports."""
+    def taken(self) -> dict[str, int]:
+        """The last batch of each flow that the current results take into account."""
+        last = self.last()
+        stored = None if last is None else read_if_stored(self.spark, version_path(f"{self.root}/taken", last))
+        return {} if stored is None else {r.entity: r.batch for r in stored.collect()}
+
+    def refresh(self, g: GoldInputs, ids: DataFrame, taken: dict[str, int] | None = None) -> None:
+        """Recomputes the transactions in ``ids`` and takes their changes into the reports.
+
+        ``taken`` is kept with the refresh: the last batch of each flow that it covers.
+        """
         last = self.last()
         version = 0 if last is None else last + 1
         write_version(ids.distinct(), f"{self.root}/touched", version)
@@ -153,6 +164,9 @@ class ResultsState:
         removed = fresh.limit(0) if last is None else self.results(ids)
         state = None if last is None else read_version(self.spark, f"{self.root}/daily", last)
         write_version(update_daily(state, removed, fresh), f"{self.root}/daily", version)
+        if taken:
+            rows = self.spark.createDataFrame(list(taken.items()), "entity string, batch long")
+            write_version(rows.coalesce(1), f"{self.root}/taken", version)
         write_version(kpis_of_days(read_version(self.spark, f"{self.root}/daily", version)), f"{self.root}/kpis", version)
         self._last = version
         if (version + 1) % COMPACT_EVERY == 0:

@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from settlekit.plans.pipeline import PipelineLayout, stream_reconciliation, stream_to_silver
 from settlekit.plans.reconciliation import GoldInputs, analysis_of
+from settlekit.sources.tables import read_table
 from settlekit.streaming import orphan_watch, results, silver
 from settlekit.streaming.gold import FLOWS, FlowState, apply_batch
 
@@ -172,3 +174,22 @@ def test_stored_targets_are_read_without_merging_the_log(spark):
     assert merges() and state.read("fact_transactions").count() == 5
     state.store()
     assert not merges() and state.read("fact_transactions").count() == 5
+
+
+def test_changes_of_all_flows_are_reconciled_once_per_drain(spark, sf0001):
+    layout, split = PipelineLayout(tempfile.mkdtemp(prefix="drain-")), F.lit("2024-04-01").cast("timestamp_ntz")
+    for part in (F.col("landed_at") < split, F.col("landed_at") >= split):
+        for table in ("user_feed", "merchant_feed", "txn_feed", "settlement_feed"):
+            read_table(spark, sf0001, table).where(part).write.mode("append").parquet(layout.landed(table))
+            stream_to_silver(spark, layout, table)
+        state = stream_reconciliation(spark, layout)
+    assert state.last() == 1
+    want = analysis_of(GoldInputs.from_feeds(spark, sf0001))
+    assert sorted(map(tuple, state.results().collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # Changes that were captured before a stop, and not reconciled, are taken in by the next refresh.
+    missed = results.ResultsState(spark, f"{layout.root}/results")
+    assert missed.taken() == dict.fromkeys(("users", "merchants", "transactions", "settlements"), 1)
+    apply_batch(FlowState(spark, FLOWS["transactions"], layout.gold("transactions")), read_table(spark, sf0001, "txn_feed").limit(5), 2)
+    after = stream_reconciliation(spark, layout)
+    assert after.last() == 2 and after.taken()["transactions"] == 2
+    assert after.results().count() == want.count()
