@@ -42,6 +42,22 @@ def test_a_long_word_comes_back_after_the_cache_is_cut(monkeypatch):
         assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_short_words_are_encoded_together(monkeypatch):
+    encoder, plain = bpe.WordBpe(vocabulary()), Tokenizer.from_file(vocabulary())
+    monkeypatch.setattr(encoder, "encode_words", lambda words: dict.fromkeys(words) if not words else pytest.fail("one by one"))
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abeinrst'12é漢!", k=rng.randint(1, 12))) for _ in range(200)) for _ in range(20)]
+    ids, starts = encoder.encode(["", *texts, ""])
+    expected = [plain.encode(t, add_special_tokens=False).ids for t in ["", *texts, ""]]
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == expected
+
+
+def test_special_tokens_are_told_by_case():
+    encoder, plain = bpe.WordBpe(vocabulary()), Tokenizer.from_file(vocabulary())
+    for text in ("<|ENDOFTEXT|> end", "a<|endoftext|><|startoftext|>b <|endoftext|>", "<|endoftext|>"):
+        assert encoder.encode([text])[0].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_counts_equal_plain_ones(spark, sf0001):
     texts = [*ODD_TEXTS, *_texts(spark, sf0001, 80), "a b c d e a b c d e f", "x y\nx y\n\n \nx y"]
     for r in quality_rules.judge_quality(documents(spark, texts)).collect():
