@@ -188,8 +188,9 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame],
     """One run of the whole flow; returns the results table.
 
     The analysis is computed once per run and written to the pipeline folder;
-    the three views, the four reports (written as well) and the results table
-    all read that copy instead of recomputing the joins.
+    the three views and the four reports (written as well) all read that copy
+    instead of recomputing the joins. The results table takes its rows from the
+    detail report, which has them in order, so that they are stored in less space.
     """
     extract_all(spark, sources, specs, layout, at)
     for _, table in ENTITY_TABLES:
@@ -202,7 +203,8 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame],
     analysis.createOrReplaceTempView(ANALYSIS_VIEW)
     for name, report in reports_of(analysis).items():
         report.write.mode("overwrite").option("compression", CODEC).parquet(f"{layout.root}/reports/{name}/{stamp}")
-    return save_results(spark, analysis, location=f"{layout.root}/results_table/{stamp}")
+    ordered = spark.read.parquet(f"{layout.root}/reports/detail_report/{stamp}")
+    return save_results(spark, ordered, location=f"{layout.root}/results_table/{stamp}")
 
 
 def reports_of(analysis: DataFrame) -> dict[str, DataFrame]:

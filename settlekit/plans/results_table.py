@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from settlekit.plans.reconciliation import ANALYSIS_TABLES_SQL as _T
 from settlekit.plans.reconciliation import GoldInputs, publish_views
+from settlekit.sources.tables import CODEC
 from settlekit.workspace import new_workdir
 
 RESULTS_TABLE = "reconciliation_results"
@@ -53,7 +54,8 @@ def save_results(spark: SparkSession, analysis: DataFrame, name: str = RESULTS_T
     """
     location = location or new_workdir(spark, "results") + "/" + name
     rows = as_results_rows(analysis)
-    rows.select(*[F.col(c).cast(t).alias(c) for c, t in RESULTS_COLUMNS]).write.parquet(location)
+    typed = rows.select(*[F.col(c).cast(t).alias(c) for c, t in RESULTS_COLUMNS])
+    typed.write.option("compression", CODEC).parquet(location)
     create_results_table(spark, name, location)
     return spark.table(name)
 
