@@ -12,7 +12,10 @@ A micro-batch adds only its own rows to the log, as they are: readers merge
 the log by key in change order anyway. What a batch writes does not depend on
 the size of the target. That merge is a
 maximum, which is associative and idempotent, so late rows land in order, and
-a replayed batch replaces its own folder and changes nothing.
+a replayed batch replaces its own folder and changes nothing. The logs of the
+facts are stored in buckets of the transaction, so that merging them moves no
+rows between tasks. Those of the dimensions are not, since one merchant or user
+may have very many rows.
 
 Every ``COMPACT_EVERY`` batches the log so far is merged into one base, and
 readers take the newest base and the changes after it. Older folders are left
@@ -51,6 +54,7 @@ class EntityFlow:
     gold_table: str
     tracked: tuple[str, ...] = ()
     extra: tuple[str, ...] = ()
+    dealt_by: str | None = None
 
     @property
     def is_history(self) -> bool:
@@ -64,10 +68,11 @@ FLOWS = {
                             "silver_merchants", "dim_merchants", MERCHANT_TRACKED,
                             ("merchant_key",)),
     "transactions": EntityFlow("transactions", ("transaction_id",), ("landed_at", "created_at"),
-                               "silver_transactions", "fact_transactions"),
+                               "silver_transactions", "fact_transactions",
+                               dealt_by="transaction_id"),
     "settlements": EntityFlow("settlements", ("settlement_id", "transaction_id"),
                               ("landed_at", "created_at"), "silver_settlements",
-                              "fact_settlements"),
+                              "fact_settlements", dealt_by="transaction_id"),
 }
 
 
@@ -76,7 +81,7 @@ class FlowState:
 
     def __init__(self, spark: SparkSession, flow: EntityFlow, root: str):
         self.spark, self.flow, self.root = spark, flow, root.rstrip("/")
-        self.log = MergedLog(spark, self.root, self.merged)
+        self.log = MergedLog(spark, self.root, self.merged, flow.dealt_by)
 
     def merged(self, rows: DataFrame) -> DataFrame:
         """The changes that still matter: the latest per key, or every distinct one for a history."""
@@ -158,7 +163,7 @@ def apply_batch(state: FlowState, batch: DataFrame, batch_id: int) -> DataFrame
             write_version(apart, f"{state.root}/set_aside", batch_id)
         if rows.isEmpty():
             return None
-        write_version(rows, f"{state.root}/changes", batch_id)
+        state.log.append(rows, batch_id)
     finally:
         batch.unpersist()
     if (batch_id + 1) % COMPACT_EVERY == 0:

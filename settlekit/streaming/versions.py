@@ -9,6 +9,7 @@ uses the file index of a batch read (``inputFiles``), so it runs no job.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,11 @@ from settlekit.sources.tables import CODEC, nothing_stored, read_if_stored
 
 COMPACT_EVERY = 100
 
+# Files per task and version of a log that is dealt by a key. Stored logs are read by this number: it must stay.
+BUCKETS = 32
+
 _VERSION = re.compile(r"/v=(\d+)/")
+_BUCKET_FILE = re.compile(r"_\d{5}\.c\d+[^/]*$")
 
 
 def version_path(root: str, n: int) -> str:
@@ -41,6 +46,36 @@ def write_version(df: DataFrame, root: str, n: int) -> None:
     df.write.mode("overwrite").option("compression", CODEC).parquet(version_path(root, n))
 
 
+def write_dealt_version(df: DataFrame, root: str, n: int, key: str) -> None:
+    """As ``write_version``, with the rows of each file in one of the buckets of ``key``."""
+    name = f"dealt_{uuid.uuid4().hex}"
+    try:
+        (df.write.mode("overwrite").option("compression", CODEC).option("path", version_path(root, n))
+         .bucketBy(BUCKETS, key).saveAsTable(name))
+    finally:
+        df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def read_dealt_versions(spark: SparkSession, root: str, key: str) -> DataFrame | None:
+    """The rows of all versions, which Spark merges by ``key`` without a shuffle; None if there are none.
+
+    Only a table can tell Spark of its buckets, so one is named while the rows are
+    looked up. Versions that were stored without buckets are read as they are. All versions are
+    one scan: in Spark 4.1 a union of bucketed scans is taken for bucketed, but is not.
+    """
+    stored = read_if_stored(spark, root)
+    if stored is None or not all(_BUCKET_FILE.search(f) for f in stored.inputFiles()):
+        return None if stored is None else stored.drop("v")
+    name = f"dealt_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.drop("v").schema)
+    try:
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                  f"CLUSTERED BY (`{key}`) INTO {BUCKETS} BUCKETS LOCATION '{root}'")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def read_version(spark: SparkSession, root: str, n: int) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(version_path(root, n))
 
@@ -70,10 +105,13 @@ class MergedLog:
 
     Readers take the newest base and the batches after it. ``merge`` reduces rows to
     those that still matter; how often and in what order rows pass it must not matter.
+    With ``dealt_by``, a column that is never NULL, rows are stored in its buckets, and
+    until there is a base they are merged by it without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
-        self.spark, self.root, self.merge = spark, root, merge
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame],
+                 dealt_by: str | None = None):
+        self.spark, self.root, self.merge, self.dealt_by = spark, root, merge, dealt_by
 
     def read(self, before_base: int | None = None) -> DataFrame | None:
         """The newest base and all rows added after it; None if there are none yet.
@@ -81,6 +119,8 @@ class MergedLog:
         With ``before_base``, bases from that batch on are left out.
         """
         base = newest_base(self.spark, self.root, before_base)
+        if base is None and self.dealt_by:
+            return read_dealt_versions(self.spark, f"{self.root}/changes", self.dealt_by)
         added = read_versions_after(self.spark, f"{self.root}/changes", base)
         added = None if added is None else added.drop("v")
         if base is None:
@@ -88,6 +128,13 @@ class MergedLog:
         stored = read_version(self.spark, f"{self.root}/base", base)
         return stored if added is None else stored.unionByName(added, allowMissingColumns=True)
 
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Stores one batch's rows as they are, in place of those of an earlier try."""
+        if self.dealt_by:
+            write_dealt_version(rows, f"{self.root}/changes", batch_id, self.dealt_by)
+        else:
+            write_version(rows, f"{self.root}/changes", batch_id)
+
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Stores one batch's rows, merged, in place of those of an earlier try; returns them."""
         write_version(self.merge(rows), f"{self.root}/changes", batch_id)

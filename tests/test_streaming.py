@@ -13,6 +13,7 @@ from settlekit.plans.reconciliation import GoldInputs, analysis_of
 from settlekit.sources.tables import read_table
 from settlekit.streaming import orphan_watch, results, silver
 from settlekit.streaming.gold import FLOWS, FlowState, apply_batch
+from settlekit.streaming.versions import write_version
 
 T0 = dt.datetime(2024, 1, 1)
 USER_SCHEMA = ("user_id string, user_name string, email string, created_date date, "
@@ -87,6 +88,31 @@ def test_a_small_batch_writes_only_its_own_rows(spark):
     assert state.read("silver_users").count() == 500
 
 
+def _payments(spark, rows, with_channel=False):
+    full = [(k, h, T0 + dt.timedelta(hours=h), T0, *(["web"] if with_channel else [])) for k, h in rows]
+    return spark.createDataFrame(full, "transaction_id string, amount int, landed_at timestamp_ntz, created_at timestamp_ntz"
+                                 + (", channel string" if with_channel else ""))
+
+
+def test_the_log_of_a_fact_is_merged_without_a_shuffle(spark):
+    state = FlowState(spark, FLOWS["transactions"], tempfile.mkdtemp(prefix="flow-"))
+    apply_batch(state, _payments(spark, [(f"t{i}", 1) for i in range(200)]), 0)
+    for _ in range(2):  # the second one is a replay
+        apply_batch(state, _payments(spark, [(f"t{i}", 2) for i in range(100, 300)], with_channel=True), 1)
+    merged = state.read("silver_transactions")
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString()
+    rows = {r.transaction_id: (r.amount, r.channel) for r in merged.collect()}
+    assert merged.count() == len(rows) == 300
+    assert rows == {f"t{i}": (1, None) if i < 100 else (2, "web") for i in range(300)}
+    # Versions that were stored without buckets are merged too, and so is a base.
+    write_version(_payments(spark, [("t0", 3), ("t300", 3)]), f"{state.root}/changes", 2)
+    assert state.read("silver_transactions").where("amount = 3").count() == 2
+    state.log.compact(2)
+    apply_batch(state, _payments(spark, [("t0", 4)]), 3)
+    after = state.read("silver_transactions")
+    assert after.count() == 301 and after.where("transaction_id = 't0'").first().amount == 4
+
+
 def test_silver_remembers_archived_columns_and_rejects_other_types(spark):
     root, d = tempfile.mkdtemp(prefix="silver-"), dt.date(2024, 1, 1)
     _users(spark, [("u1", "Ann", None, d, T0, "r1", "DE")], with_country=True).write.parquet(f"{root}/old/r1")
