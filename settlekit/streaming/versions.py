@@ -47,7 +47,13 @@ def write_version(df: DataFrame, root: str, n: int) -> None:
 
 
 def write_dealt_version(df: DataFrame, root: str, n: int, key: str) -> None:
-    """As ``write_version``, with the rows of each file in one of the buckets of ``key``."""
+    """As ``write_version``, with the rows of each file in one of the buckets of ``key``.
+
+    A relative path gets no buckets: Spark would look for the table in its warehouse.
+    """
+    if not re.match(r"/|\w+:", root):
+        write_version(df, root, n)
+        return
     name = f"dealt_{uuid.uuid4().hex}"
     try:
         (df.write.mode("overwrite").option("compression", CODEC).option("path", version_path(root, n))
